@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Each statement reads the source tables as views named after them.  They are
+the platform's own checks: tests run both and compare the results.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
