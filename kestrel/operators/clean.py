@@ -108,19 +108,21 @@ def valid(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
 
 
-def newest_first_key() -> Column:
-    """Ordering of copies: newest ingest time first, NULL times last, then a content tiebreak.
+TIEBREAK_COLUMNS = ("source_key", "title", "company", "description", "location", "city",
+                    "salary_min", "salary_max", "redirect_url", "_source")
 
-    The tiebreak makes the surviving copy the same on every run.
+
+def newest_first_key(columns) -> Column:
+    """Ordering of copies: newest ingest time first, NULL times last.
+
+    Copies tied on time are ordered by their content (greatest landing file,
+    then greatest title, company, ...), so the surviving copy is the same on
+    every run and in every engine.
     """
     return F.struct(
         F.col("ingested_at").isNotNull().alias("has_time"),
         F.col("ingested_at").alias("t"),
-        F.col("source_key").alias("sk"),
-        F.xxhash64(*[F.col(c) for c in ("title", "company", "description", "location", "city",
-                                        "salary_min", "salary_max", "redirect_url", "_source")])
-        .alias("h"),
-    )
+        *[F.col(c).alias(f"k{i}") for i, c in enumerate(TIEBREAK_COLUMNS) if c in columns])
 
 
 def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str | None = None) -> DataFrame:
@@ -131,7 +133,7 @@ def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str
     """
     key = list(key)
     payload = [c for c in rows.columns if c not in key]
-    aggs = [F.max_by(F.struct(*payload), newest_first_key()).alias("_row")]
+    aggs = [F.max_by(F.struct(*payload), newest_first_key(rows.columns)).alias("_row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = rows.groupBy(*key).agg(*aggs)

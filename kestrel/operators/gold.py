@@ -23,14 +23,19 @@ def _with_groups(silver: DataFrame) -> DataFrame:
         "company", "salary_min", "salary_max", "is_remote")
 
 
+def exact_mean(column: str, digits: int = 2) -> F.Column:
+    """Mean of a double column computed in decimal and rounded half up."""
+    return F.round(F.avg(F.col(column).cast("decimal(38,10)")), digits).cast("double")
+
+
 def metrics_by_source(silver: DataFrame) -> DataFrame:
     """Per source, country and ingestion date: volume, distinct companies, salaries, remote share."""
     g = _with_groups(silver)
     out = g.groupBy(*METRIC_KEY).agg(
         F.count(F.lit(1)).alias("job_count"),
         F.count_distinct("company").alias("company_count"),
-        F.round(F.avg("salary_min"), 2).alias("avg_salary_min"),
-        F.round(F.avg("salary_max"), 2).alias("avg_salary_max"),
+        exact_mean("salary_min").alias("avg_salary_min"),
+        exact_mean("salary_max").alias("avg_salary_max"),
         F.round(F.stddev_samp("salary_min"), 2).alias("stddev_salary"),
         F.count_if(F.col("is_remote")).alias("remote_count"),
     )

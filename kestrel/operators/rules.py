@@ -15,7 +15,10 @@ from kestrel.config import (COMPLETENESS_POINTS, HEURISTIC_WEIGHTS, KNOWN_COUNTR
 from kestrel.functions.numeric import SCORE_TYPE, dec
 from kestrel.functions.text import full_strip, nan_to_null
 
-EMPTY_ISSUES = F.array().cast("array<string>")
+
+
+def no_issues() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _issues(*pairs) -> Column:
@@ -89,7 +92,7 @@ def uniqueness(rows: DataFrame, date_col: str = "batch_date") -> DataFrame:
     return rows.select(
         "*",
         F.when(first, dec(100)).otherwise(dec(0)).cast(SCORE_TYPE).alias("uniqueness"),
-        F.when(first, EMPTY_ISSUES).otherwise(F.array(F.lit("duplicate_id_in_batch")))
+        F.when(first, no_issues()).otherwise(F.array(F.lit("duplicate_id_in_batch")))
         .alias("uniqueness_issues"))
 
 

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.config import BROWSE_LIMIT, FRESHNESS_DAYS, DEFAULT_AS_OF, SKILL_RANKING_K, TOP_COMPANIES_K
+from kestrel.config import (BROWSE_LIMIT, DEFAULT_AS_OF, FRESHNESS_DAYS, SKILL_RANKING_K, SKILLS,
+                            TOP_COMPANIES_K)
 from kestrel.operators import gold
-from kestrel.plans.silver import silver_rows
+from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, silver_rows
 from kestrel.plans.storage import as_dates, distinct_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import tables
@@ -168,3 +169,87 @@ def export_mart(spark: SparkSession, warehouse: str, url: str, properties: dict,
     """Optional export of the mart to an external database over JDBC (overwrites each table)."""
     for name in tables_:
         spark.read.parquet(f"{warehouse}/mart/{name}").write.jdbc(url, name, "overwrite", properties)
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+_SKILL_LIST_SQL = ", ".join(f"'{s}'" for s in SKILLS)
+
+SKILL_MENTIONS_CTE_SQL = f"""
+mentions AS (
+  SELECT s.batch_date, s.country, s._source, k.skill
+  FROM silver s, (SELECT unnest([{_SKILL_LIST_SQL}]) AS skill) k
+  WHERE regexp_matches(lower(s.title), '(^|[^a-z0-9_])' || k.skill || '($|[^a-z0-9_])'))
+"""
+
+METRICS_BY_SOURCE_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT batch_date, _source AS source, country, CAST(ingested_at AS DATE) AS ingestion_date,
+       count(*) AS job_count, count(DISTINCT company) AS company_count,
+       """ + avg_half_up_sql("salary_min") + """ AS avg_salary_min,
+       """ + avg_half_up_sql("salary_max") + """ AS avg_salary_max,
+       round(stddev_samp(salary_min), 2) AS stddev_salary,
+       count(*) FILTER (WHERE is_remote) AS remote_count,
+       round(100.0 * count(*) FILTER (WHERE is_remote) / count(*), 1) AS remote_pct
+FROM silver GROUP BY ALL
+"""
+
+TOP_SKILLS_SQL = "WITH " + SILVER_CTE_SQL + "," + SKILL_MENTIONS_CTE_SQL + """
+SELECT batch_date, country, _source AS source, skill, count(*) AS mention_count
+FROM mentions GROUP BY ALL
+"""
+
+QUALITY_SUMMARY_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT d.batch_date, count(s.batch_date) AS total_records,
+  round(100.0 * count(s.title) / nullif(count(s.batch_date), 0), 2) AS pct_has_title,
+  round(100.0 * count(s.company) / nullif(count(s.batch_date), 0), 2) AS pct_has_company,
+  round(100.0 * count(s.description) / nullif(count(s.batch_date), 0), 2) AS pct_has_description,
+  round(100.0 * count(s.salary_min) / nullif(count(s.batch_date), 0), 2) AS pct_has_salary,
+  round(100.0 * count(s.location) / nullif(count(s.batch_date), 0), 2) AS pct_has_location,
+  round(100.0 * count(*) FILTER (WHERE s.seniority = 'senior') / nullif(count(s.batch_date), 0), 2) AS pct_senior,
+  round(100.0 * count(*) FILTER (WHERE s.seniority = 'mid') / nullif(count(s.batch_date), 0), 2) AS pct_mid,
+  round(100.0 * count(*) FILTER (WHERE s.seniority = 'junior') / nullif(count(s.batch_date), 0), 2) AS pct_junior,
+  round(100.0 * count(*) FILTER (WHERE s.is_remote) / nullif(count(s.batch_date), 0), 2) AS pct_remote
+FROM (SELECT DISTINCT batch_date FROM bronze_postings) d
+LEFT JOIN silver s ON s.batch_date = d.batch_date GROUP BY d.batch_date
+"""
+
+SKILL_RANKING_SQL = "WITH " + SILVER_CTE_SQL + "," + SKILL_MENTIONS_CTE_SQL + """
+SELECT skill, country, count(*) AS total_mentions FROM mentions GROUP BY ALL
+ORDER BY total_mentions DESC, country ASC NULLS FIRST, skill LIMIT 10
+"""
+
+SALARY_BY_SENIORITY_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT country, seniority, count(*) AS postings, count(salary_min) AS with_salary,
+       avg(salary_min) AS avg_salary_min, avg(salary_max) AS avg_salary_max,
+       min(salary_min) AS min_salary_min, max(salary_max) AS max_salary_max
+FROM silver GROUP BY ALL
+"""
+
+TOP_COMPANIES_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT country, CAST(rnk AS INTEGER) AS rank, company_key, postings FROM (
+  SELECT country, company_key, postings,
+         row_number() OVER (PARTITION BY country ORDER BY postings DESC, company_key) AS rnk
+  FROM (SELECT country, lower(company) AS company_key, count(DISTINCT id) AS postings FROM silver
+        WHERE company IS NOT NULL AND id IS NOT NULL
+          AND regexp_replace(company, '^[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x1c-\\x1f]+|[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x1c-\\x1f]+$', '', 'g')
+              NOT IN ('', 'nan', 'None')
+        GROUP BY ALL)) WHERE rnk <= 10
+"""
+
+SKILL_TRENDS_DAILY_SQL = "WITH " + SILVER_CTE_SQL + "," + SKILL_MENTIONS_CTE_SQL + """
+SELECT m.batch_date, skill, count(*) AS mentions, any_value(p.postings) AS postings,
+       count(*) / any_value(p.postings) AS share
+FROM mentions m JOIN (SELECT batch_date, count(*) AS postings FROM silver GROUP BY 1) p USING (batch_date)
+GROUP BY m.batch_date, skill
+"""
+
+FRESHNESS_FILTER_SQL = """
+SELECT id, source_key, batch_date, try_cast(created AS TIMESTAMPTZ) AS created_ts
+FROM bronze_postings
+WHERE CAST(try_cast(created AS TIMESTAMPTZ) AS DATE) >= DATE '2026-06-09' - INTERVAL 21 DAY
+"""
+
+BROWSE_POSTINGS_KEYS_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT id, country, batch_date FROM silver
+ORDER BY batch_date DESC, id ASC NULLS FIRST, country ASC NULLS FIRST LIMIT 100
+"""

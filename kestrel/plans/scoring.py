@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from kestrel.config import CAP_RECORDS, JUDGE_SAMPLE_SIZE, JUDGE_SEED, SIMILARITY_THRESHOLD
 from kestrel.operators import evaluation as ev
 from kestrel.operators import judge, rules, similarity
-from kestrel.plans.silver import run_silver, silver_rows
+from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_silver, silver_rows
 from kestrel.plans.storage import as_dates, distinct_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import tables
@@ -314,3 +314,184 @@ def embed_texts(spark: SparkSession, root: str, dates=None, encoder=None) -> Dat
     texts = similarity.embedding_text(silver_rows(spark, root, dates))
     return embed_distinct(texts, encoder)
 
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _missing(expr: str) -> str:
+    return f"({expr} IS NULL OR {_strip(expr)} IN ('', 'nan', 'None'))"
+
+
+def _rule_columns(title, company, desc, location, country, url, smin, smax) -> str:
+    """SQL select list of completeness, consistency and their issue lists."""
+    comp = " + ".join(f"CASE WHEN {_missing(e)} THEN 0 ELSE {p} END" for e, p in
+                      ((title, 30), (company, 20), (desc, 25), (location, 15), (country, 10)))
+    comp_issues = "list_filter([" + ", ".join(
+        f"CASE WHEN {_missing(e)} THEN 'missing_{n}' END" for e, n in
+        ((title, "title"), (company, "company"), (desc, "description"), (location, "location"),
+         (country, "country"))) + "], lambda x: x IS NOT NULL)"
+    sal = f"({smin} IS NOT NULL AND {smax} IS NOT NULL)"
+    neg = f"({sal} AND ({smin} < 0 OR {smax} < 0))"
+    inv = f"({sal} AND NOT {neg} AND {smin} > {smax})"
+    urlc = f"coalesce({_strip(url)} <> '', false)"
+    badu = f"({urlc} AND NOT starts_with({url}, 'http'))"
+    tc = f"coalesce({_strip(title)} <> '', false)"
+    short = f"({tc} AND length({_strip(title)}) < 3)"
+    long_ = f"({tc} AND length({_strip(title)}) > 200)"
+    cc = f"coalesce({_strip(country)} <> '', false)"
+    unk = f"({cc} AND upper({country}) NOT IN ('US', 'GB', 'BR', 'AT', 'REMOTE', 'XX'))"
+    checks = f"({sal}::INT + {urlc}::INT + {tc}::INT + {cc}::INT)"
+    pen = (f"(CASE WHEN {neg} OR {inv} THEN 1.0 ELSE 0 END + CASE WHEN {badu} THEN 0.5 ELSE 0 END"
+           f" + CASE WHEN {short} THEN 1.0 ELSE 0 END + CASE WHEN {long_} THEN 0.3 ELSE 0 END"
+           f" + CASE WHEN {unk} THEN 0.5 ELSE 0 END)")
+    cons = (f"CASE WHEN {checks} = 0 THEN 100 ELSE greatest(round(CAST(({checks} * 100 - {pen} * 100)"
+            f" AS DECIMAL(18,6)) / {checks}, 2), 0) END")
+    cons_issues = ("list_filter([" + f"CASE WHEN {neg} THEN 'negative_salary' END, "
+                   f"CASE WHEN {inv} THEN 'salary_min_exceeds_max' END, "
+                   f"CASE WHEN {badu} THEN 'invalid_url_format' END, "
+                   f"CASE WHEN {short} THEN 'title_too_short' END, "
+                   f"CASE WHEN {long_} THEN 'title_too_long' END, "
+                   f"CASE WHEN {unk} THEN 'unknown_country_' || {country} END], lambda x: x IS NOT NULL)")
+    return (f"CAST({comp} AS DECIMAL(5,2)) AS completeness, {comp_issues} AS completeness_issues, "
+            f"CAST({cons} AS DECIMAL(5,2)) AS consistency, {cons_issues} AS consistency_issues")
+
+
+RULE_PARTS_CTE_SQL = SILVER_CTE_SQL + f""",
+parts AS (
+  SELECT batch_date, id, country, _source,
+         {_rule_columns('title', 'company', 'description', 'location', 'country', 'redirect_url',
+                        'salary_min', 'salary_max')},
+         CASE WHEN row_number() OVER (PARTITION BY batch_date, id ORDER BY country NULLS FIRST) = 1
+              THEN 100.00 ELSE 0.00 END::DECIMAL(5,2) AS uniqueness
+  FROM silver),
+scores AS (
+  SELECT id AS record_id, batch_date, coalesce(_source, 'unknown') AS source, country,
+         round(completeness * 0.5 + consistency * 0.3 + uniqueness * 0.2, 2)::DECIMAL(5,2) AS heuristic_score,
+         completeness_issues || consistency_issues
+           || CASE WHEN uniqueness = 0 THEN ['duplicate_id_in_batch'] ELSE [] END AS rejection_reasons
+  FROM parts)
+"""
+
+SCORE_COMPLETENESS_SQL = "WITH " + RULE_PARTS_CTE_SQL + """
+SELECT batch_date, id, country, completeness, completeness_issues AS issues FROM parts
+"""
+
+SCORE_CONSISTENCY_SQL = "WITH " + RULE_PARTS_CTE_SQL + """
+SELECT batch_date, id, country, consistency, consistency_issues AS issues FROM parts
+"""
+
+SCORE_UNIQUENESS_SQL = "WITH " + RULE_PARTS_CTE_SQL + """
+SELECT batch_date, id, country, uniqueness,
+       CASE WHEN uniqueness = 0 THEN ['duplicate_id_in_batch'] ELSE [] END AS issues FROM parts
+"""
+
+HEURISTIC_SCORE_SQL = "WITH " + RULE_PARTS_CTE_SQL + "SELECT * FROM scores"
+
+HEURISTIC_SUMMARY_SQL = "WITH " + RULE_PARTS_CTE_SQL + """
+SELECT batch_date, count(*) AS scored, """ + avg_half_up_sql("heuristic_score") + """::DECIMAL(5,2) AS avg_score,
+       count(*) FILTER (WHERE heuristic_score < 60) AS below_threshold,
+       count(*) FILTER (WHERE heuristic_score < 50) AS low,
+       count(*) FILTER (WHERE heuristic_score >= 50 AND heuristic_score < 80) AS medium,
+       count(*) FILTER (WHERE heuristic_score >= 80) AS high
+FROM scores GROUP BY batch_date
+"""
+
+EVALUATE_ADHOC_SQL = f"""
+WITH raw AS (
+  SELECT id, source_key, batch_date, title, company, description, location, _country, redirect_url,
+         CASE WHEN isnan(salary_min) THEN NULL ELSE salary_min END AS smin,
+         CASE WHEN isnan(salary_max) THEN NULL ELSE salary_max END AS smax
+  FROM bronze_postings),
+p AS (
+  SELECT id, source_key, batch_date,
+         {_rule_columns('title', 'company', 'description', 'location', '_country', 'redirect_url',
+                        'smin', 'smax')}
+  FROM raw)
+SELECT id, source_key, batch_date,
+       round(completeness * 0.5 + consistency * 0.3 + 20, 2)::DECIMAL(5,2) AS score,
+       completeness_issues || consistency_issues AS issues,
+       round(completeness * 0.5 + consistency * 0.3 + 20, 2) >= 60 AS passed
+FROM p
+"""
+
+EMBEDDING_TEXT_SQL = "WITH " + SILVER_CTE_SQL + f"""
+SELECT batch_date, id, country,
+       {_strip(f"{_strip('coalesce(title, chr(0)[1:0])')} || '. ' || substr({_strip('coalesce(description, chr(0)[1:0])')}, 1, 200)")} AS text
+FROM silver
+"""
+
+EXACT_TEXT_DUPLICATES_SQL = "WITH " + SILVER_CTE_SQL + f""",
+texts AS (
+  SELECT batch_date, id,
+         {_strip(f"{_strip('coalesce(title, chr(0)[1:0])')} || '. ' || substr({_strip('coalesce(description, chr(0)[1:0])')}, 1, 200)")} AS text
+  FROM silver)
+SELECT batch_date, text, count(*) AS members, list_sort(list(id) FILTER (WHERE id IS NOT NULL)) AS record_ids
+FROM texts GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CURRENT_EVALUATIONS_CTE_SQL = """
+current_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id, batch_date, country
+             ORDER BY evaluated_at DESC, composite_score DESC NULLS LAST,
+                      heuristic_score DESC NULLS LAST) AS rn
+    FROM evaluation_history) WHERE rn = 1)
+"""
+
+COMPOSITE_SCORE_SQL = """
+SELECT record_id, batch_date, country, evaluated_at, composite_score AS stored,
+       CASE WHEN llm_score IS NOT NULL
+            THEN round(coalesce(heuristic_score, 50) * 0.40 + coalesce(similarity_score, 100) * 0.25
+                       + llm_score * 0.35, 2)
+            ELSE heuristic_score END::DECIMAL(5,2) AS expected,
+       coalesce(composite_score = CASE WHEN llm_score IS NOT NULL
+            THEN round(coalesce(heuristic_score, 50) * 0.40 + coalesce(similarity_score, 100) * 0.25
+                       + llm_score * 0.35, 2)
+            ELSE heuristic_score END, false) AS matches
+FROM evaluation_history
+"""
+
+EVALUATION_SUMMARY_SQL = "WITH " + CURRENT_EVALUATIONS_CTE_SQL + """
+SELECT batch_date, count(*) AS scored, count(*) FILTER (WHERE similarity_score < 100) AS flagged,
+       count(llm_score) AS judged, """ + avg_half_up_sql("llm_score") + """::DECIMAL(5,2) AS avg_llm,
+       """ + avg_half_up_sql("composite_score") + """::DECIMAL(5,2) AS avg_composite
+FROM current_rows GROUP BY batch_date
+"""
+
+PERIOD_METRICS_SQL = "WITH " + CURRENT_EVALUATIONS_CTE_SQL + """
+SELECT """ + avg_half_up_sql("heuristic_score") + """::DECIMAL(5,2) AS avg_heuristic,
+       """ + avg_half_up_sql("similarity_score") + """::DECIMAL(5,2) AS avg_similarity,
+       """ + avg_half_up_sql("llm_score") + """::DECIMAL(5,2) AS avg_llm,
+       """ + avg_half_up_sql("composite_score") + """::DECIMAL(5,2) AS avg_composite,
+       count(*) AS total_evaluated, count(*) FILTER (WHERE composite_score < 60) AS below_threshold
+FROM current_rows WHERE batch_date >= DATE '2026-06-09' - INTERVAL 7 DAY
+"""
+
+SCORE_DISTRIBUTION_SQL = "WITH " + CURRENT_EVALUATIONS_CTE_SQL + """
+SELECT sum(CASE WHEN composite_score >= 80 THEN 1 ELSE 0 END)::BIGINT AS high,
+       sum(CASE WHEN composite_score >= 60 AND composite_score < 80 THEN 1 ELSE 0 END)::BIGINT AS medium,
+       sum(CASE WHEN composite_score < 60 THEN 1 ELSE 0 END)::BIGINT AS low
+FROM current_rows WHERE batch_date >= DATE '2026-06-09' - INTERVAL 7 DAY
+"""
+
+EVALUATION_TREND_DAILY_SQL = "WITH " + CURRENT_EVALUATIONS_CTE_SQL + """,
+stamps AS (SELECT record_id, batch_date, country, count(DISTINCT evaluated_at) AS n
+           FROM evaluation_history GROUP BY ALL)
+SELECT c.batch_date, c.source, count(*) AS rows,
+       """ + avg_half_up_sql("heuristic_score") + """::DECIMAL(5,2) AS avg_heuristic,
+       """ + avg_half_up_sql("similarity_score") + """::DECIMAL(5,2) AS avg_similarity,
+       """ + avg_half_up_sql("llm_score") + """::DECIMAL(5,2) AS avg_llm,
+       """ + avg_half_up_sql("composite_score") + """::DECIMAL(5,2) AS avg_composite,
+       count(*) FILTER (WHERE composite_score < 60) AS below_threshold,
+       count(*) FILTER (WHERE s.n > 1) AS reruns
+FROM current_rows c JOIN stamps s ON c.record_id = s.record_id AND c.batch_date = s.batch_date
+     AND c.country IS NOT DISTINCT FROM s.country
+GROUP BY c.batch_date, c.source
+"""

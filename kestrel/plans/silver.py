@@ -177,3 +177,100 @@ def silver_job(spark: SparkSession, root: str, dates=None, clock=None) -> DataFr
     run = run_silver(tables.bronze(spark, root), warehouse_dir(spark, root), dates, clock)
     return run.silver.select("id", "country", "batch_date", *[c for c in SILVER_COLUMNS
                                                               if c not in ("id", "country", "batch_date")])
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+# Independent statements of what the queries above return, over the source
+# tables as views; tests compare them with the Spark results.
+
+def avg_half_up_sql(x: str, digits: int = 2) -> str:
+    """Exact mean of ``x`` rounded half up (away from zero), in integer micro-units."""
+    s = f"sum(CAST(round({x} * 1000000) AS HUGEINT))"
+    n = f"count({x})"
+    q = 10 ** (6 - digits)
+    return (f"((sign({s}) * ((2 * abs({s}) + {n} * {q}) // nullif(2 * {n} * {q}, 0)))"
+            f"::DOUBLE / {10 ** digits})")
+
+
+SILVER_CTE_SQL = r"""
+cleaned AS (
+  SELECT source_key, batch_date, id,
+         trim(title, ' ') AS title, trim(company, ' ') AS company,
+         regexp_replace(description, '<[^>]*>', '', 'g') AS description,
+         location, city,
+         CASE WHEN isnan(salary_min) THEN NULL ELSE salary_min END AS salary_min,
+         CASE WHEN isnan(salary_max) THEN NULL ELSE salary_max END AS salary_max,
+         redirect_url, _source, upper(trim(_country, ' ')) AS country,
+         try_cast(_ingested_at AS TIMESTAMPTZ) AS ingested_at
+  FROM bronze_postings),
+tagged AS (
+  SELECT *,
+         CASE WHEN regexp_matches(lower(trim(title, ' ')), 'senior|sr\.?|lead|principal') THEN 'senior'
+              WHEN regexp_matches(lower(trim(title, ' ')), 'junior|jr\.?|entry(.|\n)level|intern') THEN 'junior'
+              ELSE 'mid' END AS seniority,
+         coalesce(country = 'REMOTE', false)
+           OR coalesce(contains(lower(location), 'remote') OR contains(lower(location), 'anywhere'), false)
+           AS is_remote,
+         CASE WHEN title IS NULL OR trim(title, ' ') = '' THEN 'MISSING_TITLE'
+              WHEN description IS NULL OR trim(description, ' ') = '' THEN 'MISSING_DESCRIPTION'
+              WHEN salary_max > 500000 THEN 'EXTREME_SALARY_OUTLIER' END AS rejection_reason
+  FROM cleaned),
+silver AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_date, id, country
+             ORDER BY ingested_at DESC NULLS LAST, source_key DESC NULLS LAST, title DESC NULLS LAST,
+                      company DESC NULLS LAST, description DESC NULLS LAST, location DESC NULLS LAST,
+                      city DESC NULLS LAST, salary_min DESC NULLS LAST, salary_max DESC NULLS LAST,
+                      redirect_url DESC NULLS LAST, _source DESC NULLS LAST) AS rn
+    FROM tagged WHERE rejection_reason IS NULL) WHERE rn = 1)
+"""
+
+CLASSIFY_SENIORITY_SQL = r"""
+SELECT id, batch_date, title,
+       CASE WHEN regexp_matches(lower(trim(title, ' ')), 'senior|sr\.?|lead|principal') THEN 'senior'
+            WHEN regexp_matches(lower(trim(title, ' ')), 'junior|jr\.?|entry(.|\n)level|intern') THEN 'junior'
+            ELSE 'mid' END AS seniority
+FROM bronze_postings
+"""
+
+FLAG_REMOTE_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT id, batch_date, country, location, is_remote FROM tagged
+"""
+
+STRIP_HTML_SQL = """
+SELECT id, batch_date, regexp_replace(description, '<[^>]*>', '', 'g') AS description
+FROM bronze_postings
+"""
+
+VALIDATE_SPLIT_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT source_key, id, country, title, description, salary_max, rejection_reason
+FROM tagged WHERE rejection_reason IS NOT NULL
+"""
+
+SILVER_SUMMARY_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT t.batch_date AS date, count(*) AS input_rows,
+       (SELECT count(*) FROM silver s WHERE s.batch_date = t.batch_date) AS valid,
+       count(*) FILTER (WHERE rejection_reason IS NOT NULL) AS quarantined
+FROM tagged t GROUP BY t.batch_date
+"""
+
+EMPTY_BATCH_GATE_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT d.batch_date AS date, count(s.batch_date) AS valid, count(s.batch_date) > 0 AS passed
+FROM (SELECT DISTINCT batch_date FROM bronze_postings) d
+LEFT JOIN silver s ON s.batch_date = d.batch_date GROUP BY d.batch_date
+"""
+
+QUARANTINE_BREAKDOWN_SQL = "WITH " + SILVER_CTE_SQL + """,
+per_reason AS (SELECT batch_date, _source, country, rejection_reason, count(*) AS rejected
+               FROM tagged GROUP BY batch_date, _source, country, rejection_reason),
+totals AS (SELECT batch_date, _source, country, sum(rejected) AS all_rows
+           FROM per_reason GROUP BY batch_date, _source, country)
+SELECT p.batch_date, p._source, p.country, p.rejection_reason, p.rejected, p.rejected / t.all_rows AS share
+FROM per_reason p JOIN totals t ON p.batch_date = t.batch_date AND p._source = t._source
+     AND p.country IS NOT DISTINCT FROM t.country
+WHERE p.rejection_reason IS NOT NULL
+"""
+
+DEDUP_LATEST_KEYS_SQL = "WITH " + SILVER_CTE_SQL + """
+SELECT id, country, count(*) AS copies FROM tagged WHERE rejection_reason IS NULL GROUP BY ALL
+"""
