@@ -97,76 +97,87 @@ def _cut_fenced(text: Column) -> Column:
     return F.when(text.contains("```") & (start > 0), cut).otherwise(text)
 
 
-def _text_list(v: Column) -> tuple[Column, Column]:
-    """(items, ok) for issues/suggestions: absent -> [], array -> items, string -> [it]."""
-    t = json_type(v)
-    items = (F.when(v.isNull(), F.array().cast("array<string>"))
-             .when(t == "array", F.try_variant_get(v, "$", "array<string>"))
-             .when(t == "string", F.array(F.try_variant_get(v, "$", "string"))))
-    ok = v.isNull() | t.isin("array", "string")
-    return items, ok
+def _list_items(v: Column, t: Column) -> Column:
+    """issues/suggestions items: absent -> [], array -> items as text, string -> [it]; else NULL."""
+    return (F.when(v.isNull(), F.array().cast("array<string>"))
+            .when(t == "array", F.try_variant_get(v, "$", "array<string>"))
+            .when(t == "string", F.array(F.try_variant_get(v, "$", "string"))))
 
 
-def parse_reply(reply: Column, error: Column) -> Column:
-    """Struct(score int, issues, suggestions, status) of one raw judge reply.
+def parse_replies(df: DataFrame, reply: str = "reply", error: str = "error") -> DataFrame:
+    """Add score (int), issues, suggestions and status parsed from raw judge replies.
 
     A failed call gives 50 and llm_unavailable.  Otherwise the stripped reply
     (cut to its braces when fenced) must be one strict JSON object.  A numeric
-    score truncates toward zero, a string of digits is read as an integer,
-    absent means 50; scores are not clamped but must be below 1000 in size.
-    Anything else gives 50 and llm_parse_error.
+    score truncates toward zero (an integer cast, not rounding), a string of
+    digits is read as an integer, absent means 50; scores are not clamped but
+    must be below 1000 in size.  Lists may be absent (empty), arrays or one
+    string.  Anything else gives 50 and llm_parse_error.
+
+    Each step is its own projection, so every intermediate (the parsed JSON,
+    each field's type) is computed once per row.
     """
-    text = _cut_fenced(full_strip(reply))
-    obj = strict_json(text)
-    is_obj = json_type(obj) == "object"
-    sv = field(obj, "score")
-    st = json_type(sv)
-    digits = F.try_variant_get(sv, "$", "string")
-    score_num = (F.when(sv.isNull(), F.lit(50).cast("decimal(38,0)"))
-                 .when(st == "number", F.try_variant_get(sv, "$", "decimal(38,6)").cast("decimal(38,0)"))
-                 .when((st == "string") & digits.rlike(r"^\s*[+-]?[0-9]{1,30}\s*$"),
-                       F.regexp_replace(digits, r"\s", "").cast("decimal(38,0)")))
-    issues, issues_ok = _text_list(field(obj, "issues"))
-    sugg, sugg_ok = _text_list(field(obj, "suggestions"))
-    ok = (is_obj & score_num.isNotNull() & (F.abs(score_num) < 1000)
-          & issues_ok & sugg_ok & issues.isNotNull() & sugg.isNotNull())
-    unavailable = error.isNotNull()
-    return (F.when(unavailable, F.struct(
-                F.lit(50).alias("score"), F.array(F.lit("llm_unavailable")).alias("issues"),
-                F.array().cast("array<string>").alias("suggestions"), F.lit("unavailable").alias("status")))
-            .when(ok, F.struct(
-                score_num.cast("int").alias("score"), issues.alias("issues"),
-                sugg.alias("suggestions"), F.lit("ok").alias("status")))
-            .otherwise(F.struct(
-                F.lit(50).alias("score"), F.array(F.lit("llm_parse_error")).alias("issues"),
-                F.array().cast("array<string>").alias("suggestions"), F.lit("parse_error").alias("status"))))
+    tmp = ["_stripped", "_txt", "_obj", "_sv", "_iv", "_gv", "_st", "_it", "_gt", "_num", "_iss", "_sug", "_ok"]
+    staged = (df
+              .withColumn("_stripped", full_strip(F.col(reply)))
+              .withColumn("_txt", _cut_fenced(F.col("_stripped")))
+              .withColumn("_obj", strict_json(F.col("_txt")))
+              .withColumn("_ok", json_type(F.col("_obj")) == "object")
+              .withColumn("_sv", field(F.col("_obj"), "score"))
+              .withColumn("_iv", field(F.col("_obj"), "issues"))
+              .withColumn("_gv", field(F.col("_obj"), "suggestions"))
+              .withColumn("_st", json_type(F.col("_sv")))
+              .withColumn("_it", json_type(F.col("_iv")))
+              .withColumn("_gt", json_type(F.col("_gv"))))
+    digits = F.try_variant_get(F.col("_sv"), "$", "string")
+    staged = staged.withColumn(
+        "_num", F.when(F.col("_sv").isNull(), F.lit(50).cast("decimal(38,6)"))
+        .when(F.col("_st") == "number", F.try_variant_get(F.col("_sv"), "$", "decimal(38,6)"))
+        .when((F.col("_st") == "string") & digits.rlike(r"^\s*[+-]?[0-9]{1,30}\s*$"),
+              F.regexp_replace(digits, r"\s", "").cast("decimal(38,6)")))
+    staged = (staged.withColumn("_iss", _list_items(F.col("_iv"), F.col("_it")))
+              .withColumn("_sug", _list_items(F.col("_gv"), F.col("_gt"))))
+    ok = (F.col("_ok") & F.col("_num").isNotNull() & (F.abs(F.col("_num")) < 1000)
+          & F.col("_iss").isNotNull() & F.col("_sug").isNotNull())
+    empty = F.array().cast("array<string>")
+    failed = F.col(error).isNotNull()
+    out = staged.withColumn("_ok", ok).select(
+        "*",
+        F.when(failed, F.lit(50)).when(F.col("_ok"), F.col("_num").cast("bigint").cast("int"))
+        .otherwise(F.lit(50)).alias("score"),
+        F.when(failed, F.array(F.lit("llm_unavailable"))).when(F.col("_ok"), F.col("_iss"))
+        .otherwise(F.array(F.lit("llm_parse_error"))).alias("issues"),
+        F.when(failed | ~F.col("_ok"), empty).otherwise(F.col("_sug")).alias("suggestions"),
+        F.when(failed, F.lit("unavailable")).when(F.col("_ok"), F.lit("ok"))
+        .otherwise(F.lit("parse_error")).alias("status"))
+    return out.drop(*tmp)
 
 
 def parse_verdict(replies: DataFrame) -> DataFrame:
     """Score, issues, suggestions and status of every raw reply."""
-    return replies.select(
-        "reply_id", "record_id", "country", "batch_date",
-        parse_reply(F.col("reply"), F.col("error")).alias("v")
-    ).select("reply_id", "record_id", "country", "batch_date", "v.*")
+    base = replies.select("reply_id", "record_id", "country", "batch_date", "reply", "error")
+    return parse_replies(base).select("reply_id", "record_id", "country", "batch_date", "score",
+                                      "issues", "suggestions", "status")
 
 
 def current_verdicts(replies: DataFrame) -> DataFrame:
     """Each record's verdict: its latest successful reply (ties: greatest reply_id),
     else the latest failed call, which makes it unavailable.
 
-    One aggregate with ``max_by``, combined map-side.
+    The choice is one aggregate with ``max_by``, combined map-side; only the
+    chosen reply is parsed.
     """
     order = F.struct(F.col("error").isNull().alias("ok"), F.col("called_at").alias("t"),
                      F.col("reply_id").alias("rid"))
     chosen = replies.groupBy(*VERDICT_KEY).agg(
         F.max_by(F.struct("reply_id", "reply", "error", "model", "provider", "called_at"), order)
         .alias("c"))
-    parsed = chosen.select(*VERDICT_KEY, "c.*")
+    flat = chosen.select(*VERDICT_KEY, "c.*")
+    parsed = parse_replies(flat)
     return parsed.select(
         *VERDICT_KEY, F.when(F.col("error").isNull(), F.col("reply_id")).alias("reply_id"),
-        "model", "provider", "called_at", (F.col("error").isNull()).alias("succeeded"),
-        parse_reply(F.col("reply"), F.col("error")).alias("v")
-    ).select(*VERDICT_KEY, "reply_id", "model", "provider", "called_at", "succeeded", "v.*")
+        "model", "provider", "called_at", F.col("error").isNull().alias("succeeded"),
+        "score", "issues", "suggestions", "status")
 
 
 def judge_summary(replies: DataFrame) -> DataFrame:
@@ -181,8 +192,8 @@ def judge_summary(replies: DataFrame) -> DataFrame:
 
 def judge_provider_stats(replies: DataFrame) -> DataFrame:
     """Per date, provider and model: calls, failures, parse errors, retries and latency."""
-    p = replies.select("batch_date", "provider", "model", "error", "attempt", "latency_ms",
-                       parse_reply(F.col("reply"), F.col("error")).status.alias("status"))
+    p = parse_replies(replies.select("batch_date", "provider", "model", "error", "attempt",
+                                     "latency_ms", "reply"))
     return p.groupBy("batch_date", "provider", "model").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),

@@ -144,14 +144,14 @@ VERDICT_COLUMNS = ("record_id", "country", "batch_date", "reply_id", "score", "i
 
 def verdict_rows(replies: DataFrame) -> DataFrame:
     """Replies as candidate verdicts carrying the fields that order them."""
-    p = replies.select(
+    p = judge.parse_replies(replies.select("record_id", "country", "batch_date", "reply_id",
+                                           "called_at", "error", "reply"))
+    return p.select(
         "record_id", "country", "batch_date",
         F.when(F.col("error").isNull(), F.col("reply_id")).alias("reply_id"),
-        judge.parse_reply(F.col("reply"), F.col("error")).alias("v"),
+        "score", "issues", "suggestions", "status",
         F.col("error").isNull().alias("_ok"), F.col("called_at").alias("_called_at"),
         F.col("reply_id").alias("_rid"))
-    return p.select("record_id", "country", "batch_date", "reply_id", "v.score", "v.issues",
-                    "v.suggestions", "v.status", "_ok", "_called_at", "_rid")
 
 
 def merge_verdicts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
