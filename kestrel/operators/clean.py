@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.config import JUNIOR_PATTERN, MAX_SALARY, SENIOR_PATTERN, SILVER_COLUMNS
@@ -48,14 +48,25 @@ def remote_flag(country: Column, location: Column) -> Column:
             | F.coalesce(loc.contains("remote") | loc.contains("anywhere"), F.lit(False)))
 
 
-def normalize_fields(bronze: DataFrame, clock=None) -> DataFrame:
+# A description is blank once cleaned exactly when it is only spaces and whole tags.
+# Testing the raw text keeps the validity filter free of the tag-removal regex,
+# which Catalyst would otherwise inline into the pushed-down filter.
+BLANK_MARKUP = r"^(?: |<[^>]*+>)*+$"
+
+
+def normalize_fields(bronze: DataFrame, clock=None, with_flags: bool = False) -> DataFrame:
     """Clean Bronze rows into Silver's field forms, one row per input row.
 
     Title and company lose surrounding spaces, tags are deleted from the
     description, the country is trimmed and upper-cased, the ingest time is
     parsed as an ISO-8601 instant (NULL if unreadable) and NaN salaries become
-    NULL.  ``processed_at`` is the caller's clock.
+    NULL.  ``processed_at`` is the caller's clock.  ``with_flags`` adds
+    ``_desc_blank`` for the validation step.
     """
+    flags = []
+    if with_flags:
+        raw = F.col("description")
+        flags = [(raw.isNull() | raw.rlike(BLANK_MARKUP)).alias("_desc_blank")]
     return bronze.select(
         "source_key",
         F.col("batch_date").cast("date").alias("batch_date"),
@@ -70,6 +81,7 @@ def normalize_fields(bronze: DataFrame, clock=None) -> DataFrame:
         clean_country(F.col("_country")).alias("country"),
         F.expr("try_cast(_ingested_at AS timestamp)").alias("ingested_at"),
         _clock(clock).alias("processed_at"),
+        *flags,
     )
 
 
@@ -82,21 +94,33 @@ def classify(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(max_salary: float = MAX_SALARY) -> Column:
+def rejection_reason(max_salary: float = MAX_SALARY, desc_blank: Column | None = None) -> Column:
     """First failing reason of a cleaned row, NULL when the row is valid.
 
     A NULL salary_max never rejects.
     """
     title, desc = F.col("title"), F.col("description")
+    if desc_blank is None:
+        desc_blank = desc.isNull() | (space_trim(desc) == "")
     return (F.when(title.isNull() | (space_trim(title) == ""), REASONS[0])
-            .when(desc.isNull() | (space_trim(desc) == ""), REASONS[1])
+            .when(desc_blank, REASONS[1])
             .when(F.coalesce(F.col("salary_max") > max_salary, F.lit(False)), REASONS[2]))
 
 
 def tag_reasons(classified: DataFrame, max_salary: float = MAX_SALARY) -> DataFrame:
+    """Add the rejection reason (using ``_desc_blank`` when present, then dropping it)."""
+    if "_desc_blank" in classified.columns:
+        return (classified.withColumn("rejection_reason",
+                                      rejection_reason(max_salary, F.col("_desc_blank")))
+                .drop("_desc_blank"))
     return classified.withColumn("rejection_reason", rejection_reason(max_salary))
 
 
+def tagged_rows(bronze: DataFrame, clock=None, max_salary: float = MAX_SALARY) -> DataFrame:
+    """Cleaned and classified rows with their rejection reason (NULL when valid)."""
+    return tag_reasons(classify(normalize_fields(bronze, clock, with_flags=True)), max_salary)
+
+
 def quarantined(tagged: DataFrame, clock=None) -> DataFrame:
     """Rejected rows with their reason and the quarantine time as ISO text."""
     stamp = F.date_format(_clock(clock), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
@@ -128,17 +152,23 @@ def newest_first_key(columns) -> Column:
 def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str | None = None) -> DataFrame:
     """One row per key (NULL equal to NULL): the copy with the newest ingest time.
 
-    Implemented as an aggregate of ``max_by``, which Spark combines map-side,
-    so a key holding a large share of rows never lands whole in one task.
+    Without a count this is ``row_number() == 1`` over the key, which Spark
+    plans with a partial group limit before the shuffle: each map task
+    forwards at most one row per key, so a key holding a large share of rows
+    never lands whole in one task.  With ``count_as`` it is an aggregate of
+    ``max_by`` and ``count``, combined map-side as well.
     """
     key = list(key)
+    if count_as is None:
+        order = [F.col("ingested_at").desc_nulls_last()] + [
+            F.col(c).desc_nulls_last() for c in TIEBREAK_COLUMNS if c in rows.columns]
+        w = Window.partitionBy(*key).orderBy(*order)
+        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     payload = [c for c in rows.columns if c not in key]
-    aggs = [F.max_by(F.struct(*payload), newest_first_key(rows.columns)).alias("_row")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = rows.groupBy(*key).agg(*aggs)
-    extra = [count_as] if count_as else []
-    return out.select(*key, "_row.*", *extra)
+    out = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*payload), newest_first_key(rows.columns)).alias("_row"),
+        F.count(F.lit(1)).alias(count_as))
+    return out.select(*key, "_row.*", count_as)
 
 
 def silver_rows(bronze: DataFrame, dates=None, clock=None, max_salary: float = MAX_SALARY) -> DataFrame:
@@ -146,7 +176,7 @@ def silver_rows(bronze: DataFrame, dates=None, clock=None, max_salary: float = M
 
     Each date is processed on its own: the date is part of the dedup key.
     """
-    tagged = tag_reasons(classify(normalize_fields(only_dates(bronze, dates), clock)), max_salary)
+    tagged = tagged_rows(only_dates(bronze, dates), clock, max_salary)
     return keep_newest(valid(tagged)).select(*SILVER_COLUMNS)
 
 
@@ -157,7 +187,7 @@ def dedup_latest(bronze: DataFrame, date_from=None, date_to=None, clock=None) ->
         df = df.where(F.col("batch_date") >= F.lit(date_from).cast("date"))
     if date_to is not None:
         df = df.where(F.col("batch_date") <= F.lit(date_to).cast("date"))
-    rows = valid(tag_reasons(normalize_fields(df, clock))).select(
+    rows = valid(tag_reasons(normalize_fields(df, clock, with_flags=True))).select(
         "id", "country", "batch_date", "ingested_at", "source_key",
         "title", "company", "description", "location", "city",
         "salary_min", "salary_max", "redirect_url", "_source")

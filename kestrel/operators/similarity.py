@@ -60,7 +60,7 @@ def exact_text_duplicates(texts: DataFrame) -> DataFrame:
             .where(F.col("members") >= 2))
 
 
-# --- block pairs -------------------------------------------------------------------------
+# --- block pairs ---------------------------------------------------------------------------
 
 def _key_order(pdf: pd.DataFrame) -> np.ndarray:
     """Rank of each row's (record_id, country) key, NULL country first."""
@@ -73,6 +73,8 @@ def _key_order(pdf: pd.DataFrame) -> np.ndarray:
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """a.b / (|a||b|), 0 with a zero vector, capped at 1, rounded to 6 dp."""
+    if a.size == 0 or b.size == 0:
+        return np.zeros((a.shape[0], b.shape[0]))
     na = np.sqrt((a * a).sum(axis=1))
     nb = np.sqrt((b * b).sum(axis=1))
     denom = np.outer(na, nb)
@@ -87,101 +89,118 @@ def _stack(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(x, dtype=np.float64) for x in col.to_numpy()])
 
 
-def _block_frames(pdf: pd.DataFrame):
-    left = pdf[pdf["_side"] == 0].reset_index(drop=True)
-    right = pdf[pdf["_side"] == 1].reset_index(drop=True)
-    same = len(right) == 0
-    return left, (left if same else right), same
+class _Task:
+    """One comparison task: a left block and a right block (the same block when
+    the right side is empty), with every cross-group pair masked out."""
+
+    def __init__(self, pdf: pd.DataFrame, group_cols: Sequence[str]):
+        self.left = pdf[pdf["_side"] == 0].reset_index(drop=True)
+        right = pdf[pdf["_side"] == 1].reset_index(drop=True)
+        self.same = len(right) == 0
+        self.right = self.left if self.same else right
+        both = self.left if self.same else pd.concat([self.left, right], ignore_index=True)
+        rank = _key_order(both)
+        codes = both.groupby(list(group_cols), sort=False, dropna=False).ngroup().to_numpy()
+        n = len(self.left)
+        self.lrank, self.rrank = rank[:n], (rank[:n] if self.same else rank[n:])
+        lg, rg = codes[:n], (codes[:n] if self.same else codes[n:])
+        c = _cosines(_stack(self.left["embedding"]), _stack(self.right["embedding"]))
+        self.valid = lg[:, None] == rg[None, :]
+        if self.same:
+            np.fill_diagonal(self.valid, False)
+        self.cos = c
 
 
 def _pairs_task(threshold: float, group_cols: Sequence[str]):
+    g = list(group_cols)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left, right, same = _block_frames(pdf)
-        both = pd.concat([left, right], ignore_index=True) if not same else left
-        rank = _key_order(both)
-        lr, rr = rank[:len(left)], (rank[:len(left)] if same else rank[len(left):])
-        c = _cosines(_stack(left["embedding"]), _stack(right["embedding"]))
-        hit = c >= threshold
-        if same:
+        t = _Task(pdf, g)
+        hit = (t.cos >= threshold) & t.valid
+        if t.same:
             hit = np.triu(hit, k=1)
         i, j = np.nonzero(hit)
-        a_first = lr[i] < rr[j]
-        lid, lc = left["record_id"].to_numpy(), left["country"].to_numpy()
-        rid, rc = right["record_id"].to_numpy(), right["country"].to_numpy()
-        ra = np.where(a_first, lid[i], rid[j])
-        ca = np.where(a_first, lc[i], rc[j])
-        rb = np.where(a_first, rid[j], lid[i])
-        cb = np.where(a_first, rc[j], lc[i])
+        a_first = t.lrank[i] < t.rrank[j]
+        lid, lc = t.left["record_id"].to_numpy(), t.left["country"].to_numpy()
+        rid, rc = t.right["record_id"].to_numpy(), t.right["country"].to_numpy()
         out = pd.DataFrame({
-            "record_id_a": ra, "country_a": ca, "record_id_b": rb, "country_b": cb,
-            "cosine": c[i, j].astype(np.float64)})
-        for g in group_cols:
-            out[g] = pdf[g].iloc[0] if len(pdf) else None
+            "record_id_a": np.where(a_first, lid[i], rid[j]),
+            "country_a": np.where(a_first, lc[i], rc[j]),
+            "record_id_b": np.where(a_first, rid[j], lid[i]),
+            "country_b": np.where(a_first, rc[j], lc[i]),
+            "cosine": t.cos[i, j].astype(np.float64)})
+        for c in g:
+            out[c] = t.left[c].to_numpy()[i]
         return out
     return run
 
 
 def _best_task(group_cols: Sequence[str]):
-    def best_of(c, rank_cols, rows_nb):
-        """Per row: best cosine and the smallest-key column reaching it."""
+    g = list(group_cols)
+
+    def best_of(c, valid, cand_rank):
+        """Per row: best cosine among valid columns and the smallest-key column reaching it."""
         if c.shape[1] == 0:
             return np.full(c.shape[0], -np.inf), np.full(c.shape[0], -1)
-        m = c.max(axis=1)
-        cand = np.where(c == m[:, None], rank_cols[None, :], np.iinfo(np.int64).max)
-        return m, cand.argmin(axis=1)
+        masked = np.where(valid, c, -np.inf)
+        m = masked.max(axis=1)
+        ranks = np.where(masked == m[:, None], cand_rank[None, :], np.iinfo(np.int64).max)
+        return m, ranks.argmin(axis=1)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left, right, same = _block_frames(pdf)
-        both = pd.concat([left, right], ignore_index=True) if not same else left
-        rank = _key_order(both)
-        lr, rr = rank[:len(left)], (rank[:len(left)] if same else rank[len(left):])
-        c = _cosines(_stack(left["embedding"]), _stack(right["embedding"]))
-        frames = []
-        if same:
-            np.fill_diagonal(c, -np.inf)
-            m, j = best_of(c, lr, left)
-            frames.append((left, m, j, left))
-        else:
-            m, j = best_of(c, rr, right)
-            frames.append((left, m, j, right))
-            m2, j2 = best_of(c.T, lr, left)
-            frames.append((right, m2, j2, left))
+        t = _Task(pdf, g)
+        sides = [(t.left, *best_of(t.cos, t.valid, t.rrank), t.right)]
+        if not t.same:
+            sides.append((t.right, *best_of(t.cos.T, t.valid.T, t.lrank), t.left))
         outs = []
-        for rows, m, j, nb in frames:
-            ok = np.isfinite(m) & (j >= 0)
-            nb_id = np.where(ok, nb["record_id"].to_numpy()[np.maximum(j, 0)] if len(nb) else None, None)
-            nb_c = np.where(ok, nb["country"].to_numpy()[np.maximum(j, 0)] if len(nb) else None, None)
-            outs.append(pd.DataFrame({
+        for rows, m, j, nb in sides:
+            ok = np.isfinite(m)
+            jj = np.maximum(j, 0)
+            nb_id = nb["record_id"].to_numpy()[jj] if len(nb) else np.full(len(rows), None)
+            nb_c = nb["country"].to_numpy()[jj] if len(nb) else np.full(len(rows), None)
+            out = pd.DataFrame({
                 "record_id": rows["record_id"].to_numpy(), "country": rows["country"].to_numpy(),
                 "sim": np.where(ok, m, -1.0).astype(np.float64),
-                "nb_id": nb_id, "nb_country": nb_c}))
-        out = pd.concat(outs, ignore_index=True)
-        for g in group_cols:
-            out[g] = pdf[g].iloc[0] if len(pdf) else None
-        return out
+                "nb_id": np.where(ok, nb_id, None), "nb_country": np.where(ok, nb_c, None)})
+            for c in g:
+                out[c] = rows[c].to_numpy()
+            outs.append(out)
+        return pd.concat(outs, ignore_index=True)
     return run
 
 
 def _block_pairs(vec: DataFrame, group_cols: Sequence[str], block_size: int) -> DataFrame:
-    """Rows of ``vec`` tagged with every block pair of their group they take part in.
+    """Rows of ``vec`` tagged with the comparison tasks they take part in.
 
-    A group of n vectors gets ceil(n / block_size) blocks; each block pair
-    (i <= j) is one task, and a vector is copied into the pairs of its block.
+    A group of at most ``block_size`` vectors is one block; small groups are
+    packed together into tasks of about ``block_size`` vectors (comparisons
+    stay within a group).  A larger group is split into ceil(n / block_size)
+    blocks and every block pair (i <= j) is its own task, a vector being
+    copied into the pairs of its block.  No task holds more than a few blocks.
     """
     g = list(group_cols)
     sizes = vec.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumn("_nb", F.ceil(F.col("_n") / F.lit(block_size)).cast("int"))
+    small = sizes.where(F.col("_n") <= block_size).agg(F.sum("_n")).first()[0] or 0
+    packs = max(1, -(-int(small) // block_size))
+    sizes = sizes.select(
+        *g, F.when(F.col("_n") <= block_size, F.lit(1))
+        .otherwise(F.ceil(F.col("_n") / F.lit(block_size))).cast("int").alias("_nb"),
+        F.when(F.col("_n") <= block_size, F.pmod(F.xxhash64(*g), F.lit(packs)))
+        .otherwise(F.lit(packs) + F.pmod(F.xxhash64(*g), F.lit(1 << 40))).alias("_task"))
     block = F.pmod(F.xxhash64("record_id", "country"), F.col("_nb")).cast("int")
-    tagged = vec.join(sizes, g).withColumn("_blk", block).drop("_n")
-    pairs = (sizes.select(*g, F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bi"), "_nb")
-             .select(*g, "_bi", F.explode(F.sequence(F.col("_bi"), F.col("_nb") - 1)).alias("_bj")))
-    left = (tagged.join(pairs, [*[tagged[c] == pairs[c] for c in g], tagged["_blk"] == pairs["_bi"]])
-            .select(*[tagged[c] for c in g], "record_id", "country", "embedding", "_bi", "_bj",
-                    F.lit(0).alias("_side")))
-    right = (tagged.join(pairs, [*[tagged[c] == pairs[c] for c in g], tagged["_blk"] == pairs["_bj"],
-                                 pairs["_bi"] != pairs["_bj"]])
-             .select(*[tagged[c] for c in g], "record_id", "country", "embedding", "_bi", "_bj",
-                     F.lit(1).alias("_side")))
+    tagged = vec.join(sizes.select(*g, "_nb"), g).withColumn("_blk", block).drop("_nb").alias("t")
+    pairs = (sizes.select(*g, "_task", "_nb",
+                          F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bi"))
+             .select(*g, "_task", "_bi", F.explode(F.sequence(F.col("_bi"), F.col("_nb") - 1)).alias("_bj"))
+             .alias("p"))
+    same_group = [F.col(f"t.{c}") == F.col(f"p.{c}") for c in g]
+    cols = [*[F.col(f"t.{c}").alias(c) for c in g], F.col("t.record_id"), F.col("t.country"),
+            F.col("t.embedding"), F.col("p._task"), F.col("p._bi"), F.col("p._bj")]
+    left = (tagged.join(pairs, [*same_group, F.col("t._blk") == F.col("p._bi")])
+            .select(*cols, F.lit(0).alias("_side")))
+    right = (tagged.join(pairs, [*same_group, F.col("t._blk") == F.col("p._bj"),
+                                 F.col("p._bi") != F.col("p._bj")])
+             .select(*cols, F.lit(1).alias("_side")))
     return left.unionByName(right)
 
 
@@ -201,7 +220,7 @@ def similar_pairs(vec: DataFrame, threshold: float = SIMILARITY_THRESHOLD,
     tagged = _block_pairs(vec, g, block_size)
     schema = ("record_id_a string, country_a string, record_id_b string, country_b string, "
               "cosine double, " + _schema_of(vec, g))
-    return (tagged.groupBy(*g, "_bi", "_bj")
+    return (tagged.groupBy("_task", "_bi", "_bj")
             .applyInPandas(_pairs_task(threshold, g), schema)
             .select(*g, "record_id_a", "country_a", "record_id_b", "country_b", "cosine"))
 
@@ -217,7 +236,7 @@ def nearest_from_latest(vec: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     tagged = _block_pairs(vec, g, block_size)
     schema = ("record_id string, country string, sim double, nb_id string, nb_country string, "
               + _schema_of(vec, g))
-    best = tagged.groupBy(*g, "_bi", "_bj").applyInPandas(_best_task(g), schema)
+    best = tagged.groupBy("_task", "_bi", "_bj").applyInPandas(_best_task(g), schema)
     order = F.struct((-F.col("sim")).alias("s"), F.col("nb_id").alias("i"),
                      F.col("nb_country").isNotNull().alias("h"), F.col("nb_country").alias("c"))
     red = best.groupBy("batch_date", *KEY).agg(F.min(order).alias("b"))

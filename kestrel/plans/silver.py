@@ -66,7 +66,7 @@ def flag_remote(spark: SparkSession, root: str) -> DataFrame:
 
 def _tagged(spark, root, dates=None, clock=None) -> DataFrame:
     b = scan_bronze(tables.bronze(spark, root), as_dates(dates))
-    return clean.tag_reasons(clean.classify(clean.normalize_fields(b, clock)))
+    return clean.tagged_rows(b, clock)
 
 
 def validate_split(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
@@ -154,13 +154,15 @@ def run_silver(bronze: DataFrame, warehouse: str, dates=None, clock=None,
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     dates = as_dates(dates) or distinct_dates(bronze)
     b = scan_bronze(bronze, dates)
-    tagged = clean.tag_reasons(clean.classify(clean.normalize_fields(b, clock)))
+    # Two sinks read the cleaned rows: keep them rather than clean twice.
+    tagged = clean.tagged_rows(b, clock).persist()
     silver_path, quarantine_path = silver_paths(warehouse)
     silver = clean.keep_newest(clean.valid(tagged)).select(*SILVER_COLUMNS)
     valid = replace_dates(silver, silver_path, dates, ("batch_date", "country"))
     q = clean.quarantined(tagged, clock).select(*QUARANTINE_TABLE)
     quarantined = replace_dates(q, quarantine_path, dates)
-    inputs = {r[0]: r[1] for r in b.groupBy("batch_date").count().collect()}
+    inputs = {r[0]: r[1] for r in tagged.groupBy("batch_date").count().collect()}
+    tagged.unpersist()
     summary = spark.createDataFrame(
         [(d, inputs.get(d, 0), valid[d], quarantined[d]) for d in dates],
         "date date, input_rows bigint, valid bigint, quarantined bigint")

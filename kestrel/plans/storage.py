@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,27 +42,36 @@ def replace_dates(df: DataFrame, path: str, dates: Sequence[_dt.date],
 
     Dates with rows are written in one job with dynamic partition overwrite,
     which leaves every other date alone.  A date without rows gets an empty
-    overwrite of its folder, so a rerun never leaves stale rows behind.
-    Returns the rows now held per date.  A ``rebalance`` on the partition
-    columns gives each folder few files while AQE splits a skewed one.
+    overwrite of its folder, so a rerun never leaves stale rows behind; those
+    small jobs run concurrently.  Rows per date are counted by ``observe``
+    while writing, so nothing is read twice.  A ``rebalance`` on the
+    partition columns gives each folder few files while AQE splits a skewed
+    one.  Returns the rows written per date.
     """
     spark = df.sparkSession
-    # One writer per output folder where possible; AQE splits skewed folders.
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     date_col = partition_by[0]
-    schema = df.schema
-    counts = {r[0]: r[1] for r in read_dates(spark, path, schema, dates, date_col)
-              .groupBy(date_col).count().collect()}
-    rest = [c for c in partition_by[1:]]
-    empty_schema = T.StructType([f for f in schema.fields if f.name != date_col])
-    for d in dates:
-        if counts.get(d, 0) == 0:
-            writer = spark.createDataFrame([], empty_schema).write.mode("overwrite")
-            if rest:
-                writer = writer.partitionBy(*rest)
-            writer.parquet(f"{path.rstrip('/')}/{date_col}={d.isoformat()}")
-    return {d: counts.get(d, 0) for d in dates}
+    dates = list(dates)
+    obs = Observation()
+    metrics = [F.count_if(F.col(date_col) == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)]
+    observed = df.observe(obs, *metrics) if metrics else df
+    (observed.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    got = obs.get if metrics else {}
+    counts = {d: int(got.get(f"d{i}", 0) or 0) for i, d in enumerate(dates)}
+    rest = list(partition_by[1:])
+    empty_schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
+
+    def clear(d):
+        writer = spark.createDataFrame([], empty_schema).write.mode("overwrite")
+        if rest:
+            writer = writer.partitionBy(*rest)
+        writer.parquet(f"{path.rstrip('/')}/{date_col}={d.isoformat()}")
+
+    empty = [d for d in dates if counts[d] == 0]
+    if empty:
+        with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
+            list(pool.map(clear, empty))
+    return counts
 
 
 def append(df: DataFrame, path: str) -> None:

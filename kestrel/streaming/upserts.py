@@ -72,7 +72,7 @@ def merge_silver_batch(batch: DataFrame, batch_id: int, silver_path: str, quaran
     batch touched.
     """
     spark = batch.sparkSession
-    tagged = clean.tag_reasons(clean.classify(clean.normalize_fields(bronze_scan(batch), clock)))
+    tagged = clean.tagged_rows(bronze_scan(batch), clock)
     tagged = tagged.checkpoint()
     rejected = clean.quarantined(tagged, clock).withColumn("stream_batch", F.lit(batch_id))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
