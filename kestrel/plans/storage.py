@@ -56,13 +56,20 @@ def replace_dates(df: DataFrame, path: str, dates: Sequence[_dt.date],
     observed = df.observe(obs, *metrics) if metrics else df
     (observed.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    got = obs.get if metrics else {}
+    try:
+        got = obs.get if metrics else {}
+    except Exception:
+        # Spark reports no metrics when the write saw no rows at all.
+        if not df.isEmpty():
+            raise
+        got = {}
     counts = {d: int(got.get(f"d{i}", 0) or 0) for i, d in enumerate(dates)}
     rest = list(partition_by[1:])
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
 
     def clear(d):
-        writer = spark.createDataFrame([], empty_schema).write.mode("overwrite")
+        writer = (spark.createDataFrame([], empty_schema).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static"))
         if rest:
             writer = writer.partitionBy(*rest)
         writer.parquet(f"{path.rstrip('/')}/{date_col}={d.isoformat()}")
