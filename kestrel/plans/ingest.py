@@ -55,13 +55,17 @@ def ingest_job(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 
 def ingestion_summary(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    """Rows landed per run date and configured country, zeros included."""
+    """Rows landed per run date and configured country, zeros included.
+
+    Run dates default to every UTC date with a fetch.
+    """
     pages = tables.api_pages(spark, root)
-    starts = api.run_starts(pages)
     if dates is not None:
-        starts = starts.where(F.col("run_date").isin(*[F.lit(d) for d in as_dates(dates)]))
+        run_dates = spark.createDataFrame([(d,) for d in as_dates(dates)], "run_date date")
+    else:
+        run_dates = pages.select(F.to_date("fetched_at").alias("run_date")).distinct()
     landed = api.ingest_rows(pages, as_dates(dates))
-    return api.ingestion_summary(landed, starts)
+    return api.ingestion_summary(landed, run_dates)
 
 
 def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
