@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,10 +118,12 @@ def run_gold(silver: DataFrame, warehouse: str, dates) -> GoldRun:
     dates = as_dates(dates)
     run_dates = spark.createDataFrame([(d,) for d in dates], "batch_date date")
     s = only_dates(silver, dates)
-    rows = {}
     frames = gold_frames(s, run_dates)
-    for name, df in frames.items():
-        rows[name] = replace_dates(df, f"{warehouse}/gold/{name}", dates)
+    # The three tables are independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(replace_dates, df, f"{warehouse}/gold/{name}", dates)
+                   for name, df in frames.items()}
+        rows = {name: f.result() for name, f in futures.items()}
     metrics = read_dates(spark, f"{warehouse}/gold/metrics_by_source",
                          frames["metrics_by_source"].schema, dates).select(*METRIC_COLUMNS)
     return GoldRun(metrics, rows)
@@ -142,15 +145,17 @@ def load_mart(warehouse: str, spark: SparkSession, dates) -> DataFrame:
     Each table is loaded on its own: a failure is reported as ``failed`` and
     the other tables still load.  Reloading a date replaces it.
     """
-    out = []
-    for name in GOLD_TABLES:
+    def load(name):
         try:
             src = spark.read.parquet(f"{warehouse}/gold/{name}")
             src = src.where(F.col("batch_date").isin(*[F.lit(d) for d in dates]))
             held = replace_dates(src, f"{warehouse}/mart/{name}", dates)
-            out += [(name, d, held[d], "ok") for d in dates]
+            return [(name, d, held[d], "ok") for d in dates]
         except Exception:  # one table failing must not stop the others
-            out += [(name, d, 0, "failed") for d in dates]
+            return [(name, d, 0, "failed") for d in dates]
+
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        out = [row for rows in pool.map(load, GOLD_TABLES) for row in rows]
     return spark.createDataFrame(out, "table_name string, batch_date date, rows_loaded bigint, "
                                       "status string")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.config import PAYLOAD_FIELDS
@@ -28,12 +28,14 @@ def ingest_rows(spark: SparkSession, root: str, dates=None) -> DataFrame:
     return api.ingest_rows(tables.api_pages(spark, root), as_dates(dates))
 
 
-def run_ingest(pages: DataFrame, warehouse: str, dates=None) -> DataFrame:
+def run_ingest(pages: DataFrame, warehouse: str, dates=None, counts: dict | None = None) -> DataFrame:
     """Land the run dates' kept results as Bronze JSON, one folder set per
     source, country and date, replacing those folders on a rerun.
 
     The files keep every field of the API result (the flat business fields
     replace the nested ones); returned rows carry the Bronze fields only.
+    When ``counts`` is given it receives the rows landed per date, counted
+    while writing.
     """
     rows = api.ingest_rows(pages, as_dates(dates))
     flat_cols = (*PAYLOAD_FIELDS, "_ingested_at", "source_key")
@@ -41,10 +43,22 @@ def run_ingest(pages: DataFrame, warehouse: str, dates=None) -> DataFrame:
     others = F.map_filter(original, lambda k, v: ~k.isin(*flat_cols))
     flat = F.create_map(*[x for c in flat_cols for x in (F.lit(c), F.col(c).cast("variant"))])
     value = F.to_json(F.to_variant_object(F.map_concat(others, flat)))
-    (rows.select(value.alias("value"), "_source", "_country", "batch_date")
-     .hint("rebalance", "_source", "_country", "batch_date")
+    out = rows.select(value.alias("value"), "_source", "_country", "batch_date")
+    run_dates = as_dates(dates) or []
+    obs = Observation()
+    if counts is not None and run_dates:
+        out = out.observe(obs, *[F.count_if(F.col("batch_date") == F.lit(d)).alias(f"d{i}")
+                                 for i, d in enumerate(run_dates)])
+    (out.hint("rebalance", "_source", "_country", "batch_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_source", "_country", "batch_date").text(f"{warehouse}/bronze"))
+    if counts is not None and run_dates:
+        try:
+            got = obs.get
+        except Exception:
+            # Spark reports no metrics when nothing was landed.
+            got = {}
+        counts.update({d: int(got.get(f"d{i}", 0) or 0) for i, d in enumerate(run_dates)})
     return rows.select(*INGEST_COLUMNS, "batch_date")
 
 

@@ -7,6 +7,7 @@ all requested dates run together as one Spark job rather than a loop.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,10 +159,13 @@ def run_silver(bronze: DataFrame, warehouse: str, dates=None, clock=None,
     tagged = clean.tagged_rows(b, clock).persist()
     silver_path, quarantine_path = silver_paths(warehouse)
     silver = clean.keep_newest(clean.valid(tagged)).select(*SILVER_COLUMNS)
-    valid = replace_dates(silver, silver_path, dates, ("batch_date", "country"))
     q = clean.quarantined(tagged, clock).select(*QUARANTINE_TABLE)
-    quarantined = replace_dates(q, quarantine_path, dates)
+    # Filling the cache with the input counts first lets both sinks read it concurrently.
     inputs = {r[0]: r[1] for r in tagged.groupBy("batch_date").count().collect()}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        valid_f = pool.submit(replace_dates, silver, silver_path, dates, ("batch_date", "country"))
+        quarantined_f = pool.submit(replace_dates, q, quarantine_path, dates)
+        valid, quarantined = valid_f.result(), quarantined_f.result()
     tagged.unpersist()
     summary = spark.createDataFrame(
         [(d, inputs.get(d, 0), valid[d], quarantined[d]) for d in dates],
