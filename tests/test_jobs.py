@@ -117,3 +117,23 @@ def test_daily_run_audit_and_rerun(spark, data_dir, fresh_warehouse):
     daily.run_daily(spark, root, fresh_warehouse, [day], CLOCK)
     assert rows_of(spark.read.parquet(f"{fresh_warehouse}/silver"), ["id", "country"]) == silver_before
     assert spark.read.parquet(f"{fresh_warehouse}/audit").count() == 2 * len(daily.STAGES)
+
+
+def test_verdict_stream_equals_batch_choice(spark, data_dir, fresh_warehouse):
+    from kestrel.operators import judge
+    root = os.path.join(data_dir, "odd")
+    got = upserts.verdict_stream(spark, root)
+    cols = ["record_id", "country", "batch_date", "reply_id", "score", "issues", "suggestions",
+            "status"]
+    expected = judge.current_verdicts(tables.judge_replies(spark, root))
+    assert rows_of(got, cols) == rows_of(expected, cols)
+    assert rows_of(upserts.verdict_stream(spark, root), cols) == rows_of(expected, cols)
+
+
+def test_heuristic_stream_equals_batch_scores(spark, data_dir, fresh_warehouse):
+    from kestrel.operators import rules
+    root = os.path.join(data_dir, "odd")
+    got = upserts.heuristic_stream(spark, root, clock=CLOCK)
+    expected = rules.heuristic_score(clean.silver_rows(tables.bronze(spark, root), clock=CLOCK))
+    cols = ["record_id", "batch_date", "source", "country", "heuristic_score", "rejection_reasons"]
+    assert rows_of(got, cols) == rows_of(expected, cols)
