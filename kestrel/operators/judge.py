@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.config import JUDGE_SAMPLE_SIZE, JUDGE_SEED
 from kestrel.functions.json import field, json_type, strict_json
-from kestrel.functions.numeric import SCORE_TYPE, avg_score
+from kestrel.functions.numeric import avg_score
 from kestrel.functions.text import full_strip
 
 VERDICT_KEY = ("record_id", "country", "batch_date")
@@ -117,7 +117,8 @@ def parse_replies(df: DataFrame, reply: str = "reply", error: str = "error") ->
     Each step is its own projection, so every intermediate (the parsed JSON,
     each field's type) is computed once per row.
     """
-    tmp = ["_stripped", "_txt", "_obj", "_sv", "_iv", "_gv", "_st", "_it", "_gt", "_num", "_iss", "_sug", "_ok"]
+    tmp = ["_stripped", "_txt", "_obj", "_sv", "_iv", "_gv", "_st", "_it", "_gt", "_num", "_iss",
+           "_sug", "_ok"]
     staged = (df
               .withColumn("_stripped", full_strip(F.col(reply)))
               .withColumn("_txt", _cut_fenced(F.col("_stripped")))

@@ -46,6 +46,7 @@ def test_silver_rerun_replaces_dates_even_when_empty(spark, fresh_warehouse):
 
 
 def test_feedback_job_writes_queue_and_log_and_gates(spark, fresh_warehouse):
+    # Made-up postings and evaluation rows: three of four fail and all are found in Bronze.
     bronze = frame(spark, [base(id=str(i), batch_date=D2) for i in range(4)])
     history = spark.createDataFrame(
         [(str(i), D2, "jobs_api", "US", s, None, None, s, ["title_too_short"] * (i % 2), [], [],

@@ -124,3 +124,70 @@ def test_invoke_falls_back_and_records_every_call(spark):
     assert [c.provider for c in calls] == ["local", "hosted"]
     assert calls[0].error.startswith("ConnectionError") and calls[0].reply is None
     assert calls[1].error is None and calls[1].reply == '{"score": 81}'
+
+
+def python_reading(reply, error):
+    """The reply rules written plainly in Python, as an independent check."""
+    import json
+    import re
+    bad = (50, ["llm_parse_error"], [], "parse_error")
+    if error is not None:
+        return 50, ["llm_unavailable"], [], "unavailable"
+    if reply is None:
+        return bad
+    text = reply.strip()
+    if "```" in text:
+        start, end = text.find("{"), text.rfind("}") + 1
+        if start != -1:
+            text = text[start:end]
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return bad
+    if not isinstance(obj, dict):
+        return bad
+    if "score" not in obj:
+        score = 50
+    else:
+        value = obj["score"]
+        if isinstance(value, bool) or value is None:
+            return bad
+        if isinstance(value, (int, float)):
+            if not abs(value) < 1000:
+                return bad
+            score = int(value)
+        elif isinstance(value, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", value, re.ASCII):
+            score = int(value)
+            if abs(score) >= 1000:
+                return bad
+        else:
+            return bad
+    lists = []
+    for name in ("issues", "suggestions"):
+        v = obj.get(name, [])
+        if isinstance(v, str):
+            lists.append([v])
+        elif isinstance(v, list) and all(isinstance(x, str) for x in v):
+            lists.append(v)
+        elif isinstance(v, list):
+            return None
+        else:
+            return bad
+    return score, lists[0], lists[1], "ok"
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_parse_matches_plain_reading_of_stored_replies(spark, data_dir, folder):
+    import os
+    from kestrel.sources import tables
+    replies = tables.judge_replies(spark, os.path.join(data_dir, folder))
+    parsed = judge.parse_verdict(replies).collect()
+    raw = {r.reply_id: (r.reply, r.error) for r in replies.select("reply_id", "reply", "error").collect()}
+    checked = 0
+    for r in parsed:
+        want = python_reading(*raw[r.reply_id])
+        if want is None:
+            continue
+        assert (r.score, list(r.issues), list(r.suggestions), r.status) == want, raw[r.reply_id]
+        checked += 1
+    assert checked >= 0.99 * len(parsed)
