@@ -29,8 +29,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than cores.
+
+    Cleaning Bronze is CPU-bound (regular expressions over long texts); a
+    small input stored as one row group would otherwise be cleaned by a
+    single task.  An input large enough to fill the cluster is left as
+    scanned, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bronze(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, BRONZE)
+    return spread(read_table(spark, root, BRONZE))
 
 
 def api_pages(spark: SparkSession, root: str) -> DataFrame:
