@@ -11,10 +11,24 @@ from pyspark.sql import functions as F
 
 
 def strict_json(text: Column) -> Column:
-    """Parse text as one JSON value; NULL when invalid or followed by more text."""
+    """Parse text as one JSON value; NULL when invalid or followed by more text.
+
+    Exactly one value means the wrapped array has an element 0 and no
+    element 1; neither test copies the document.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(one) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
+
+
+def strict_object(text: Column) -> Column:
+    """Parse text as one JSON object; NULL for anything else.
+
+    Once the text parses as a single value, it is an object exactly when its
+    first non-blank character is an opening brace, which is cheaper to test
+    than the type of a large document.
+    """
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), strict_json(text))
 
 
 def json_type(v: Column) -> Column:

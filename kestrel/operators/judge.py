@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.config import JUDGE_SAMPLE_SIZE, JUDGE_SEED
-from kestrel.functions.json import field, json_type, strict_json
+from kestrel.functions.json import field, json_type, strict_object
 from kestrel.functions.numeric import avg_score
 from kestrel.functions.text import full_strip
 
@@ -122,8 +122,8 @@ def parse_replies(df: DataFrame, reply: str = "reply", error: str = "error") ->
     staged = (df
               .withColumn("_stripped", full_strip(F.col(reply)))
               .withColumn("_txt", _cut_fenced(F.col("_stripped")))
-              .withColumn("_obj", strict_json(F.col("_txt")))
-              .withColumn("_ok", json_type(F.col("_obj")) == "object")
+              .withColumn("_obj", strict_object(F.col("_txt")))
+              .withColumn("_ok", F.col("_obj").isNotNull())
               .withColumn("_sv", field(F.col("_obj"), "score"))
               .withColumn("_iv", field(F.col("_obj"), "issues"))
               .withColumn("_gv", field(F.col("_obj"), "suggestions"))

@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.config import API_SOURCE, INGEST_COUNTRIES, MAX_PAGES, PAYLOAD_FIELDS
-from kestrel.functions.json import field, json_type, number_or_null, string_or_null, strict_json
+from kestrel.functions.json import field, json_type, number_or_null, string_or_null, strict_object
 
 PAGE_COLUMNS = ("run_id", "country", "page", "fetch_id", "fetched_at", "n_results")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    body = strict_json(F.col("body"))
-    return pages.withColumn("_body", F.when(json_type(body) == "object", body))
+    return pages.withColumn("_body", strict_object(F.col("body")))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:

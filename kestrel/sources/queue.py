@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.config import BRONZE_DOUBLE_FIELDS, BRONZE_FIELDS
-from kestrel.functions.json import field, json_type, number_or_null, strict_json
+from kestrel.functions.json import field, json_type, number_or_null, strict_object
 
 
 def _body(queue: DataFrame) -> DataFrame:
-    v = strict_json(F.col("body"))
-    return queue.withColumn("_v", v).where(json_type(F.col("_v")) == "object")
+    return queue.withColumn("_v", strict_object(F.col("body"))).where(F.col("_v").isNotNull())
 
 
 def _text(v):
