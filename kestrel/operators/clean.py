@@ -128,8 +128,17 @@ def quarantined(tagged: DataFrame, clock=None) -> DataFrame:
             .withColumn("quarantined_at", stamp))
 
 
-def valid(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
+def valid(tagged: DataFrame, compat: bool = False) -> DataFrame:
+    """Rows without a rejection reason.
+
+    ``compat=True`` reproduces the original filter's NULL logic: a row with a
+    good title and description but a NULL salary_max passes neither filter
+    and is dropped from both outputs.
+    """
+    ok = F.col("rejection_reason").isNull()
+    if compat:
+        ok = ok & F.col("salary_max").isNotNull()
+    return tagged.where(ok).drop("rejection_reason")
 
 
 TIEBREAK_COLUMNS = ("source_key", "title", "company", "description", "location", "city",
@@ -171,13 +180,15 @@ def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str
     return out.select(*key, "_row.*", count_as)
 
 
-def silver_rows(bronze: DataFrame, dates=None, clock=None, max_salary: float = MAX_SALARY) -> DataFrame:
+def silver_rows(bronze: DataFrame, dates=None, clock=None, max_salary: float = MAX_SALARY,
+                compat: bool = False) -> DataFrame:
     """Silver for the given dates: cleaned, classified, validated, newest copy per key.
 
     Each date is processed on its own: the date is part of the dedup key.
+    ``compat`` is passed to ``valid``.
     """
     tagged = tagged_rows(only_dates(bronze, dates), clock, max_salary)
-    return keep_newest(valid(tagged)).select(*SILVER_COLUMNS)
+    return keep_newest(valid(tagged, compat)).select(*SILVER_COLUMNS)
 
 
 def dedup_latest(bronze: DataFrame, date_from=None, date_to=None, clock=None) -> DataFrame:

@@ -46,13 +46,30 @@ def current_evaluations(history: DataFrame, count_stamps: bool = False) -> DataF
 
 
 def composite(heuristic: Column, similarity: Column, llm: Column,
-              weights=COMPOSITE_WEIGHTS) -> Column:
+              weights=COMPOSITE_WEIGHTS, compat: bool = False,
+              renormalise: bool = False) -> Column:
     """Blend for judged rows; a missing heuristic is 50 and a missing similarity 100
-    (only NULL is replaced: a 0 stays 0).  Unjudged rows keep the heuristic."""
-    h = F.coalesce(heuristic.cast(SCORE_TYPE), dec(50))
-    s = F.coalesce(similarity.cast(SCORE_TYPE), dec(100))
-    blended = h * dec(weights["heuristic"]) + s * dec(weights["similarity"]) \
-        + llm.cast(SCORE_TYPE) * dec(weights["llm"])
+    (only NULL is replaced: a 0 stays 0).  Unjudged rows keep the heuristic.
+
+    ``compat=True`` reproduces the original falsy defaults, where a score of 0
+    (an exact duplicate, say) is replaced as if it were missing.
+    ``renormalise=True`` instead blends only the layers present, with their
+    weights rescaled to sum to one, and applies to unjudged rows as well.
+    """
+    h_in, s_in, l_in = (c.cast(SCORE_TYPE) for c in (heuristic, similarity, llm))
+    wh, ws, wl = (dec(weights[k]) for k in ("heuristic", "similarity", "llm"))
+    if renormalise:
+        parts = [(h_in, wh), (s_in, ws), (l_in, wl)]
+        num = sum((F.coalesce(c * w, dec(0)) for c, w in parts), dec(0))
+        den = sum((F.when(c.isNotNull(), w).otherwise(dec(0)) for c, w in parts), dec(0))
+        return F.round(num / F.when(den > 0, den), 2).cast(SCORE_TYPE)
+    if compat:
+        h = F.when(F.coalesce(h_in, dec(0)) != 0, h_in).otherwise(dec(50))
+        s = F.when(F.coalesce(s_in, dec(0)) != 0, s_in).otherwise(dec(100))
+    else:
+        h = F.coalesce(h_in, dec(50))
+        s = F.coalesce(s_in, dec(100))
+    blended = h * wh + s * ws + l_in * wl
     return F.when(llm.isNotNull(), F.round(blended, 2)).otherwise(heuristic).cast(SCORE_TYPE)
 
 

@@ -138,3 +138,27 @@ def test_heuristic_stream_equals_batch_scores(spark, data_dir, fresh_warehouse):
     expected = rules.heuristic_score(clean.silver_rows(tables.bronze(spark, root), clock=CLOCK))
     cols = ["record_id", "batch_date", "source", "country", "heuristic_score", "rejection_reasons"]
     assert rows_of(got, cols) == rows_of(expected, cols)
+
+
+def test_envelope_and_gate_compat(spark):
+    from decimal import Decimal as D
+
+    from kestrel.operators import feedback as fb
+    # Made-up failing rows: two records of one day, both found in Bronze.
+    failing = spark.createDataFrame(
+        [("1", D2, "jobs_api", "US", D("40"), None, None, D("40"), ["a"]),
+         ("2", D2, "jobs_api", "US", D("50"), D("10"), None, D("50"), ["b", "c"])],
+        "record_id string, batch_date date, source string, country string, "
+        "heuristic_score decimal(5,2), similarity_score decimal(5,2), llm_score decimal(5,2), "
+        "composite_score decimal(5,2), rejection_reasons array<string>")
+    bronze = frame(spark, [base(id="1", batch_date=D2), base(id="2", batch_date=D2)])
+    traced = fb.trace_to_bronze(failing, bronze)
+    own = {r.id: r for r in fb.reprocessing_envelope(failing, traced).collect()}
+    lit = {r.id: r for r in fb.reprocessing_envelope(failing, traced, compat=True).collect()}
+    assert list(own["2"]._rejection_reasons) == ["b", "c"] and own["1"]._failure_scores.llm is None
+    assert sorted(lit["1"]._rejection_reasons) == ["a", "b", "c"]
+    assert lit["1"]._failure_scores.similarity == 0.0
+    report = spark.createDataFrame([(D2, 10, 2, 2)], "feedback_run_date date, total_evaluated bigint, "
+                                                     "failing bigint, total_reprocessed bigint")
+    assert fb.failure_rate_gate(report).first().passed is True
+    assert fb.failure_rate_gate(report, compat=True).first().passed is False

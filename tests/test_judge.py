@@ -191,3 +191,23 @@ def test_parse_matches_plain_reading_of_stored_replies(spark, data_dir, folder):
         assert (r.score, list(r.issues), list(r.suggestions), r.status) == want, raw[r.reply_id]
         checked += 1
     assert checked >= 0.99 * len(parsed)
+
+
+@pytest.mark.parametrize("h,s,llm,compat,expected", [
+    ("95", "0", "80", True, "91.00"), ("0", "3", "50", True, "38.25"),
+    ("95", "0", "80", False, "66.00"),
+])
+def test_composite_compat(spark, h, s, llm, compat, expected):
+    df = spark.createDataFrame([(h, s, llm)], "h string, s string, l string").select(
+        *[F.col(c).cast("decimal(5,2)").alias(c) for c in ("h", "s", "l")])
+    out = df.select(ev.composite(F.col("h"), F.col("s"), F.col("l"), compat=compat).alias("c"))
+    assert out.first().c == Decimal(expected)
+
+
+def test_composite_renormalised_over_present_layers(spark):
+    df = spark.createDataFrame([("95", None, None), ("95", "3", None), (None, None, None)],
+                               "h string, s string, l string").select(
+        *[F.col(c).cast("decimal(5,2)").alias(c) for c in ("h", "s", "l")])
+    out = [r.c for r in df.select(ev.composite(F.col("h"), F.col("s"), F.col("l"),
+                                               renormalise=True).alias("c")).collect()]
+    assert out == [Decimal("95.00"), Decimal("59.62"), None]

@@ -131,3 +131,10 @@ def test_summary_bands(spark):
     assert r.avg_score == Decimal("63.99")
     empty = rules.heuristic_summary(scores.where(F.lit(False)))
     assert empty.count() == 0
+
+
+def test_null_salary_max_compat_drops_the_row(spark):
+    tagged = clean.tagged_rows(frame(spark, [base(salary_max=None)]))
+    assert clean.valid(tagged).count() == 1
+    assert clean.valid(tagged, compat=True).count() == 0
+    assert clean.quarantined(tagged).count() == 0
