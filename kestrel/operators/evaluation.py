@@ -201,3 +201,27 @@ def evaluation_trend_daily(history: DataFrame) -> DataFrame:
         avg_score("composite_score").alias("avg_composite"),
         F.count_if(F.col("composite_score") < 60).alias("below_threshold"),
         F.count_if(F.col("stamps") > 1).alias("reruns"))
+
+
+def company_quality(current: DataFrame, silver: DataFrame, threshold: float = 60) -> DataFrame:
+    """Quality of each company's postings: evaluated rows, mean scores, failing share.
+
+    Current evaluation rows are joined to their Silver postings by record key
+    (NULL countries equal); the company key is the lower-cased company, and
+    missing companies (NULL, "", "nan", "None") are left out.  A company
+    holding a large share of rows is reduced map-side by the aggregate.
+    """
+    from kestrel.config import MISSING_TOKENS
+    from kestrel.functions.text import full_strip
+    s = silver.where(F.col("company").isNotNull()
+                     & ~full_strip(F.col("company")).isin(*MISSING_TOKENS)).select(
+        F.col("id").alias("record_id"), "batch_date", "country",
+        F.lower(F.col("company")).alias("company_key"))
+    joined = current.alias("e").join(s.alias("s"), _key_match("e", "s"))
+    c = F.col("e.composite_score")
+    return joined.groupBy(F.col("s.company_key").alias("company_key")).agg(
+        F.count(F.lit(1)).alias("evaluated"),
+        avg_score(F.col("e.heuristic_score")).alias("avg_heuristic"),
+        avg_score(c).alias("avg_composite"),
+        F.count_if(c < threshold).alias("failing"),
+        (F.count_if(c < threshold) / F.count(F.lit(1))).alias("failing_share"))

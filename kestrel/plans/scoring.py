@@ -495,3 +495,23 @@ FROM current_rows c JOIN stamps s ON c.record_id = s.record_id AND c.batch_date
      AND c.country IS NOT DISTINCT FROM s.country
 GROUP BY c.batch_date, c.source
 """
+
+
+def company_quality(spark: SparkSession, root: str, threshold: float = 60) -> DataFrame:
+    """Per company: evaluated postings, mean rule and composite scores, failing share."""
+    return ev.company_quality(_current(spark, root), silver_rows(spark, root), threshold)
+
+
+COMPANY_QUALITY_SQL = "WITH " + SILVER_CTE_SQL + "," + CURRENT_EVALUATIONS_CTE_SQL + f""",
+joined AS (
+  SELECT lower(s.company) AS company_key, c.heuristic_score, c.composite_score
+  FROM current_rows c JOIN silver s
+    ON s.id = c.record_id AND s.batch_date = c.batch_date AND s.country IS NOT DISTINCT FROM c.country
+  WHERE s.company IS NOT NULL AND {_strip('s.company')} NOT IN ('', 'nan', 'None'))
+SELECT company_key, count(*) AS evaluated,
+       """ + avg_half_up_sql("heuristic_score") + """::DECIMAL(5,2) AS avg_heuristic,
+       """ + avg_half_up_sql("composite_score") + """::DECIMAL(5,2) AS avg_composite,
+       count(*) FILTER (WHERE composite_score < 60) AS failing,
+       count(*) FILTER (WHERE composite_score < 60) / count(*) AS failing_share
+FROM joined GROUP BY company_key
+"""
