@@ -41,9 +41,9 @@ def replace_dates(df: DataFrame, path: str, dates: Sequence[_dt.date],
     """Replace each of ``dates`` in the table at ``path`` with the rows of ``df``.
 
     Dates with rows are written in one job with dynamic partition overwrite,
-    which leaves every other date alone.  A date without rows gets an empty
-    overwrite of its folder, so a rerun never leaves stale rows behind; those
-    small jobs run concurrently.  Rows per date are counted by ``observe``
+    which leaves every other date alone.  A date without rows that still
+    holds rows from an earlier run gets an empty overwrite of its folder, so a
+    rerun never leaves stale rows behind; those small jobs run concurrently.  Rows per date are counted by ``observe``
     while writing, so nothing is read twice.  A ``rebalance`` on the
     partition columns gives each folder few files while AQE splits a skewed
     one.  Returns the rows written per date.
@@ -76,8 +76,12 @@ def replace_dates(df: DataFrame, path: str, dates: Sequence[_dt.date],
 
     empty = [d for d in dates if counts[d] == 0]
     if empty:
-        with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
-            list(pool.map(clear, empty))
+        # Only dates still holding rows from an earlier run need clearing.
+        held = read_dates(spark, path, df.schema, empty, date_col).select(date_col).distinct()
+        stale = [r[0] for r in held.collect()]
+        if stale:
+            with ThreadPoolExecutor(max_workers=min(8, len(stale))) as pool:
+                list(pool.map(clear, stale))
     return counts
 
 
