@@ -47,14 +47,3 @@ def read_bronze_json(spark, path: str) -> DataFrame:
     df = (spark.read.schema(BRONZE_SCHEMA).option("mode", "PERMISSIVE")
           .option("multiLine", "false").json(path))
     return df.withColumn("source_key", F.col("_metadata.file_path"))
-
-
-def write_bronze(records: DataFrame, root: str) -> None:
-    """Land records as JSON Lines, one folder per source, country and date.
-
-    Only the (source, country, date) folders present in ``records`` are
-    replaced, so a rerun of one country and date leaves the others alone and
-    a country with no rows gets no files.
-    """
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_source", "_country", "batch_date").json(root))

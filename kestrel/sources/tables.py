@@ -37,10 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     single task.  An input large enough to fill the cluster is left as
     scanned, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if scanned < cores else df
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
