@@ -131,7 +131,7 @@ def quarantined(tagged: DataFrame, clock=None) -> DataFrame:
 def valid(tagged: DataFrame, compat: bool = False) -> DataFrame:
     """Rows without a rejection reason.
 
-    ``compat=True`` reproduces the original filter's NULL logic: a row with a
+    ``compat=True`` gives the legacy filter's NULL logic: a row with a
     good title and description but a NULL salary_max passes neither filter
     and is dropped from both outputs.
     """

@@ -51,8 +51,8 @@ def composite(heuristic: Column, similarity: Column, llm: Column,
     """Blend for judged rows; a missing heuristic is 50 and a missing similarity 100
     (only NULL is replaced: a 0 stays 0).  Unjudged rows keep the heuristic.
 
-    ``compat=True`` reproduces the original falsy defaults, where a score of 0
-    (an exact duplicate, say) is replaced as if it were missing.
+    ``compat=True`` gives the legacy defaults, where a score of 0 (an exact
+    duplicate, say) is replaced as if it were missing.
     ``renormalise=True`` instead blends only the layers present, with their
     weights rescaled to sum to one, and applies to unjudged rows as well.
     """
