@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.config import COMPOSITE_WEIGHTS, DEFAULT_AS_OF, PERIOD_DAYS
@@ -30,19 +30,25 @@ def _key_match(left: str, right: str) -> Column:
 
 def current_evaluations(history: DataFrame, count_stamps: bool = False) -> DataFrame:
     """Per record key, the row with the latest evaluated_at (ties: greatest
-    composite, then greatest heuristic).  An aggregate, combined map-side.
+    composite, then greatest heuristic; NULL scores lose ties).
 
-    With ``count_stamps`` the number of distinct evaluated_at of the key is
-    added as ``stamps``.
+    A ``row_number() == 1`` window: Spark limits each key to one row per map
+    task before the shuffle, and columns a report does not use are pruned
+    from the scan.  With ``count_stamps`` the number of distinct evaluated_at
+    of the key is added as ``stamps`` (an aggregate over the score columns).
     """
-    payload = [c for c in history.columns if c not in EVAL_KEY]
-    order = F.struct(F.col("evaluated_at").alias("t"), F.col("composite_score").alias("c"),
-                     F.col("heuristic_score").alias("h"))
-    aggs = [F.max_by(F.struct(*payload), order).alias("_r")]
     if count_stamps:
-        aggs.append(F.count_distinct("evaluated_at").alias("stamps"))
-    out = history.groupBy(*EVAL_KEY).agg(*aggs)
-    return out.select(*EVAL_KEY, "_r.*", *(["stamps"] if count_stamps else []))
+        payload = [c for c in ("source", *SCORES) if c in history.columns]
+        order = F.struct(F.col("evaluated_at").alias("t"), F.col("composite_score").alias("c"),
+                         F.col("heuristic_score").alias("h"))
+        out = history.groupBy(*EVAL_KEY).agg(
+            F.max_by(F.struct(*payload), order).alias("_r"),
+            F.count_distinct("evaluated_at").alias("stamps"))
+        return out.select(*EVAL_KEY, "_r.*", "stamps")
+    w = Window.partitionBy(*EVAL_KEY).orderBy(
+        F.col("evaluated_at").desc_nulls_last(), F.col("composite_score").desc_nulls_last(),
+        F.col("heuristic_score").desc_nulls_last())
+    return history.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def composite(heuristic: Column, similarity: Column, llm: Column,
