@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import time
+from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import TimeoutError as FutureTimeout
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -231,30 +233,37 @@ def judge_invoke(prompts: DataFrame, providers: Sequence[tuple[str, str, Provide
               "error string, reply string")
 
     def call_all(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                ph = prompt_hash(rec.prompt)
-                if not providers:
-                    out.append((rec.id, rec.country, rec.batch_date, None, None, ph, 1,
-                                pd.Timestamp.utcnow().tz_localize(None), 0,
-                                "no provider configured", None))
-                    continue
-                for name, model, fn in providers:
-                    start = time.monotonic()
-                    called = pd.Timestamp.utcnow().tz_localize(None)
-                    try:
-                        reply = fn(system_prompt, rec.prompt)
+        # Calls run on a helper thread so a provider that hangs is abandoned
+        # after ``timeout_s`` and the next provider is tried.
+        pool = ThreadPoolExecutor(max_workers=max(1, len(providers)))
+        try:
+            for pdf in batches:
+                out = []
+                for rec in pdf.itertuples(index=False):
+                    ph = prompt_hash(rec.prompt)
+                    if not providers:
+                        out.append((rec.id, rec.country, rec.batch_date, None, None, ph, 1,
+                                    pd.Timestamp.utcnow().tz_localize(None), 0,
+                                    "no provider configured", None))
+                        continue
+                    for name, model, fn in providers:
+                        start = time.monotonic()
+                        called = pd.Timestamp.utcnow().tz_localize(None)
+                        future = pool.submit(fn, system_prompt, rec.prompt)
+                        try:
+                            reply, err = future.result(timeout=timeout_s), None
+                        except FutureTimeout:
+                            reply, err = None, f"timeout after {timeout_s}s"
+                        except Exception as exc:  # a provider failure moves to the next one
+                            reply, err = None, f"{type(exc).__name__}: {exc}"[:500]
                         elapsed = time.monotonic() - start
-                        err = None if elapsed <= timeout_s else f"timeout after {timeout_s}s"
-                    except Exception as exc:  # a provider failure moves to the next one
-                        reply, err = None, f"{type(exc).__name__}: {exc}"[:500]
-                        elapsed = time.monotonic() - start
-                    out.append((rec.id, rec.country, rec.batch_date, name, model, ph, 1, called,
-                                int(elapsed * 1000), err, reply if err is None else None))
-                    if err is None:
-                        break
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+                        out.append((rec.id, rec.country, rec.batch_date, name, model, ph, 1,
+                                    called, int(elapsed * 1000), err, reply))
+                        if err is None:
+                            break
+                yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return (prompts.select("id", "country", "batch_date", "prompt")
             .repartition(concurrency, "id", "country", "batch_date")

@@ -211,3 +211,22 @@ def test_composite_renormalised_over_present_layers(spark):
     out = [r.c for r in df.select(ev.composite(F.col("h"), F.col("s"), F.col("l"),
                                                renormalise=True).alias("c")).collect()]
     assert out == [Decimal("95.00"), Decimal("59.62"), None]
+
+
+def test_invoke_abandons_a_hanging_provider(spark):
+    import time as _time
+    prompts = spark.createDataFrame([("1", "US", dt.date(2026, 6, 9), "p1")],
+                                    "id string, country string, batch_date date, prompt string")
+
+    def hangs(system, prompt):
+        _time.sleep(30)
+        return '{"score": 10}'
+
+    def works(system, prompt):
+        return '{"score": 81}'
+
+    start = _time.monotonic()
+    calls = judge.judge_invoke(prompts, [("slow", "s", hangs), ("fast", "f", works)],
+                               concurrency=1, timeout_s=1.0).orderBy("called_at").collect()
+    assert _time.monotonic() - start < 25
+    assert calls[0].error.startswith("timeout") and calls[1].reply == '{"score": 81}'
