@@ -51,7 +51,7 @@ def remote_flag(country: Column, location: Column) -> Column:
 # A description is blank once cleaned exactly when it is only spaces and whole tags.
 # Testing the raw text keeps the validity filter free of the tag-removal regex,
 # which Catalyst would otherwise inline into the pushed-down filter.
-BLANK_MARKUP = r"^(?: |<[^>]*+>)*+$"
+BLANK_MARKUP = r"^(?: |<[^>]*+>)*+\z"
 
 
 def normalize_fields(bronze: DataFrame, clock=None, with_flags: bool = False) -> DataFrame:

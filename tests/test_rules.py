@@ -138,3 +138,20 @@ def test_null_salary_max_compat_drops_the_row(spark):
     assert clean.valid(tagged).count() == 1
     assert clean.valid(tagged, compat=True).count() == 0
     assert clean.quarantined(tagged).count() == 0
+
+
+def test_blank_markup_shortcut_equals_strip_then_trim(spark):
+    import random
+    import re
+    rng = random.Random(11)
+    alphabet = [" ", " ", "<", ">", "<p>", "</p>", "a", "\n", "\t", "<b>x</b>", "&amp;"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    stripped = F.regexp_replace(F.col("d"), "<[^>]*>", "")
+    rows = df.select("d", F.col("d").rlike(clean.BLANK_MARKUP).alias("fast"),
+                     (F.trim(stripped) == "").alias("slow"), stripped.alias("s"),
+                     F.regexp_replace(stripped, "<[^>]*>", "").alias("twice")).collect()
+    for r in rows:
+        assert r.fast == r.slow, r.d
+        assert r.s == r.twice and not re.search("<[^>]*>", r.s)
+        assert r.s == re.sub("<[^>]*>", "", r.d)
