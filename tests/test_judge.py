@@ -230,3 +230,50 @@ def test_invoke_abandons_a_hanging_provider(spark):
                                concurrency=1, timeout_s=1.0).orderBy("called_at").collect()
     assert _time.monotonic() - start < 25
     assert calls[0].error.startswith("timeout") and calls[1].reply == '{"score": 81}'
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_judge_summaries_match_plain_choice(spark, data_dir, folder):
+    import os
+    from decimal import ROUND_HALF_UP
+
+    from kestrel.sources import tables
+    replies = tables.judge_replies(spark, os.path.join(data_dir, folder))
+    rows = replies.collect()
+    chosen = {}
+    for r in rows:
+        key = (r.record_id, r.country, r.batch_date)
+        order = (r.error is None, r.called_at, r.reply_id)
+        if key not in chosen or order > chosen[key][0]:
+            chosen[key] = (order, r)
+    groups = {}
+    for _, r in chosen.values():
+        reading = python_reading(r.reply, r.error) or (None, None, None, "ok")
+        g = groups.setdefault((r.batch_date, r.model), [])
+        g.append((reading[0], reading[3]))
+    expected = {}
+    for k, g in groups.items():
+        if any(score is None for score, _ in g):
+            continue
+        mean = (Decimal(sum(s for s, _ in g)) / len(g)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        expected[k] = (len(g), mean, sum(s < 60 for s, _ in g),
+                       sum(st in ("unavailable", "parse_error") for _, st in g))
+    got = {(r.batch_date, r.model): (r.evaluated, r.avg_score, r.below_threshold, r.fallbacks)
+           for r in judge.judge_summary(replies).collect()}
+    assert {k: v for k, v in got.items() if k in expected} == expected
+    assert len(expected) >= 0.95 * len(got)
+
+    stats = {}
+    for r in rows:
+        reading = python_reading(r.reply, r.error)
+        s = stats.setdefault((r.batch_date, r.provider, r.model), [0, 0, 0, 0, [], 0])
+        s[0] += 1
+        s[1] += r.error is not None
+        s[2] += reading is not None and reading[3] == "parse_error"
+        s[3] += r.attempt > 1
+        s[4].append(r.latency_ms)
+    got_stats = {(r.batch_date, r.provider, r.model): (r.calls, r.failed, r.parse_errors, r.retries,
+                                                       round(r.avg_latency_ms, 6), r.max_latency_ms)
+                 for r in judge.judge_provider_stats(replies).collect()}
+    assert got_stats == {k: (s[0], s[1], s[2], s[3], round(sum(s[4]) / len(s[4]), 6), max(s[4]))
+                         for k, s in stats.items()}
