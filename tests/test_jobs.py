@@ -162,3 +162,31 @@ def test_envelope_and_gate_compat(spark):
                                                      "failing bigint, total_reprocessed bigint")
     assert fb.failure_rate_gate(report).first().passed is True
     assert fb.failure_rate_gate(report, compat=True).first().passed is False
+
+
+def test_evaluation_job_equals_layers_joined(spark, data_dir, fresh_warehouse):
+    from kestrel.operators import evaluation as ev
+    from kestrel.plans import scoring
+    root = os.path.join(data_dir, "sf0.001")
+    cols = list(ev.EVAL_COLUMNS)
+    job = rows_of(scoring.evaluation_job(spark, root, clock=CLOCK), cols)
+    assert job == rows_of(scoring.attach_verdict(spark, root), cols)
+    sim = {(r.record_id, r.batch_date, r.country): r.similarity_score
+           for r in scoring.similarity_score(spark, root).collect()}
+    for r in scoring.attach_similarity(spark, root).collect():
+        assert r.similarity_score == sim.get((r.record_id, r.batch_date, r.country))
+
+
+def test_mart_load_twice_equals_once(spark, data_dir, fresh_warehouse):
+    from kestrel.plans import gold
+    from kestrel.session import warehouse_dir
+    root = os.path.join(data_dir, "sf0.001")
+    first = rows_of(gold.mart_load(spark, root), ["table_name", "batch_date", "rows_loaded", "status"])
+    wh = warehouse_dir(spark, root)
+    before = {t: rows_of(spark.read.parquet(f"{wh}/mart/{t}"), spark.read.parquet(f"{wh}/mart/{t}").columns)
+              for t in gold.GOLD_TABLES}
+    second = rows_of(gold.mart_load(spark, root), ["table_name", "batch_date", "rows_loaded", "status"])
+    after = {t: rows_of(spark.read.parquet(f"{wh}/mart/{t}"), spark.read.parquet(f"{wh}/mart/{t}").columns)
+             for t in gold.GOLD_TABLES}
+    assert first == second and before == after
+    assert all(r[3] == "ok" for r in first)
