@@ -158,14 +158,16 @@ def newest_first_key(columns) -> Column:
         *[F.col(c).alias(f"k{i}") for i, c in enumerate(TIEBREAK_COLUMNS) if c in columns])
 
 
-def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str | None = None) -> DataFrame:
+def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str | None = None,
+                keep: Iterable[str] | None = None) -> DataFrame:
     """One row per key (NULL equal to NULL): the copy with the newest ingest time.
 
     Without a count this is ``row_number() == 1`` over the key, which Spark
     plans with a partial group limit before the shuffle: each map task
     forwards at most one row per key, so a key holding a large share of rows
     never lands whole in one task.  With ``count_as`` it is an aggregate of
-    ``max_by`` and ``count``, combined map-side as well.
+    ``max_by`` and ``count``, combined map-side as well; ``keep`` then limits
+    the survivor's columns carried through the aggregate.
     """
     key = list(key)
     if count_as is None:
@@ -173,7 +175,7 @@ def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str
             F.col(c).desc_nulls_last() for c in TIEBREAK_COLUMNS if c in rows.columns]
         w = Window.partitionBy(*key).orderBy(*order)
         return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    payload = [c for c in rows.columns if c not in key]
+    payload = list(keep) if keep is not None else [c for c in rows.columns if c not in key]
     out = rows.groupBy(*key).agg(
         F.max_by(F.struct(*payload), newest_first_key(rows.columns)).alias("_row"),
         F.count(F.lit(1)).alias(count_as))
@@ -202,5 +204,6 @@ def dedup_latest(bronze: DataFrame, date_from=None, date_to=None, clock=None) ->
         "id", "country", "batch_date", "ingested_at", "source_key",
         "title", "company", "description", "location", "city",
         "salary_min", "salary_max", "redirect_url", "_source")
-    kept = keep_newest(rows, key=("id", "country"), count_as="copies")
+    kept = keep_newest(rows, key=("id", "country"), count_as="copies",
+                       keep=("batch_date", "ingested_at", "source_key"))
     return kept.select("id", "country", "batch_date", "ingested_at", "source_key", "copies")
