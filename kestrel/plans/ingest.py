@@ -63,9 +63,12 @@ def run_ingest(pages: DataFrame, warehouse: str, dates=None, counts: dict | None
 
 
 def ingest_job(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    """Turn each run date's API fetches into Bronze records and land them."""
-    return run_ingest(tables.api_pages(spark, root), warehouse_dir(spark, root), dates) \
-        .select(*INGEST_COLUMNS)
+    """Turn each run date's API fetches into Bronze records, land them and report
+    rows per configured country."""
+    from kestrel.plans.report import report
+    rows = run_ingest(tables.api_pages(spark, root), warehouse_dir(spark, root), dates)
+    report("ingest", ingestion_summary(spark, root, dates))
+    return rows.select(*INGEST_COLUMNS)
 
 
 def ingestion_summary(spark: SparkSession, root: str, dates=None) -> DataFrame:

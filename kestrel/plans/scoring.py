@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from kestrel.config import CAP_RECORDS, JUDGE_SAMPLE_SIZE, JUDGE_SEED, SIMILARITY_THRESHOLD
 from kestrel.operators import evaluation as ev
 from kestrel.operators import judge, rules, similarity
+from kestrel.plans.report import report
 from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_silver, silver_rows
 from kestrel.plans.storage import as_dates, distinct_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
@@ -74,7 +75,9 @@ def heuristic_job(spark: SparkSession, root: str, dates=None, clock=None) -> Dat
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     silver = run_silver(bronze, wh, dates, clock, fail_on_empty=False).silver
     rows = ev.heuristic_rows(rules.heuristic_score(silver))
-    return _write_evaluations(rows, wh, dates, clock).select(*ev.EVAL_COLUMNS)
+    written = _write_evaluations(rows, wh, dates, clock).select(*ev.EVAL_COLUMNS)
+    report("heuristic", rules.heuristic_summary(written))
+    return written
 
 
 # --- similarity layer ---------------------------------------------------------------------
@@ -158,6 +161,7 @@ def similarity_job(spark: SparkSession, root: str, dates=None,
         current = ev.heuristic_rows(rules.heuristic_score(silver))
     updated = ev.attach_similarity(current.select(*ev.EVAL_COLUMNS), scores).checkpoint()
     _write_evaluations(updated, wh, dates, clock)
+    report("similarity", similarity.similarity_summary(scores, threshold))
     return scores
 
 
@@ -271,7 +275,9 @@ def evaluation_job(spark: SparkSession, root: str, dates=None, clock=None) -> Da
     bronze = tables.bronze(spark, root)
     dates = as_dates(dates) or distinct_dates(bronze)
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    return run_evaluation(spark, root, wh, dates, clock).select(*ev.EVAL_COLUMNS)
+    written = run_evaluation(spark, root, wh, dates, clock)
+    report("evaluation", ev.evaluation_summary(written))
+    return written.select(*ev.EVAL_COLUMNS)
 
 
 # --- reports over the evaluation table ------------------------------------------------------

@@ -179,8 +179,10 @@ def run_silver(bronze: DataFrame, warehouse: str, dates=None, clock=None,
 
 
 def silver_job(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
-    """Run the Silver job over the run dates and return the Silver rows it wrote."""
+    """Run the Silver job over the run dates, report its counts, return the Silver rows it wrote."""
+    from kestrel.plans.report import report
     run = run_silver(tables.bronze(spark, root), warehouse_dir(spark, root), dates, clock)
+    report("silver", run.summary)
     return run.silver.select("id", "country", "batch_date", *[c for c in SILVER_COLUMNS
                                                               if c not in ("id", "country", "batch_date")])
 
