@@ -32,10 +32,11 @@ def norm(v):
         return None
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
-    if isinstance(v, (int, np.integer)):
-        return round(float(v), 6)
-    if isinstance(v, (float, np.floating, decimal.Decimal)):
+    if isinstance(v, (int, np.integer, decimal.Decimal)):
         return round(float(v), 6)
+    if isinstance(v, (float, np.floating)):
+        # Sums of doubles depend on the order rows are added; compare 9 significant digits.
+        return float(f"{float(v):.9g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
