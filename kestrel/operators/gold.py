@@ -97,12 +97,18 @@ def quality_summary(silver: DataFrame, run_dates: DataFrame) -> DataFrame:
 
 
 def salary_by_seniority(silver: DataFrame) -> DataFrame:
-    """Salary ranges per country and seniority over all Silver days."""
+    """Salary ranges per country and seniority over all Silver days.
+
+    Means are summed in decimal, so they do not depend on the order rows meet.
+    """
+    def mean(c):
+        return F.avg(F.col(c).cast("decimal(38,10)")).cast("double")
+
     return silver.groupBy("country", "seniority").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count("salary_min").alias("with_salary"),
-        F.avg("salary_min").alias("avg_salary_min"),
-        F.avg("salary_max").alias("avg_salary_max"),
+        mean("salary_min").alias("avg_salary_min"),
+        mean("salary_max").alias("avg_salary_max"),
         F.min("salary_min").alias("min_salary_min"),
         F.max("salary_max").alias("max_salary_max"),
     )
