@@ -35,8 +35,7 @@ def norm(v):
     if isinstance(v, (int, np.integer, decimal.Decimal)):
         return round(float(v), 6)
     if isinstance(v, (float, np.floating)):
-        # Sums of doubles depend on the order rows are added; compare 9 significant digits.
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -54,12 +53,35 @@ def norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        # Sums of doubles depend on the order rows are added.
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _order(row):
+    return tuple((0, repr(x)) if not isinstance(x, float) else (1, "") for x in row) + \
+        tuple(x for x in row if isinstance(x, float))
+
+
 def compare(df, con, sql: str, columns=None) -> tuple[Counter, Counter]:
-    """(rows only in Spark, rows only in DuckDB) over ``columns`` (default: all of df's)."""
+    """(rows only in Spark, rows only in DuckDB) over ``columns`` (default: all of df's).
+
+    Rows are paired after sorting on their non-float values; doubles then
+    match within a relative 1e-9.
+    """
     columns = list(columns or df.columns)
-    spark_rows = Counter(tuple(norm(v) for v in r) for r in df.select(*columns).collect())
+    spark_rows = sorted((tuple(norm(v) for v in r) for r in df.select(*columns).collect()),
+                        key=_order)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     idx = [names.index(c) for c in columns]
-    ref_rows = Counter(tuple(norm(r[i]) for i in idx) for r in cur.fetchall())
-    return spark_rows - ref_rows, ref_rows - spark_rows
+    ref_rows = sorted((tuple(norm(r[i]) for i in idx) for r in cur.fetchall()), key=_order)
+    if len(spark_rows) == len(ref_rows) and all(_close(a, b) for a, b in zip(spark_rows, ref_rows)):
+        return Counter(), Counter()
+    only_spark = Counter(spark_rows) - Counter(ref_rows)
+    only_ref = Counter(ref_rows) - Counter(spark_rows)
+    return only_spark or Counter({"row count or order differs": 1}), only_ref
