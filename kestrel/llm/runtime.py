@@ -53,6 +53,14 @@ def open_for_writing(uri: str):
     return store.open_output_stream(path, compression=None)
 
 
+def task_for_each(df: DataFrame, *keys: str, most: int = 20_000) -> DataFrame:
+    """A small table of files or ranges dealt to one task per row, or evenly to ``most`` tasks.
+
+    The number is given outright, since adaptive execution would merge such small partitions.
+    """
+    return df.repartitionByRange(max(1, min(df.count(), most)), *keys)
+
+
 def process_state() -> types.ModuleType:
     """Attributes set here live as long as the Python worker, across its tasks."""
     return sys.modules.setdefault("_kestrel_process_state", types.ModuleType("_kestrel_process_state"))

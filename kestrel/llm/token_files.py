@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.runtime import by_size, open_for_reading, open_for_writing, process_state, shared_folder
+from kestrel.llm.runtime import by_size, open_for_reading, open_for_writing, process_state, shared_folder, task_for_each
 from kestrel.sources.tables import read_table
 
 MAGIC = b"KDAC0001"
@@ -271,7 +271,7 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                     "doc_id": rows["doc_id"], "start": rows["first"] + start, "n_tokens": rows["end"] - rows["first"],
                     "ids_crc32": [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(rows["first"], rows["end"])]})
 
-    return files.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return task_for_each(files, "path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenizer_path(folder: str | None = None) -> str:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.runtime import open_for_reading, open_for_writing, shared_folder
+from kestrel.llm.runtime import open_for_reading, open_for_writing, shared_folder, task_for_each
 from kestrel.sources.tables import read_table
 
 GZIP = b"\x1f\x8b\x08"
@@ -181,7 +181,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    return task_for_each(ranges, "path", "start").mapInArrow(read, RECORD)
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
