@@ -1,12 +1,12 @@
 """Remove bytes that repeat earlier text, by a distributed run-length index of contexts.
 
 A string of LENGTH bytes that occurs twice has, in both places, the same smallest
-SEED-gram at the same distance: its anchor.  The anchors' contexts (all strings of LENGTH
-bytes around them) take the part of sorted suffixes: equal contexts form a run, of which
+SEED-gram at the same distance: its anchor.  An anchor's context, all strings of LENGTH
+bytes around it, takes the part of a sorted suffix: equal contexts form a run, of which
 only the first text position is kept.  Later members of a run are repeated as a whole.
-Where one anchor has several contexts, matches may end inside them, and the single
-strings of these contexts are indexed in the same way.  Every step aggregates before it
-shuffles, so a passage shared by many documents is no hot group.
+Where contexts share their core but differ outside, matches end inside them, and they
+are divided into narrower contexts, down to single strings.  Every step aggregates
+before it shuffles, so a passage shared by many documents is no hot group.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from kestrel.sources.tables import read_table
 
 LENGTH, SEED = 100, 20
 REACH = LENGTH - SEED          # strings around an anchor start up to so many bytes before it
+WIDTHS = (REACH + 1, 9, 1)     # strings in a context, from anchors down to single strings
+UNIT = "doc_id long, at int, core long, context long"
 PIECE, MARGIN = 4_000_000, 2 * LENGTH
 
 
@@ -51,15 +53,24 @@ def joined(group: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(p[4] for p in group), dtype=np.uint8), np.cumsum([0, *(len(p[4]) for p in group)])
 
 
+def contexts(hashes: Hashes, starts: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the core that all ``width`` strings from each start share, and of all their bytes.
+
+    The context ends where its text does, at ``low`` and ``high`` of the buffer.
+    """
+    begin, end = np.maximum(starts, low), np.minimum(starts + width - 1 + LENGTH, high)
+    cut = (begin - starts) * 1000 + end - starts
+    return hashes.of(starts + width - 1, starts + LENGTH), mix(hashes.of(begin, end) + cut.astype(np.uint64))
+
+
 def find_anchors(group: list[tuple], lengths: list[int]) -> pd.DataFrame:
-    """Anchors of all LENGTH-byte strings of the pieces: text, at, anchor and context hash."""
+    """The contexts around the anchors of all strings of the pieces: text, at, core, context."""
     buffer, first = joined(group)
     hashes = Hashes(buffer)
     at = np.arange(len(buffer) - SEED + 1)
-    seed = hashes.of(at, at + SEED)
     # The smallest seed of each string, the leftmost of equal ones: position in the low bits.
     low = np.uint64((1 << 26) - 1)
-    least = (seed & ~low) | at.astype(np.uint64)
+    least = (hashes.of(at, at + SEED) & ~low) | at.astype(np.uint64)
     width = 1
     while width * 2 <= REACH + 1:
         least = np.minimum(least[:-width], least[width:])
@@ -69,16 +80,14 @@ def find_anchors(group: list[tuple], lengths: list[int]) -> pd.DataFrame:
     out = []
     for (text, offset, a, b, _), start in zip(group, first):
         anchor = np.unique((least[start + a - offset:start + b - offset] & low).astype(np.int64))
-        out.append((np.full(len(anchor), text), anchor - start + offset, anchor))
-    text, place, anchor = (np.concatenate(x) for x in zip(*out))
-    size = np.asarray(lengths)[text]
-    before, after = np.minimum(place, REACH), np.minimum(size - place, LENGTH)
-    context = mix(hashes.of(anchor - before, anchor + after) + (before * 1000 + after).astype(np.uint64))
-    return pd.DataFrame({"text": text, "at": place, "anchor": seed[anchor].view(np.int64), "context": context.view(np.int64)})
+        out.append((np.full(len(anchor), text), np.full(len(anchor), start - offset), anchor - REACH))
+    text, shift, starts = (np.concatenate(x) for x in zip(*out))
+    core, context = contexts(hashes, starts, shift, shift + np.asarray(lengths)[text], REACH + 1)
+    return pd.DataFrame({"text": text, "at": starts - shift, "core": core.view(np.int64), "context": context.view(np.int64)})
 
 
-def anchors(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, anchor, context) of ``docs`` (doc_id, data)."""
+def anchor_contexts(docs: DataFrame) -> DataFrame:
+    """The widest contexts (UNIT) of ``docs`` (doc_id, data)."""
     def run(batches):
         for frame in batches:
             texts = frame["data"].tolist()
@@ -88,50 +97,43 @@ def anchors(docs: DataFrame) -> DataFrame:
                 found.insert(0, "doc_id", frame["doc_id"].to_numpy()[found.pop("text")])
                 yield found
 
-    return docs.mapInPandas(run, "doc_id long, at int, anchor long, context long")
+    return docs.mapInPandas(run, UNIT)
 
 
-def starts_around(places: np.ndarray, size: int) -> np.ndarray:
-    """Starts of all LENGTH-byte strings around anchors at ``places`` of a text of ``size`` bytes."""
-    change = np.zeros(size + 1, dtype=np.int32)
-    np.add.at(change, np.maximum(places - REACH, 0), 1)
-    np.add.at(change, np.minimum(places, size - LENGTH) + 1, -1)
-    return np.flatnonzero(np.cumsum(change))
-
-
-def single_strings(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, string) for the strings around the anchors ``places`` of ``docs`` (doc_id, data, places)."""
+def narrower_contexts(docs: DataFrame, wide: int, width: int) -> DataFrame:
+    """Contexts (UNIT) of ``width`` strings that divide those of ``wide`` at ``places`` of ``docs`` (doc_id, data, places)."""
     def run(batches):
         for frame in batches:
             for doc_id, text, places in zip(frame["doc_id"], frame["data"], frame["places"]):
-                starts = starts_around(np.asarray(places), len(text))
+                at = np.unique(np.asarray(places, dtype=np.int64)[:, None] + np.arange(0, wide, width))
+                at = at[(at + width > 0) & (at + LENGTH <= len(text))]
                 for a in range(0, len(text), PIECE):
-                    own = starts[(starts >= a) & (starts < a + PIECE)]
+                    own = at[(at >= a) & (at < a + PIECE)] if a else at[at < PIECE]
                     if len(own):
-                        hashes = Hashes(np.frombuffer(text[a:a + PIECE + LENGTH], dtype=np.uint8))
-                        yield pd.DataFrame({"doc_id": doc_id, "at": own, "string": hashes.of(own - a, own - a + LENGTH).view(np.int64)})
-
-    return docs.mapInPandas(run, "doc_id long, at int, string long")
-
+                        low = max(0, a - MARGIN)
+                        hashes = Hashes(np.frombuffer(text[low:a + PIECE + MARGIN], dtype=np.uint8))
+                        core, context = contexts(hashes, own - low, 0, len(text) - low, width)
+                        yield pd.DataFrame({"doc_id": doc_id, "at": own, "core": core.view(np.int64), "context": context.view(np.int64)})
 
-def later_members(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` with ``later``: whether an equal ``key`` occurs at an earlier (doc_id, at)."""
-    runs = rows.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    return rows.join(runs, key).withColumn("later", F.struct("doc_id", "at") != F.col("first")).drop("first")
+    return docs.mapInPandas(run, UNIT)
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, low, high): byte ranges of ``docs`` (doc_id, data) made of earlier strings."""
-    found = written(anchors(docs), "anchors")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("context").alias("least"), F.max("context").alias("most")).where("n > 1")
-    split = shared.select("anchor", (F.col("least") != F.col("most")).alias("split"))
-    members = written(later_members(found.join(split, "anchor"), "context").where("later or split"), "runs")
-    whole = members.where("later").select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("low"), (F.col("at") + LENGTH).alias("high"))
-    open_ends = members.where("not later").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    strings = written(single_strings(docs.join(open_ends, "doc_id").select("doc_id", "data", "places")), "strings")
-    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = later_members(strings.join(repeated, "string", "left_semi"), "string").where("later")
-    return whole.union(single.select("doc_id", "at", F.col("at") + LENGTH))
+    units, ranges = written(anchor_contexts(docs), "contexts"), None
+    for width, narrower in zip(WIDTHS, (*WIDTHS[1:], None)):
+        cores = (units.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("least"), F.max("context").alias("most"))
+                 .where("n > 1").select("core", (F.col("least") != F.col("most")).alias("split")))
+        shared = written(units.join(cores, "core").drop("core"), "shared")
+        runs = shared.groupBy("context").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+        members = shared.join(runs, "context").withColumn("later", F.struct("doc_id", "at") != F.col("first"))
+        members = written(members.where("later or split").select("doc_id", "at", "later"), "runs")
+        found = members.where("later").select("doc_id", F.greatest("at", F.lit(0)).alias("low"), (F.col("at") + (width - 1 + LENGTH)).alias("high"))
+        ranges = found if ranges is None else ranges.union(found)
+        if narrower:
+            places = members.where("not later").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+            units = written(narrower_contexts(docs.join(places, "doc_id").select("doc_id", "data", "places"), width, narrower), "contexts")
+    return ranges
 
 
 def cut_ranges(docs: DataFrame) -> DataFrame:
