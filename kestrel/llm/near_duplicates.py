@@ -6,6 +6,9 @@ signatures that differ in at most 21 slots have a chunk with at most one differe
 each chunk is indexed once for every slot left out (6 keys), and all such pairs share
 a key.  At a similarity of 0.8 a pair shares none with probability 8e-6.
 
+A shorter signature, 4 bits of 64 slots, is compared before anything else of a pair: at a
+similarity of 0.8 its distance exceeds 64 bits with probability below 1e-6.
+
 Texts with equal shingle sets are one node.  Within a key every text is first compared
 with one centre; only texts of different components are compared with each other after
 that, so a large group of copies costs one comparison per copy.
@@ -13,9 +16,12 @@ that, so a large group of copies costs one comparison per copy.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.runtime import by_size, written
@@ -25,7 +31,8 @@ from kestrel.sources.tables import read_table
 
 CHUNKS, SLOTS = 11, 6
 CHUNK_BYTES = 1_000_000
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits array<long>"
+MOST_BITS = 64
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -57,6 +64,17 @@ def index_keys(signature: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
+def short_signature(signature: np.ndarray) -> np.ndarray:
+    """4 bits of each of the first 64 slots, in 4 integers."""
+    nibbles = (signature[:, :64] & np.uint64(15)).reshape(-1, 4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return np.bitwise_or.reduce(nibbles, axis=2)
+
+
+def distance(a: str, b: str) -> Column:
+    """Bits in which two short signatures differ."""
+    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(4)])
+
+
 def sketch(docs: DataFrame, size: int) -> DataFrame:
     """SKETCH rows of ``docs`` (doc_id, text); without words the set is empty and has no keys."""
     def run(batches):
@@ -68,8 +86,10 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                 for name, salt in (("set_a", 1), ("set_b", 2)):
                     out[name] = np.array([mix(s + np.uint64(salt)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 filled = [s for s in sets if len(s)]
-                keys = iter(index_keys(signatures(filled)).view(np.int64)) if filled else iter(())
-                out["keys"] = [next(keys) if len(s) else [] for s in sets]
+                signature = signatures(filled) if filled else np.zeros((0, CHUNKS * SLOTS), dtype=np.uint64)
+                for name, values in (("keys", index_keys(signature)), ("bits", short_signature(signature))):
+                    rows = iter(values.view(np.int64))
+                    out[name] = [next(rows) if len(s) else [] for s in sets]
                 yield out
 
     return docs.select("doc_id", "text").mapInPandas(run, SKETCH)
@@ -87,9 +107,10 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles array<long>")
 
 
-def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, bits: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets have a similarity of at least ``percent`` / 100."""
-    pairs = written(pairs.distinct(), "pairs")
+    of = {side: bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")) for side in "ab"}
+    pairs = written(pairs.join(of["b"], "b").join(of["a"], "a").where(distance("bits_a", "bits_b") <= MOST_BITS).select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -111,25 +132,29 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     same = ["set_a", "set_b", "n_shingles"]
     nodes = linked.groupBy(*same).agg(F.min("doc_id").alias("node"))
     members = written(linked.select("doc_id", *same).join(nodes, same).select("doc_id", "node"), "members")
-    index = (linked.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("node"), "n_shingles", F.explode("keys").alias("key")))
+    chosen = (linked.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"])
+              .withColumnRenamed("doc_id", "node"))
+    chosen = written(chosen.select("node", "n_shingles", "keys", "bits"), "nodes")
+    bits, index = chosen.select("node", "bits"), chosen.select("node", "n_shingles", F.explode("keys").alias("key"))
     centres = index.groupBy("key").agg(F.min(F.struct("node", "n_shingles")).alias("centre"), F.count("*").alias("n")).where("n > 1")
     index = written(index.join(centres, "key"), "index")
     near = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
     tested = (index.where((F.col("node") != F.col("centre.node")) & near("n_shingles", F.col("centre.n_shingles")))
               .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
-    first = written(similar(tested, docs, size, percent), "links")
+    first = written(similar(tested, bits, docs, size, percent), "links")
     labels = connected_components(first)
 
     labelled = index.join(labels, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     centre_label = index.where("node = centre.node").join(labels, "node", "left").select("key", F.coalesce("component", "node").alias("main"))
     labelled = labelled.join(centre_label, "key")
-    apart = written(labelled.where("component != main"), "apart").alias("x")
-    rest = (apart.join(labelled.alias("y"), "key").where((F.col("x.component") != F.col("y.component"))
-            & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-            & near("x.n_shingles", "y.n_shingles"))
+    mixed = labelled.where("component != main").select("key").distinct()
+    labelled = written(labelled.join(mixed, "key", "left_semi").join(bits, "node"), "mixed")
+    rest = (labelled.where("component != main").alias("x").join(labelled.alias("y"), "key")
+            .where((F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
+                   & near("x.n_shingles", "y.n_shingles") & (distance("x.bits", "y.bits") <= MOST_BITS))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    second = similar(rest.join(tested, ["a", "b"], "left_anti"), docs, size, percent)
+    second = similar(rest.join(tested, ["a", "b"], "left_anti"), bits, docs, size, percent)
     labels = connected_components(written(first.union(second).union(
         members.where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))), "links"))
     return (sketches.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
