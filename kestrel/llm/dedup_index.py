@@ -32,8 +32,9 @@ class Hashes:
 
     def __init__(self, buffer: np.ndarray):
         self.inverse = powers(BASE_INVERSE, len(buffer) + 1)
+        values = mix(np.arange(1, 257, dtype=np.uint64))
         self.sums = np.zeros(len(buffer) + 1, dtype=np.uint64)
-        np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[buffer] * powers(BASE, len(buffer) + 1)[:-1], out=self.sums[1:])
+        np.cumsum(values[buffer] * powers(BASE, len(buffer) + 1)[:-1], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
@@ -102,18 +103,25 @@ def anchor_contexts(docs: DataFrame) -> DataFrame:
 
 def narrower_contexts(docs: DataFrame, wide: int, width: int) -> DataFrame:
     """Contexts (UNIT) of ``width`` strings that divide those of ``wide`` at ``places`` of ``docs`` (doc_id, data, places)."""
+    def of_text(text: bytes, places) -> list[tuple]:
+        at = np.unique(np.asarray(places, dtype=np.int64)[:, None] + np.arange(0, wide, width))
+        at = at[(at + width > 0) & (at + LENGTH <= len(text))]
+        found = []
+        for a in range(0, len(text), PIECE):
+            own = at[(np.maximum(at, 0) >= a) & (at < a + PIECE)]
+            low = max(0, a - MARGIN)
+            hashes = Hashes(np.frombuffer(text[low:a + PIECE + MARGIN], dtype=np.uint8))
+            found.append((own, *contexts(hashes, own - low, 0, len(text) - low, width)))
+        return found
+
     def run(batches):
         for frame in batches:
-            for doc_id, text, places in zip(frame["doc_id"], frame["data"], frame["places"]):
-                at = np.unique(np.asarray(places, dtype=np.int64)[:, None] + np.arange(0, wide, width))
-                at = at[(at + width > 0) & (at + LENGTH <= len(text))]
-                for a in range(0, len(text), PIECE):
-                    own = at[(at >= a) & (at < a + PIECE)] if a else at[at < PIECE]
-                    if len(own):
-                        low = max(0, a - MARGIN)
-                        hashes = Hashes(np.frombuffer(text[low:a + PIECE + MARGIN], dtype=np.uint8))
-                        core, context = contexts(hashes, own - low, 0, len(text) - low, width)
-                        yield pd.DataFrame({"doc_id": doc_id, "at": own, "core": core.view(np.int64), "context": context.view(np.int64)})
+            rows = zip(frame["doc_id"], frame["data"], frame["places"])
+            for group in by_size(rows, lambda r: len(r[1]), PIECE):
+                found = [(doc_id, *part) for doc_id, text, places in group for part in of_text(text, places)]
+                at, core, context = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
+                yield pd.DataFrame({"doc_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]), "at": at,
+                                    "core": core.view(np.int64), "context": context.view(np.int64)})
 
     return docs.mapInPandas(run, UNIT)
 

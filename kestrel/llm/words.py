@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from kestrel.llm.runtime import process_state
+
 # Odd 64-bit multipliers of the polynomial and mixing hashes, and the inverse of the first.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -25,10 +27,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0, 1, ... n - 1 modulo 2 ** 64."""
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """base ** 0, 1, ... n - 1 modulo 2 ** 64, kept for the process."""
+    known = process_state().__dict__.setdefault("powers", {})
+    if len(known.get(base, ())) < n:
+        out = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        out[0] = 1
+        known[base] = np.multiply.accumulate(out)
+    return known[base][:n]
 
 
 @dataclass
