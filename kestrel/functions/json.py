@@ -1,7 +1,6 @@
 """JSON access through Spark's VARIANT type.
 
-``strict_json`` accepts exactly one JSON value with nothing after it: the
-text is wrapped in brackets, and a single array element is required.
+``strict_json`` accepts exactly one JSON value with nothing after it.
 """
 
 from __future__ import annotations
@@ -13,12 +12,15 @@ from pyspark.sql import functions as F
 def strict_json(text: Column) -> Column:
     """Parse text as one JSON value; NULL when invalid or followed by more text.
 
-    Exactly one value means the wrapped array has an element 0 and no
-    element 1; neither test copies the document.
+    Exactly one value means that the array around the text has an element 0
+    and no element 1.  Text after the value could close that array early, but
+    then it cannot close an object as well, so the text must also parse as a
+    field.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull() & in_object.isNotNull(), first)
 
 
 def strict_object(text: Column) -> Column:

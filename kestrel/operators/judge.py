@@ -134,10 +134,10 @@ def parse_replies(df: DataFrame, reply: str = "reply", error: str = "error") ->
               .withColumn("_gt", json_type(F.col("_gv"))))
     digits = F.try_variant_get(F.col("_sv"), "$", "string")
     staged = staged.withColumn(
-        "_num", F.when(F.col("_sv").isNull(), F.lit(50).cast("decimal(38,6)"))
-        .when(F.col("_st") == "number", F.try_variant_get(F.col("_sv"), "$", "decimal(38,6)"))
-        .when((F.col("_st") == "string") & digits.rlike(r"^\s*[+-]?[0-9]{1,30}\s*$"),
-              F.regexp_replace(digits, r"\s", "").cast("decimal(38,6)")))
+        "_num", F.when(F.col("_sv").isNull(), F.lit(50).cast("decimal(38,18)"))
+        .when(F.col("_st") == "number", F.try_variant_get(F.col("_sv"), "$", "decimal(38,18)"))
+        .when((F.col("_st") == "string") & digits.rlike(r"^\s*[+-]?[0-9]+\s*$"),
+              F.regexp_replace(digits, r"\s", "").try_cast("decimal(38,18)")))
     staged = (staged.withColumn("_iss", _list_items(F.col("_iv"), F.col("_it")))
               .withColumn("_sug", _list_items(F.col("_gv"), F.col("_gt"))))
     ok = (F.col("_ok") & F.col("_num").isNotNull() & (F.abs(F.col("_num")) < 1000)
