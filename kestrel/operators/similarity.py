@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.config import CAP_RECORDS, EMBEDDING_TEXT_CHARS, SIMILARITY_THRESHOLD
 from kestrel.functions.numeric import SCORE_TYPE, avg_score, dec
 from kestrel.functions.text import full_strip
-from kestrel.session import ensure_checkpoint_dir
+from kestrel.operators.graph import connected_components
 from kestrel.sources.bronze import only_dates
 
 KEY = ("record_id", "country")
@@ -340,55 +340,19 @@ def approx_similar_pairs(vectors: DataFrame, threshold: float = SIMILARITY_THRES
 # --- clusters ------------------------------------------------------------------------------
 
 def _node(rid: str, cty: str):
-    return F.struct(F.col(rid).alias("record_id"), F.col(cty).isNotNull().alias("has_country"),
+    return F.struct("batch_date", F.col(rid).alias("record_id"), F.col(cty).isNotNull().alias("has_country"),
                     F.col(cty).alias("country"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 64) -> DataFrame:
-    """Component label (its smallest node) of every node of ``edges`` (batch_date, a, b).
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label.  Rounds are joins and aggregates; lineage is cut with
-    ``checkpoint()`` each round.  Stops when no label changes.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    und = edges.select("batch_date", F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select("batch_date", F.col("b").alias("u"), F.col("a").alias("v")))
-    labels = und.groupBy("batch_date", "u").agg(F.min("v").alias("m")).select(
-        "batch_date", F.col("u").alias("node"), F.least("u", "m").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        nb = (und.join(labels.withColumnRenamed("node", "v"), ["batch_date", "v"])
-              .groupBy("batch_date", "u").agg(F.min("label").alias("nl")))
-        step = (labels.join(nb.withColumnRenamed("u", "node"), ["batch_date", "node"], "left")
-                .select("batch_date", "node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jump = step.alias("s").join(
-            step.alias("t"), (F.col("s.batch_date") == F.col("t.batch_date"))
-            & (F.col("s.label") == F.col("t.node")), "left").select(
-            F.col("s.batch_date").alias("batch_date"), F.col("s.node").alias("node"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        jump = jump.checkpoint()
-        changed = (jump.alias("n").join(labels.alias("o"), ["batch_date", "node"])
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            break
-    return labels
-
-
 def duplicate_clusters(pairs: DataFrame) -> DataFrame:
     """Connected components of the near-duplicate pairs, per date.
 
     One row per key in a component of two or more keys, with the component's
     smallest key as its id and the component size.
     """
-    edges = pairs.select("batch_date", _node("record_id_a", "country_a").alias("a"),
-                         _node("record_id_b", "country_b").alias("b"))
+    edges = pairs.select(_node("record_id_a", "country_a").alias("a"), _node("record_id_b", "country_b").alias("b"))
     labels = connected_components(edges)
-    sizes = labels.groupBy("batch_date", "label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, ["batch_date", "label"])
-    return out.select("batch_date", F.col("node.record_id").alias("record_id"),
-                      F.col("node.country").alias("country"),
-                      F.col("label.record_id").alias("cluster_id"),
-                      F.col("label.country").alias("cluster_country"), "size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        "node.batch_date", "node.record_id", "node.country", F.col("component.record_id").alias("cluster_id"),
+        F.col("component.country").alias("cluster_country"), "size")
