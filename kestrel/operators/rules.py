@@ -127,16 +127,23 @@ def heuristic_score(silver: DataFrame) -> DataFrame:
         .alias("rejection_reasons"))
 
 
-def heuristic_summary(scores: DataFrame) -> DataFrame:
-    """Per date: rows scored, mean score (0 when empty), below 60 and three bands."""
+def heuristic_summary(scores: DataFrame, run_dates: DataFrame | None = None) -> DataFrame:
+    """Per date: rows scored, mean score (0 when empty), below 60 and three bands.
+
+    With ``run_dates`` (``batch_date``) each of these dates has a row, all zeros if
+    nothing was scored.
+    """
     s = F.col("heuristic_score")
-    return scores.groupBy("batch_date").agg(
+    summary = scores.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("scored"),
         F.coalesce(F.round(F.avg(s), 2), dec(0)).cast(SCORE_TYPE).alias("avg_score"),
         F.count_if(s < 60).alias("below_threshold"),
         F.count_if(s < 50).alias("low"),
         F.count_if((s >= 50) & (s < 80)).alias("medium"),
         F.count_if(s >= 80).alias("high"))
+    if run_dates is None:
+        return summary
+    return run_dates.select("batch_date").distinct().join(summary, "batch_date", "left").fillna(0)
 
 
 def evaluate_adhoc(records: DataFrame, threshold: float = 60) -> DataFrame:

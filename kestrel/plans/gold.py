@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from kestrel.config import (BROWSE_LIMIT, DEFAULT_AS_OF, FRESHNESS_DAYS, SKILL_RANKING_K, SKILLS,
                             TOP_COMPANIES_K)
 from kestrel.operators import gold
-from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, silver_rows
-from kestrel.plans.storage import as_dates, distinct_dates, read_dates, replace_dates
+from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_dates, silver_rows
+from kestrel.plans.storage import as_dates, chosen_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import tables
 from kestrel.sources.bronze import only_dates
@@ -22,12 +22,6 @@ METRIC_COLUMNS = ("batch_date", "source", "country", "ingestion_date", "job_coun
                   "avg_salary_min", "avg_salary_max", "stddev_salary", "remote_count", "remote_pct")
 
 
-def _run_dates(spark, root, dates):
-    if dates is not None:
-        return spark.createDataFrame([(d,) for d in as_dates(dates)], "batch_date date")
-    return tables.bronze(spark, root).select("batch_date").distinct()
-
-
 def metrics_by_source(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Per date, source, country and ingestion date: volumes, companies, salaries, remote share."""
     return gold.metrics_by_source(silver_rows(spark, root, dates)).select(*METRIC_COLUMNS)
@@ -45,7 +39,7 @@ def top_skills(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 def quality_summary(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Field-presence and seniority shares per run date."""
-    return gold.quality_summary(silver_rows(spark, root, dates), _run_dates(spark, root, dates))
+    return gold.quality_summary(silver_rows(spark, root, dates), run_dates(spark, root, dates))
 
 
 def salary_by_seniority(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +128,7 @@ def gold_job(spark: SparkSession, root: str, dates=None, clock=None) -> DataFram
     from kestrel.plans.silver import run_silver
     wh = warehouse_dir(spark, root)
     bronze = tables.bronze(spark, root)
-    dates = as_dates(dates) or distinct_dates(bronze)
+    dates = chosen_dates(dates, bronze)
     run = run_silver(bronze, wh, dates, clock, fail_on_empty=False)
     return run_gold(run.silver, wh, dates).metrics
 
@@ -164,7 +158,7 @@ def mart_load(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Load the run dates' Gold tables into the mart and report rows per table."""
     wh = warehouse_dir(spark, root)
     bronze = tables.bronze(spark, root)
-    dates = as_dates(dates) or distinct_dates(bronze)
+    dates = chosen_dates(dates, bronze)
     gold_job(spark, root, dates)
     return load_mart(wh, spark, dates)
 

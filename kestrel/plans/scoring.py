@@ -16,8 +16,8 @@ from kestrel.config import CAP_RECORDS, JUDGE_SAMPLE_SIZE, JUDGE_SEED, SIMILARIT
 from kestrel.operators import evaluation as ev
 from kestrel.operators import judge, rules, similarity
 from kestrel.plans.report import report
-from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_silver, silver_rows
-from kestrel.plans.storage import as_dates, distinct_dates, read_dates, replace_dates
+from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_dates, run_silver, silver_rows
+from kestrel.plans.storage import as_dates, chosen_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import tables
 from kestrel.sources.bronze import only_dates
@@ -48,7 +48,9 @@ def heuristic_score(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 
 def heuristic_summary(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    return rules.heuristic_summary(rules.heuristic_score(silver_rows(spark, root, dates)))
+    """Rule-score bands of each run date, also of those without Silver rows."""
+    scores = rules.heuristic_score(silver_rows(spark, root, dates))
+    return rules.heuristic_summary(scores, run_dates(spark, root, dates))
 
 
 def evaluate_adhoc(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +73,7 @@ def heuristic_job(spark: SparkSession, root: str, dates=None, clock=None) -> Dat
     """Score each run date's Silver on the rule layer and replace its evaluation rows."""
     wh = warehouse_dir(spark, root)
     bronze = tables.bronze(spark, root)
-    dates = as_dates(dates) or distinct_dates(bronze)
+    dates = chosen_dates(dates, bronze)
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     silver = run_silver(bronze, wh, dates, clock, fail_on_empty=False).silver
     rows = ev.heuristic_rows(rules.heuristic_score(silver))
@@ -150,7 +152,7 @@ def similarity_job(spark: SparkSession, root: str, dates=None,
     """
     wh = warehouse_dir(spark, root)
     vectors = _vectors(spark, root)
-    dates = as_dates(dates) or distinct_dates(vectors)
+    dates = chosen_dates(dates, vectors)
     scores = similarity.similarity_score(similarity.nearest_neighbor(vectors, dates), threshold)
     scores = scores.checkpoint()
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -198,9 +200,10 @@ def judge_provider_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_prompts(silver: DataFrame, n: int = JUDGE_SAMPLE_SIZE, seed: int = JUDGE_SEED) -> DataFrame:
-    sample = judge.judge_sample(silver, n, seed)
+    chosen = judge.judge_sample(silver, n, seed).alias("chosen")
     prompts = judge.judge_prompt(silver)
-    return prompts.join(sample, ["batch_date", "id", "country"], "left_semi")
+    same = [prompts[c].eqNullSafe(chosen[c]) for c in ("batch_date", "id", "country")]
+    return prompts.join(chosen, same, "left_semi")
 
 
 def judge_invoke(spark: SparkSession, root: str, dates=None, providers=(),
@@ -235,7 +238,7 @@ def judge_job(spark: SparkSession, root: str, dates=None, providers=(), clock=No
     keep the raw replies, and set the verdicts on the evaluation rows."""
     wh = warehouse_dir(spark, root)
     bronze = tables.bronze(spark, root)
-    dates = as_dates(dates) or distinct_dates(bronze)
+    dates = chosen_dates(dates, bronze)
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     silver = run_silver(bronze, wh, dates, clock, fail_on_empty=False).silver
     calls = judge_invoke(spark, root, dates, providers, n, seed)
@@ -273,7 +276,7 @@ def evaluation_job(spark: SparkSession, root: str, dates=None, clock=None) -> Da
     """Score each run date on all three layers and write its evaluation rows once."""
     wh = warehouse_dir(spark, root)
     bronze = tables.bronze(spark, root)
-    dates = as_dates(dates) or distinct_dates(bronze)
+    dates = chosen_dates(dates, bronze)
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     written = run_evaluation(spark, root, wh, dates, clock)
     report("evaluation", ev.evaluation_summary(written))
@@ -401,12 +404,12 @@ SELECT batch_date, id, country, uniqueness,
 HEURISTIC_SCORE_SQL = "WITH " + RULE_PARTS_CTE_SQL + "SELECT * FROM scores"
 
 HEURISTIC_SUMMARY_SQL = "WITH " + RULE_PARTS_CTE_SQL + """
-SELECT batch_date, count(*) AS scored, """ + avg_half_up_sql("heuristic_score") + """::DECIMAL(5,2) AS avg_score,
+SELECT batch_date, count(heuristic_score) AS scored, coalesce(""" + avg_half_up_sql("heuristic_score") + """, 0)::DECIMAL(5,2) AS avg_score,
        count(*) FILTER (WHERE heuristic_score < 60) AS below_threshold,
        count(*) FILTER (WHERE heuristic_score < 50) AS low,
        count(*) FILTER (WHERE heuristic_score >= 50 AND heuristic_score < 80) AS medium,
        count(*) FILTER (WHERE heuristic_score >= 80) AS high
-FROM scores GROUP BY batch_date
+FROM (SELECT DISTINCT batch_date FROM bronze_postings) LEFT JOIN scores USING (batch_date) GROUP BY batch_date
 """
 
 EVALUATE_ADHOC_SQL = f"""

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from kestrel.config import SILVER_COLUMNS
 from kestrel.operators import clean
-from kestrel.plans.storage import as_dates, distinct_dates, read_dates, replace_dates
+from kestrel.plans.storage import as_dates, chosen_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import tables
+from kestrel.sources.queue import reingest_pending
 from kestrel.sources.bronze import bronze_scan as scan_bronze
 from kestrel.sources.bronze import only_dates
 
@@ -98,6 +99,13 @@ def silver_counts(spark: SparkSession, root: str, dates=None) -> DataFrame:
                       F.coalesce("valid", F.lit(0).cast("bigint")).alias("valid"), "quarantined")
 
 
+def run_dates(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """The given run dates, or every landing date of Bronze, as rows (batch_date)."""
+    if dates is not None:
+        return spark.createDataFrame([(d,) for d in as_dates(dates)], "batch_date date")
+    return tables.bronze(spark, root).select("batch_date").distinct()
+
+
 def silver_summary(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Valid and quarantined counts of each run date."""
     counts = silver_counts(spark, root, dates)
@@ -143,34 +151,36 @@ def silver_paths(warehouse: str) -> tuple[str, str]:
 
 
 def run_silver(bronze: DataFrame, warehouse: str, dates=None, clock=None,
-               fail_on_empty: bool = True) -> SilverRun:
+               fail_on_empty: bool = True, keep: tuple[str, ...] = ()) -> SilverRun:
     """Build Silver for the run dates and write it, with the quarantine.
 
-    Silver is written partitioned by date and country and quarantine by
-    date; each run date is replaced as a whole, even when it has no rows.
+    Both are written partitioned by date; each run date is replaced as a
+    whole, even when it has no rows.  ``keep`` names further columns of
+    ``bronze`` that Silver keeps.
     Raises ``EmptyBatchError`` when a run date has no valid row, after the
     writes, so the quarantine still records why.
     """
     spark = bronze.sparkSession
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    dates = as_dates(dates) or distinct_dates(bronze)
+    dates = chosen_dates(dates, bronze)
     b = scan_bronze(bronze, dates)
     # Two sinks read the cleaned rows: keep them rather than clean twice.
     tagged = clean.tagged_rows(b, clock).persist()
     silver_path, quarantine_path = silver_paths(warehouse)
-    silver = clean.keep_newest(clean.valid(tagged)).select(*SILVER_COLUMNS)
+    columns = (*SILVER_COLUMNS, *keep)
+    silver = clean.keep_newest(clean.valid(tagged)).select(*columns)
     q = clean.quarantined(tagged, clock).select(*QUARANTINE_TABLE)
     # Filling the cache with the input counts first lets both sinks read it concurrently.
     inputs = {r[0]: r[1] for r in tagged.groupBy("batch_date").count().collect()}
     with ThreadPoolExecutor(max_workers=2) as pool:
-        valid_f = pool.submit(replace_dates, silver, silver_path, dates, ("batch_date", "country"))
+        valid_f = pool.submit(replace_dates, silver, silver_path, dates)
         quarantined_f = pool.submit(replace_dates, q, quarantine_path, dates)
         valid, quarantined = valid_f.result(), quarantined_f.result()
     tagged.unpersist()
     summary = spark.createDataFrame(
         [(d, inputs.get(d, 0), valid[d], quarantined[d]) for d in dates],
         "date date, input_rows bigint, valid bigint, quarantined bigint")
-    out = SilverRun(read_dates(spark, silver_path, silver.schema, dates).select(*SILVER_COLUMNS),
+    out = SilverRun(read_dates(spark, silver_path, silver.schema, dates).select(*columns),
                     read_dates(spark, quarantine_path, q.schema, dates), summary)
     empty = [d for d in dates if valid[d] == 0]
     if fail_on_empty and empty:
@@ -178,6 +188,21 @@ def run_silver(bronze: DataFrame, warehouse: str, dates=None, clock=None,
     return out
 
 
+def silver_with_requeued(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
+    """Silver of each run date from Bronze and the pending queue records of that date.
+
+    ``requeued`` tells whether the surviving copy came from the queue.  The result
+    and its quarantine are tables of their own; the queue stays as it is.
+    """
+    mark = "reprocess_queue:"
+    pending = reingest_pending(tables.reprocess_queue(spark, root)).drop("queue_key").withColumn(
+        "source_key", F.concat(F.lit(mark), F.coalesce("source_key", F.lit(""))))
+    rows = tables.bronze(spark, root).select(*pending.columns).unionByName(pending)
+    run = run_silver(rows, f"{warehouse_dir(spark, root)}/with_requeued", dates, clock,
+                     fail_on_empty=False, keep=("source_key",))
+    return run.silver.select(*SILVER_COLUMNS, F.col("source_key").startswith(mark).alias("requeued"))
+
+
 def silver_job(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
     """Run the Silver job over the run dates, report its counts, return the Silver rows it wrote."""
     from kestrel.plans.report import report

@@ -24,6 +24,11 @@ def distinct_dates(df: DataFrame, column: str = "batch_date") -> list[_dt.date]:
                   .distinct().collect())
 
 
+def chosen_dates(dates: Iterable | None, df: DataFrame) -> list[_dt.date]:
+    """The given dates, or all dates of ``df`` when none are named; an empty list stays empty."""
+    return distinct_dates(df) if dates is None else as_dates(dates)
+
+
 def read_dates(spark: SparkSession, path: str, schema: T.StructType,
                dates: Sequence[_dt.date] | None = None, column: str = "batch_date") -> DataFrame:
     """Read a date-partitioned table (empty when it does not exist yet)."""

@@ -70,13 +70,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession, source_root: str) -> str:
     """Root of the platform's tables for the data found under ``source_root``.
 
-    Taken from ``spark.kestrel.warehouse`` when set, else a folder inside the
-    session's checkpoint directory (which jobs also use to cut lineage).  The folder name carries a digest of the
-    source root so two data sets never share tables.
+    Taken from ``spark.kestrel.warehouse`` when set, else a folder in the one
+    that ``spark.checkpoint.dir`` names, so every session finds the same tables.
+    The folder name carries a digest of the source root so two data sets never
+    share tables.
     """
     ckpt = ensure_checkpoint_dir(spark)
     base = spark.conf.get(WAREHOUSE_CONF, None)
     if not base:
-        base = ckpt.rstrip("/") + "/kestrel-warehouse"
+        base = (spark.conf.get("spark.checkpoint.dir", None) or ckpt).rstrip("/") + "/kestrel-warehouse"
     digest = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{digest}"

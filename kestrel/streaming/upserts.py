@@ -28,12 +28,16 @@ SILVER_STREAM_COLUMNS = (*SILVER_COLUMNS, "source_key")
 
 
 def _source(spark: SparkSession, folder: str, pattern: str, max_files: int | None) -> DataFrame:
-    """Stream the Parquet files matching ``pattern`` in ``folder`` as they land."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the files of the tables matching ``pattern`` in ``folder`` as they land.
+
+    A table is one Parquet file or a folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A path with a glob may name a single file as well as a folder; a plain one may not.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
