@@ -132,7 +132,7 @@ class WordTokenizer:
     odd = re.compile(r" (?:(?<=\s )|(?<=^ ))(?=\s|$)")
     plain = re.compile(r"\S+")
 
-    def __init__(self, file: str, most_words: int = 1_000_000):
+    def __init__(self, file: str, most_words: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -210,7 +210,7 @@ def tokenizer_of_process(file: str) -> WordTokenizer:
     return state.tokenizer
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, tokens_per_file: int = 4_000_000) -> DataFrame:
+def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, tokens_per_file: int = 1_000_000) -> DataFrame:
     """Write token files of ``docs`` (doc_id, text) in ascending doc_id order; return their manifest.
 
     Null ids come first, a null text is empty, rows with the same id follow each other.
@@ -235,7 +235,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
         size = 0
         for frame in batches:
             rows = zip(frame["doc_id"].astype("Int64"), frame["text"].fillna(""))
-            for group in by_size(rows, lambda r: len(r[1]), 4_000_000):
+            for group in by_size(rows, lambda r: len(r[1]), 500_000):
                 for (name, _), tokens in zip(group, tokenizer.encode([text for _, text in group])):
                     ids.append(np.append(tokens, np.uint32(end_id)))
                     names.append(None if name is pd.NA else int(name))
