@@ -7,7 +7,9 @@ each chunk is indexed once for every slot left out (6 keys), and all such pairs
 a key.  At a similarity of 0.8 a pair shares none with probability 8e-6.
 
 A shorter signature, 4 bits of 64 slots, is compared before anything else of a pair: at a
-similarity of 0.8 its distance exceeds 64 bits with probability below 1e-6.
+similarity of 0.8 its distance exceeds 64 bits with probability below 1e-6.  Next comes a
+parity sketch: every shingle flips one of 1024 bits, so the sketches of two sets never
+differ in more bits than the sets do in shingles, and no similar pair is lost.
 
 Texts with equal shingle sets are one node.  Within a key every text is first compared
 with one centre; only texts of different components are compared with each other after
@@ -33,6 +35,7 @@ CHUNKS, SLOTS = 11, 6
 CHUNK_BYTES = 1_000_000
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits array<long>"
 MOST_BITS = 64
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -70,9 +73,24 @@ def short_signature(signature: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(nibbles, axis=2)
 
 
-def distance(a: str, b: str) -> Column:
-    """Bits in which two short signatures differ."""
-    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(4)])
+def parity_sketch(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which of PARITY_BITS bits its shingles flip an odd number of times, in 16 integers."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bit = (mix(np.concatenate(sets)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(owner * PARITY_BITS + bit, minlength=len(sets) * PARITY_BITS).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(len(sets), PARITY_BITS), axis=1).view(np.uint64)
+
+
+def differing(a: str, b: str, first: int, end: int) -> Column:
+    """Bits in which the integers ``first`` to ``end`` of two arrays differ."""
+    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(first, end)])
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches of rows ``a`` and ``b`` (n_shingles, bits) allow a similarity of ``percent`` / 100."""
+    n, m, x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), f"{a}.bits", f"{b}.bits"
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing(x, y, 0, 4) <= MOST_BITS)
+            & ((100 + percent) * differing(x, y, 4, 4 + PARITY_BITS // 64) <= (100 - percent) * (n + m)))
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -80,14 +98,16 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for frame in batches:
             texts = [t.encode("utf-8", "replace") for t in frame["text"].fillna("")]
-            for group in by_size(range(len(texts)), lambda i: len(texts[i]), CHUNK_BYTES):
+            for group in by_size(range(len(texts)), lambda i: len(texts[i]) + 1000, CHUNK_BYTES):
                 sets = shingle_sets([texts[i] for i in group], size)
                 out = pd.DataFrame({"doc_id": frame["doc_id"].iloc[group].to_numpy(), "n_shingles": [len(s) for s in sets]})
                 for name, salt in (("set_a", 1), ("set_b", 2)):
                     out[name] = np.array([mix(s + np.uint64(salt)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 filled = [s for s in sets if len(s)]
                 signature = signatures(filled) if filled else np.zeros((0, CHUNKS * SLOTS), dtype=np.uint64)
-                for name, values in (("keys", index_keys(signature)), ("bits", short_signature(signature))):
+                parity = parity_sketch(filled) if filled else np.zeros((0, PARITY_BITS // 64), dtype=np.uint64)
+                bits = np.concatenate([short_signature(signature), parity], axis=1)
+                for name, values in (("keys", index_keys(signature)), ("bits", bits)):
                     rows = iter(values.view(np.int64))
                     out[name] = [next(rows) if len(s) else [] for s in sets]
                 yield out
@@ -100,17 +120,16 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for frame in batches:
             texts = [t.encode("utf-8", "replace") for t in frame["text"].fillna("")]
-            for group in by_size(range(len(texts)), lambda i: len(texts[i]), CHUNK_BYTES):
+            for group in by_size(range(len(texts)), lambda i: len(texts[i]) + 1000, CHUNK_BYTES):
                 sets = shingle_sets([texts[i] for i in group], size)
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[group].to_numpy(), "shingles": [s.view(np.int64) for s in sets]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles array<long>")
 
 
-def similar(pairs: DataFrame, bits: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets have a similarity of at least ``percent`` / 100."""
-    of = {side: bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")) for side in "ab"}
-    pairs = written(pairs.join(of["b"], "b").join(of["a"], "a").where(distance("bits_a", "bits_b") <= MOST_BITS).select("a", "b"), "pairs")
+    pairs = written(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -135,26 +154,27 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     chosen = (linked.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"])
               .withColumnRenamed("doc_id", "node"))
     chosen = written(chosen.select("node", "n_shingles", "keys", "bits"), "nodes")
-    bits, index = chosen.select("node", "bits"), chosen.select("node", "n_shingles", F.explode("keys").alias("key"))
-    centres = index.groupBy("key").agg(F.min(F.struct("node", "n_shingles")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    index = written(index.join(centres, "key"), "index")
-    near = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    tested = (index.where((F.col("node") != F.col("centre.node")) & near("n_shingles", F.col("centre.n_shingles")))
-              .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
-    first = written(similar(tested, bits, docs, size, percent), "links")
+    sketched = chosen.select("node", "n_shingles", "bits")
+    index = chosen.select("node", F.explode("keys").alias("key"))
+    centres = index.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    index = written(index.join(centres.drop("n"), "key"), "index")
+    tested = index.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    near = (tested.join(sketched.alias("y"), F.col("b") == F.col("y.node")).join(sketched.alias("x"), F.col("a") == F.col("x.node"))
+            .where(may_be_similar("x", "y", percent)).select("a", "b"))
+    first = written(similar(near, docs, size, percent), "links")
     labels = connected_components(first)
 
-    labelled = index.join(labels, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    centre_label = index.where("node = centre.node").join(labels, "node", "left").select("key", F.coalesce("component", "node").alias("main"))
-    labelled = labelled.join(centre_label, "key")
+    labelled = index.join(labels, "node", "left").select("key", "node", "centre", F.coalesce("component", "node").alias("component"))
+    main = labelled.where("node = centre").select("key", F.col("component").alias("main"))
+    labelled = labelled.join(main, "key")
     mixed = labelled.where("component != main").select("key").distinct()
-    labelled = written(labelled.join(mixed, "key", "left_semi").join(bits, "node"), "mixed")
+    labelled = written(labelled.join(mixed, "key", "left_semi").join(sketched, "node"), "mixed")
     rest = (labelled.where("component != main").alias("x").join(labelled.alias("y"), "key")
             .where((F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-                   & near("x.n_shingles", "y.n_shingles") & (distance("x.bits", "y.bits") <= MOST_BITS))
+                   & may_be_similar("x", "y", percent))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    second = similar(rest.join(tested, ["a", "b"], "left_anti"), bits, docs, size, percent)
+    second = similar(rest.join(tested, ["a", "b"], "left_anti"), docs, size, percent)
     labels = connected_components(written(first.union(second).union(
         members.where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))), "links"))
     return (sketches.select("doc_id", "n_shingles").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
