@@ -141,16 +141,17 @@ def valid(tagged: DataFrame, compat: bool = False) -> DataFrame:
     return tagged.where(ok).drop("rejection_reason")
 
 
-TIEBREAK_COLUMNS = ("source_key", "title", "company", "description", "location", "city",
-                    "salary_min", "salary_max", "redirect_url", "_source")
+# Copies tied on their ingest time: greatest landing file, then title, company, ...  The
+# description comes last and only as its digest, so that long texts are not shuffled for
+# reports that do not read them.
+TIEBREAK_COLUMNS = ("source_key", "title", "company", "location", "city",
+                    "salary_min", "salary_max", "redirect_url", "_source", "_digest")
 
 
 def newest_first_key(columns) -> Column:
-    """Ordering of copies: newest ingest time first, NULL times last.
+    """Ordering of copies: newest ingest time first, NULL times last, ties by content.
 
-    Copies tied on time are ordered by their content (greatest landing file,
-    then greatest title, company, ...), so the surviving copy is the same on
-    every run and in every engine.
+    The surviving copy is the same on every run and in every engine.
     """
     return F.struct(
         F.col("ingested_at").isNotNull().alias("has_time"),
@@ -170,14 +171,14 @@ def keep_newest(rows: DataFrame, key: Iterable[str] = SILVER_KEY, count_as: str
     the survivor's columns carried through the aggregate.
     """
     key = list(key)
+    digested = rows.withColumn("_digest", F.md5("description")) if "description" in rows.columns else rows
     if count_as is None:
-        order = [F.col("ingested_at").desc_nulls_last()] + [
-            F.col(c).desc_nulls_last() for c in TIEBREAK_COLUMNS if c in rows.columns]
+        order = [F.col(c).desc_nulls_last() for c in ("ingested_at", *TIEBREAK_COLUMNS) if c in digested.columns]
         w = Window.partitionBy(*key).orderBy(*order)
-        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        return digested.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*rows.columns)
     payload = list(keep) if keep is not None else [c for c in rows.columns if c not in key]
-    out = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*payload), newest_first_key(rows.columns)).alias("_row"),
+    out = digested.groupBy(*key).agg(
+        F.max_by(F.struct(*payload), newest_first_key(digested.columns)).alias("_row"),
         F.count(F.lit(1)).alias(count_as))
     return out.select(*key, "_row.*", count_as)
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future
 from concurrent.futures import TimeoutError as FutureTimeout
 from collections.abc import Callable, Sequence
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -216,6 +217,20 @@ def prompt_hash(prompt: str) -> str:
     return hashlib.sha256(prompt.encode("utf-8")).hexdigest()[:16]
 
 
+def _on_own_thread(fn, *args) -> Future:
+    """Start ``fn`` on a thread of its own, so that a call that hangs holds up no other call."""
+    future = Future()
+
+    def work():
+        try:
+            future.set_result(fn(*args))
+        except Exception as exc:
+            future.set_exception(exc)
+
+    Thread(target=work, daemon=True).start()
+    return future
+
+
 def judge_invoke(prompts: DataFrame, providers: Sequence[tuple[str, str, Provider]],
                  concurrency: int = 4, timeout_s: float = 60.0,
                  system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
@@ -233,37 +248,30 @@ def judge_invoke(prompts: DataFrame, providers: Sequence[tuple[str, str, Provide
               "error string, reply string")
 
     def call_all(batches):
-        # Calls run on a helper thread so a provider that hangs is abandoned
-        # after ``timeout_s`` and the next provider is tried.
-        pool = ThreadPoolExecutor(max_workers=max(1, len(providers)))
-        try:
-            for pdf in batches:
-                out = []
-                for rec in pdf.itertuples(index=False):
-                    ph = prompt_hash(rec.prompt)
-                    if not providers:
-                        out.append((rec.id, rec.country, rec.batch_date, None, None, ph, 1,
-                                    pd.Timestamp.utcnow().tz_localize(None), 0,
-                                    "no provider configured", None))
-                        continue
-                    for name, model, fn in providers:
-                        start = time.monotonic()
-                        called = pd.Timestamp.utcnow().tz_localize(None)
-                        future = pool.submit(fn, system_prompt, rec.prompt)
-                        try:
-                            reply, err = future.result(timeout=timeout_s), None
-                        except FutureTimeout:
-                            reply, err = None, f"timeout after {timeout_s}s"
-                        except Exception as exc:  # a provider failure moves to the next one
-                            reply, err = None, f"{type(exc).__name__}: {exc}"[:500]
-                        elapsed = time.monotonic() - start
-                        out.append((rec.id, rec.country, rec.batch_date, name, model, ph, 1,
-                                    called, int(elapsed * 1000), err, reply))
-                        if err is None:
-                            break
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
-        finally:
-            pool.shutdown(wait=False, cancel_futures=True)
+        for pdf in batches:
+            out = []
+            for rec in pdf.itertuples(index=False):
+                ph = prompt_hash(rec.prompt)
+                if not providers:
+                    out.append((rec.id, rec.country, rec.batch_date, None, None, ph, 1,
+                                pd.Timestamp.utcnow().tz_localize(None), 0,
+                                "no provider configured", None))
+                    continue
+                for name, model, fn in providers:
+                    start = time.monotonic()
+                    called = pd.Timestamp.utcnow().tz_localize(None)
+                    try:
+                        reply, err = _on_own_thread(fn, system_prompt, rec.prompt).result(timeout=timeout_s), None
+                    except FutureTimeout:
+                        reply, err = None, f"timeout after {timeout_s}s"
+                    except Exception as exc:  # a provider failure moves to the next one
+                        reply, err = None, f"{type(exc).__name__}: {exc}"
+                    elapsed = time.monotonic() - start
+                    out.append((rec.id, rec.country, rec.batch_date, name, model, ph, 1,
+                                called, int(elapsed * 1000), err, reply))
+                    if err is None:
+                        break
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
     return (prompts.select("id", "country", "batch_date", "prompt")
             .repartition(concurrency, "id", "country", "batch_date")
@@ -274,9 +282,10 @@ def replay_provider(recorded: DataFrame, prompts: DataFrame) -> tuple[DataFrame,
     """Serve prompts from recorded replies of the same record, no model call.
 
     Rows are matched on (record_id, country, batch_date).  Returns (recorded
-    calls of the sampled prompts, prompts without a recording); the latter go
-    to live providers.
+    calls of the sampled prompts, prompts without a recorded reply); the latter
+    go to live providers.  A call that failed is no reply.
     """
+    recorded = recorded.where(F.col("error").isNull())
     key = [F.col("p.id") == F.col("r.record_id"),
            F.col("p.country").eqNullSafe(F.col("r.country")),
            F.col("p.batch_date") == F.col("r.batch_date")]

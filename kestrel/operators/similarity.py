@@ -63,9 +63,8 @@ def exact_text_duplicates(texts: DataFrame) -> DataFrame:
 # --- block pairs ---------------------------------------------------------------------------
 
 def _key_order(pdf: pd.DataFrame) -> np.ndarray:
-    """Rank of each row's (record_id, country) key, NULL country first."""
-    has = pdf["country"].notna().to_numpy()
-    order = np.lexsort((pdf["country"].fillna("").to_numpy(), has, pdf["record_id"].to_numpy()))
+    """Rank of each row's (record_id, country) key, NULL first."""
+    order = np.lexsort([x for c in ("country", "record_id") for x in (pdf[c].fillna("").to_numpy(), pdf[c].notna().to_numpy())])
     rank = np.empty(len(pdf), dtype=np.int64)
     rank[order] = np.arange(len(pdf))
     return rank

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from kestrel.config import CAP_RECORDS, JUDGE_SAMPLE_SIZE, JUDGE_SEED, SIMILARITY_THRESHOLD
 from kestrel.operators import evaluation as ev
 from kestrel.operators import judge, rules, similarity
+from kestrel.operators.embed import embed_distinct, embed_postings
 from kestrel.plans.report import report
 from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_dates, run_silver, silver_rows
-from kestrel.plans.storage import as_dates, chosen_dates, read_dates, replace_dates
+from kestrel.plans.storage import as_dates, chosen_dates, distinct_dates, read_dates, replace_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import tables
 from kestrel.sources.bronze import only_dates
@@ -156,17 +157,41 @@ def similarity_job(spark: SparkSession, root: str, dates=None,
     scores = similarity.similarity_score(similarity.nearest_neighbor(vectors, dates), threshold)
     scores = scores.checkpoint()
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    current = read_dates(spark, _eval_path(wh), EVAL_SCHEMA, dates)
-    if current.isEmpty():
-        bronze = tables.bronze(spark, root)
-        silver = run_silver(bronze, wh, dates, clock, fail_on_empty=False).silver
-        current = ev.heuristic_rows(rules.heuristic_score(silver))
-    updated = ev.attach_similarity(current.select(*ev.EVAL_COLUMNS), scores).checkpoint()
+    current = _evaluations_to_update(spark, root, wh, dates, clock)
+    updated = ev.attach_similarity(current, scores).checkpoint()
     _write_evaluations(updated, wh, dates, clock)
     report("similarity", similarity.similarity_summary(scores, threshold))
     return scores
 
 
+def similarity_from_silver(spark: SparkSession, root: str, dates=None, encoder=None,
+                           threshold: float = SIMILARITY_THRESHOLD, clock=None) -> DataFrame:
+    """Score near-duplicates from the Silver postings' own texts and set them on the evaluation rows.
+
+    ``encoder`` is an encoder factory (see ``operators.embed``); each distinct text is
+    encoded once.  Stored vectors are not read.
+    """
+    wh = warehouse_dir(spark, root)
+    dates = chosen_dates(dates, tables.bronze(spark, root))
+    clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    vectors = embed_postings(similarity.embedding_text(silver_rows(spark, root, dates)), encoder).checkpoint()
+    scores = similarity.similarity_score(similarity.nearest_from_latest(vectors), threshold).checkpoint()
+    current = _evaluations_to_update(spark, root, wh, dates, clock)
+    _write_evaluations(ev.attach_similarity(current, scores).checkpoint(), wh, dates, clock)
+    report("similarity", similarity.similarity_summary(scores, threshold))
+    return scores
+
+
+def _evaluations_to_update(spark, root, warehouse: str, dates, clock) -> DataFrame:
+    """Stored evaluation rows of the run dates; a date that has none gets its rule scores."""
+    stored = read_dates(spark, _eval_path(warehouse), EVAL_SCHEMA, dates).select(*ev.EVAL_COLUMNS)
+    missing = sorted(set(dates) - set(distinct_dates(stored)))
+    if not missing:
+        return stored
+    silver = run_silver(tables.bronze(spark, root), warehouse, missing, clock, fail_on_empty=False).silver
+    return stored.unionByName(ev.heuristic_rows(rules.heuristic_score(silver)))
+
+
 EVAL_SCHEMA = T.StructType([
     T.StructField("record_id", T.StringType()), T.StructField("batch_date", T.DateType()),
     T.StructField("source", T.StringType()), T.StructField("country", T.StringType()),
@@ -221,6 +246,20 @@ def judge_invoke(spark: SparkSession, root: str, dates=None, providers=(),
     return hits.select(*cols).unionByName(live.select(*cols))
 
 
+def judge_cache_hits(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Per run date: Silver postings, those with a recorded reply, and those that need a live call."""
+    replies = only_dates(tables.judge_replies(spark, root), as_dates(dates)).where("error is null")
+    r = replies.select("batch_date", "record_id", "country", F.lit(True).alias("hit")).distinct().alias("r")
+    s = silver_rows(spark, root, dates).select("batch_date", "id", "country").alias("s")
+    counts = (s.join(r, (F.col("s.batch_date") == F.col("r.batch_date")) & (F.col("s.id") == F.col("r.record_id"))
+                     & F.col("s.country").eqNullSafe(F.col("r.country")), "left")
+              .groupBy("s.batch_date").agg(F.count("*").alias("postings"), F.count("r.hit").alias("recorded")))
+    zero = F.lit(0).cast("bigint")
+    return run_dates(spark, root, dates).join(counts, "batch_date", "left").select(
+        "batch_date", F.coalesce("postings", zero).alias("postings"), F.coalesce("recorded", zero).alias("recorded"),
+        F.coalesce(F.col("postings") - F.col("recorded"), zero).alias("live"))
+
+
 def attach_verdict(spark: SparkSession, root: str, dates=None,
                    threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Evaluation rows of all three layers: rules, similarity and stored judge verdicts."""
@@ -240,17 +279,14 @@ def judge_job(spark: SparkSession, root: str, dates=None, providers=(), clock=No
     bronze = tables.bronze(spark, root)
     dates = chosen_dates(dates, bronze)
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    silver = run_silver(bronze, wh, dates, clock, fail_on_empty=False).silver
     calls = judge_invoke(spark, root, dates, providers, n, seed)
     calls = calls.withColumn("reply_id", F.xxhash64("record_id", "country", "batch_date",
                                                      "provider", "called_at"))
     replace_dates(calls, f"{wh}/judge_calls", dates)
     stored = read_dates(spark, f"{wh}/judge_calls", calls.schema, dates)
     verdicts = judge.current_verdicts(stored)
-    current = read_dates(spark, _eval_path(wh), EVAL_SCHEMA, dates)
-    if current.isEmpty():
-        current = ev.heuristic_rows(rules.heuristic_score(silver))
-    updated = ev.attach_verdict(current.select(*ev.EVAL_COLUMNS), verdicts).checkpoint()
+    current = _evaluations_to_update(spark, root, wh, dates, clock)
+    updated = ev.attach_verdict(current, verdicts).checkpoint()
     return _write_evaluations(updated, wh, dates, clock).select(*ev.EVAL_COLUMNS)
 
 
@@ -319,7 +355,6 @@ def evaluation_trend_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def embed_texts(spark: SparkSession, root: str, dates=None, encoder=None) -> DataFrame:
     """Encode each distinct embedding text of the run dates' Silver (see ``similarity.embed``)."""
-    from kestrel.operators.embed import embed_distinct
     texts = similarity.embedding_text(silver_rows(spark, root, dates))
     return embed_distinct(texts, encoder)
 

@@ -252,9 +252,10 @@ silver AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_date, id, country
              ORDER BY ingested_at DESC NULLS LAST, source_key DESC NULLS LAST, title DESC NULLS LAST,
-                      company DESC NULLS LAST, description DESC NULLS LAST, location DESC NULLS LAST,
+                      company DESC NULLS LAST, location DESC NULLS LAST,
                       city DESC NULLS LAST, salary_min DESC NULLS LAST, salary_max DESC NULLS LAST,
-                      redirect_url DESC NULLS LAST, _source DESC NULLS LAST) AS rn
+                      redirect_url DESC NULLS LAST, _source DESC NULLS LAST,
+                      md5(description) DESC NULLS LAST) AS rn
     FROM tagged WHERE rejection_reason IS NULL) WHERE rn = 1)
 """
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.config import BRONZE_DOUBLE_FIELDS, BRONZE_FIELDS
 from kestrel.functions.json import field, json_type, number_or_null, strict_object
+from kestrel.operators.clean import clean_country
 
 
 def _body(queue: DataFrame) -> DataFrame:
@@ -54,6 +55,15 @@ def queue_summary(queue: DataFrame) -> DataFrame:
         F.avg("comp").alias("avg_composite"), F.count_if(F.col("llm") == 0).alias("zero_llm"))
 
 
+def queued_records(queue: DataFrame) -> DataFrame:
+    """Each queued object's record (id, country) and the composite score it failed with."""
+    v = F.col("_v")
+    composite = F.try_variant_get(field(v, "_failure_scores"), "$.composite", "variant")
+    return _body(queue).select("queue_key", "feedback_date", "written_at", _text(field(v, "id")).alias("id"),
+                               clean_country(_text(field(v, "_country"))).alias("country"),
+                               number_or_null(composite).alias("composite"))
+
+
 def write_envelopes(envelopes: DataFrame, root: str) -> None:
     """Write envelopes as JSON Lines under <root>/feedback_date=<d>/source=<s>/.
 

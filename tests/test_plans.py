@@ -45,3 +45,11 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, data_dir):
 def test_failing_rows_filter_is_pushed(spark, data_dir):
     df = feedback.low_quality_records(spark, os.path.join(data_dir, "sf0.01"), dates=["2026-06-09"])
     assert "batch_date" in [line for line in plan(df).splitlines() if "FileScan" in line][0]
+
+
+@pytest.mark.parametrize("query", [gold.top_skills, gold.metrics_by_source], ids=lambda f: f.__name__)
+def test_reports_shuffle_no_descriptions(spark, data_dir, query):
+    lines = plan(query(spark, os.path.join(data_dir, "sf0.01"))).splitlines()
+    above_shuffle = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange" in line]
+    windows = [line for line in lines if "Window" in line or "Sort" in line]
+    assert above_shuffle and not any("description#" in line for line in above_shuffle + windows)
