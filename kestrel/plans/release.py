@@ -48,4 +48,4 @@ def release_job(spark: SparkSession, root: str, dates=None, threshold: float = S
     clusters = similarity.duplicate_clusters(similarity.cosine_pairs(vectors, dates=dates))
     rows = releasable(silver, evaluations, clusters, threshold)
     replace_dates(rows, f"{warehouse}/release", dates)
-    return read_dates(spark, f"{warehouse}/release", rows.schema, dates)
+    return read_dates(spark, f"{warehouse}/release", rows.schema, dates).select(*RELEASE_COLUMNS)
