@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.runtime import by_size, written
-from kestrel.llm.words import split_words
+from kestrel.llm.words import WHITE, split_words
 from kestrel.sources.tables import read_table
 
 PUNCTUATION = b".,;:!?\"'()[]{}<>*_`~"
@@ -25,54 +25,72 @@ UNITS = ("km m cm mm mi miles mile meters metres meter metre feet foot ft inches
 NUMBER, NAME, UNIT = 1, 2, 3
 CHUNK = 1_000_000
 FILTER_BITS = 26
-WINDOW = "position long, template long, slots array<long>"
+WINDOW = "position long, window long, template long, slots array<long>"
 
 
-def canonical(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word hashes, raw word hashes (0 where the word is no slot) and each text's first word.
+def canonical(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes without regard to case, each word's kind of slot (0 for none) and each text's first word.
 
     A word with a digit first (after an opening sign) is a number; the word after a
-    number is a unit if listed; a capital inside a sentence starts a name.
+    number is a unit if listed; a capital inside a sentence starts a name, unless most
+    letters of that sentence or line are capitals.
     """
-    lowered = [t.lower() for t in texts]
-    words = split_words(lowered, PUNCTUATION)
-    if not len(words.start):
-        return words.hashes, words.hashes, words.first
-    original = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
-    first = original[words.start]
-    second = original[np.minimum(words.start + 1, len(original) - 1)]
-    signed = np.isin(first, list(b"$-+(#\"'")) & (words.end - words.start > 1)
-    lead = np.where(signed, second, first)
-    number = (lead >= 48) & (lead <= 57)
-    capital = (lead >= 65) & (lead <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    after_end = np.append(True, np.isin(original[words.end[:-1] - 1], list(ENDS)) | (original[words.start[1:] - 1] == 10))
-    after_end[words.first[:-1][words.first[:-1] < len(after_end)]] = True
-    units = split_words([u.encode() for u in UNITS], PUNCTUATION).hashes
-    unit = np.append(False, number[:-1]) & np.isin(words.hashes, units)
-    kind = np.select([number, unit, capital & ~after_end], [NUMBER, UNIT, NAME], 0).astype(np.uint64)
-    return np.where(kind > 0, kind, words.hashes | np.uint64(1 << 63)), np.where(kind > 0, words.hashes | np.uint64(1), np.uint64(0)), words.first
-
-
-def windows(texts: list[bytes], size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: positions, hashes and slots of its windows of ``size`` template words.
+    words = split_words([t.casefold().encode("utf-8", "replace") for t in texts], PUNCTUATION)
+    kind = np.zeros(len(words.start), dtype=np.uint64)
+    if not len(kind):
+        return words.hashes, kind, words.first
+    joined = "\n".join([*texts, ""]).replace("\u0130", "I")   # the only letter that lower() makes longer
+    codes, lower = (np.frombuffer(t.encode("utf-32-le", "replace"), dtype=np.uint32) for t in (joined, joined.lower()))
+    white = np.zeros(256, dtype=bool)
+    white[list(WHITE)] = True
+    edge = np.flatnonzero(np.diff(white[np.minimum(codes, 255)], prepend=True, append=True))
+    start, end = edge[0::2], edge[1::2]
+    signed = np.isin(codes[start], list(b"$-+(#\"'")) & (end - start > 1)
+    lead = start + signed
+    number = (codes[lead] >= 48) & (codes[lead] <= 57)
+    opens = np.append(True, np.isin(codes[end[:-1] - 1], list(ENDS)) | (codes[start[1:] - 1] == 10))
+    heads = words.first[:-1][np.diff(words.first) > 0]
+    opens[heads] = True
+    upper = codes != lower
+    letter = (lower >= 97) & (lower <= 122) | (lower >= 0xC0)
+    capitals, letters = (np.add.reduceat(x, start[opens], dtype=np.int64) for x in (upper, letter))
+    shouted = (2 * capitals > letters)[np.cumsum(opens) - 1]
+    after_number = np.append(False, number[:-1])
+    after_number[heads] = False
+    kind[upper[lead] & ~shouted & ~opens] = NAME
+    kind[after_number & np.isin(words.hashes, split_words([u.encode() for u in UNITS], PUNCTUATION).hashes)] = UNIT
+    kind[number] = NUMBER
+    return words.hashes, kind, words.first
+
+
+def windows(texts: list[str], size: int) -> list[tuple[np.ndarray, ...]]:
+    """For each text: positions, names, hashes and slots of its windows of ``size`` template words, and which are telling.
 
     A shorter text is one window.  Windows in which most words are slots say too
-    little and are left out.
+    little and are left out.  As capitals may differ between copies, a window with
+    names is given a second time with the names as plain words; its own name, the
+    second array, is the same both times.
     """
-    template, raw, first = canonical(texts)
+    hashes, kind, first = canonical(texts)
+    word, value = hashes | np.uint64(1 << 63), hashes | np.uint64(1)
+    slot = np.stack([kind > 0, (kind > 0) & (kind != NAME)])
+    template, values = np.where(slot, kind, word), np.where(slot, value, np.uint64(0))
     out = []
     for a, b in zip(first[:-1], first[1:]):
         n = min(size, b - a)
         if n == 0:
-            out.append((np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, size), np.uint64)))
+            none = np.zeros(0, np.uint64)
+            out.append((np.zeros(0, np.int64), none, none, np.zeros((0, size), np.uint64), np.zeros(0, bool)))
             continue
-        t = np.lib.stride_tricks.sliding_window_view(template[a:b], n)
-        r = np.lib.stride_tricks.sliding_window_view(raw[a:b], n)
-        h = np.full(len(t), n, dtype=np.uint64)
+        t, v, s = (np.lib.stride_tricks.sliding_window_view(x[:, a:b], n, axis=1) for x in (template, values, slot))
+        h = np.full(t.shape[:2], n, dtype=np.uint64)
         for k in range(n):
-            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + t[:, k]
-        telling = np.flatnonzero(2 * (r > 0).sum(axis=1) <= n)
-        out.append((telling, h[telling], r[telling]))
+            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + t[:, :, k]
+        few = 2 * s.sum(axis=2) <= n
+        telling = few[0]
+        given = few & np.stack([telling, ~telling | (h[0] != h[1])])
+        form, at = np.nonzero(given)
+        out.append((at, np.where(telling, h[0], h[1])[at], h[form, at], v[form, at], telling[at]))
     return out
 
 
@@ -93,20 +111,21 @@ def window_filter(hashes: DataFrame) -> np.ndarray:
 
 
 def template_windows(table: DataFrame, key: str, size: int, only: np.ndarray | None = None) -> DataFrame:
-    """(key, position, template, slots) of each text's windows, or only of those in the bitmap."""
+    """(key, position, window, template, slots) of each text's windows, or only of those in the bitmap."""
     def cut(batches):
         for frame in batches:
-            texts = [t.encode("utf-8", "replace") for t in frame["text"].fillna("")]
+            texts = frame["text"].fillna("").tolist()
             for group in by_size(range(len(texts)), lambda i: len(texts[i]), CHUNK):
                 parts = []
-                for i, (at, hashes, slots) in zip(group, windows([texts[i] for i in group], size)):
-                    if only is not None:
+                for i, (at, names, hashes, slots, telling) in zip(group, windows([texts[i] for i in group], size)):
+                    if only is None:
+                        hit = np.flatnonzero(telling)
+                    else:
                         bit = hashes >> np.uint64(64 - FILTER_BITS)
                         hit = np.flatnonzero(only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                        at, hashes, slots = at[hit], hashes[hit], slots[hit]
-                    if len(at):
-                        parts.append(pd.DataFrame({key: frame[key].iloc[i], "position": at, "template": hashes.view(np.int64),
-                                                   "slots": list(slots.view(np.int64))}))
+                    if len(hit):
+                        parts.append(pd.DataFrame({key: frame[key].iloc[i], "position": at[hit], "window": names[hit].view(np.int64),
+                                                   "template": hashes[hit].view(np.int64), "slots": list(slots[hit].view(np.int64))}))
                 if parts:
                     yield pd.concat(parts)
 
@@ -122,17 +141,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share:
     items without a telling window, match nothing.
     """
     items = written(template_windows(benchmark, "item_id", size).dropDuplicates(["item_id", "position", "template"]), "benchmark")
-    wanted = items.groupBy("item_id").agg(F.count_distinct("template").alias("windows"))
-    found = template_windows(docs, "doc_id", size, window_filter(items.select("template")))
+    wanted = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    found = template_windows(docs, "doc_id", size, window_filter(items.select("template"))).drop("window")
     hits = written(found.withColumnsRenamed({"position": "at", "slots": "values"}).join(items, "template").select(
-        "doc_id", "item_id", "template", (F.col("at") - F.col("position")).alias("shift"), F.arrays_zip("slots", "values").alias("pairs")), "leaks")
+        "doc_id", "item_id", "window", (F.col("at") - F.col("position")).alias("shift"), F.arrays_zip("slots", "values").alias("pairs")), "leaks")
     occurrence = ["doc_id", "item_id", "shift"]
     pairs = hits.select(*occurrence, F.explode("pairs").alias("pair")).where("pair.slots != 0").select(*occurrence, "pair.*")
     clash = (pairs.groupBy(*occurrence, "slots").agg(F.min("values").alias("least"), F.max("values").alias("most"))
              .where("least != most").groupBy(*occurrence).agg(F.collect_set("slots").alias("clashing")))
     agreeing = hits.join(clash, occurrence, "left").where(
         F.col("clashing").isNull() | ~F.arrays_overlap("clashing", F.col("pairs.slots")))
-    return (agreeing.groupBy("doc_id", "item_id").agg(F.count_distinct("template").alias("n")).join(wanted, "item_id")
+    return (agreeing.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n")).join(wanted, "item_id")
             .where(F.col("n") >= F.col("windows") * min_share).select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share")))
 
 

@@ -73,6 +73,19 @@ def test_leaks_with_other_parameters(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (2, 7)}
 
 
+def leaks(spark, item: str, *texts: str) -> list[int]:
+    """Which of ``texts`` hold ``item``."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(r.doc_id for r in decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect())
+
+
+def test_leaks_in_other_case(spark):
+    item = "Am Morgen fährt Élodie mit 12 großen Körben nach Ávila, und dort verkauft Íñigo ihr noch 3 Äpfel für den Weg."
+    other = "hier steht vorher etwas ganz anderes ohne Bezug"
+    assert leaks(spark, item, f"{other.upper()}. {item.upper()} {other.upper()}", f"{other}\n{item.lower()}", item.upper().replace("12", "40"), other) == [0, 1, 2]
+    assert leaks(spark, item.upper(), item, item.replace("12", "40"), other) == [0, 1]
+
+
 def test_search_equals_full_scoring(spark):
     rows = [(i, t) for i, t in corpus(4)]
     bags = {i: Counter((t or "").split()) for i, t in rows if (t or "").split()}
