@@ -22,6 +22,21 @@ ENDS = b".!?:\n"
 UNITS = ("km m cm mm mi miles mile meters metres meter metre feet foot ft inches inch kg g mg lb lbs pounds pound grams gram tons "
          "seconds second minutes minute hours hour days day weeks week months month years year percent % dollars dollar cents cent "
          "euros euro usd eur liters litres liter litre ml gallons gallon degrees degree mph kmh watts volts").split()
+# Words that often begin a sentence; any other capitalised word may be a name.
+OPENERS = ("a about after all also although an and another any are as assume at because before both but by calculate can compute consider "
+           "could did do does during each estimate every explain few find first for from give given has have he her here his how however i if "
+           "in is it its let many more most my no not now of on once one only or other our she should show since so solve some suppose that "
+           "the their then there these they this those to today two under until was we were what when where which while who whose why with "
+           "would write yes yet you your "
+           "aber alle als am an auf aus bei beim berechne bestimme da dann das dem den der des die dies diese dieser dieses ein eine einem einen "
+           "einer er es finde für gegeben ich ihr ihre im in ist jede jeder jedes man mit nach nun ob sein seine sie sind so und unter von vor "
+           "wann warum was welche welcher welches wenn wer wie wieviel wir wo zu zum zur zwei "
+           "après au aux avec avant calcule calculez ce ces cet cette chaque combien comme dans de depuis des deux donc du elle elles en est et "
+           "il ils je la le les leur lorsque mais nous on ou où par pendant pour pourquoi quand que quel quelle quelles quels qui sa sachant "
+           "se ses si son sous sur trouve trouvez un une vous "
+           "ahora al antes aunque cada calcula calcule como con cuando cuál cuáles cuánta cuántas cuánto cuántos del desde después donde dos "
+           "durante el ella ellas ellos en entre es esta estas este esto estos halla hay la las lo los más no para pero por porque qué quién se "
+           "según si sin sobre su sus tras un una unas unos y ya").split()
 NUMBER, NAME, UNIT = 1, 2, 3
 CHUNK = 1_000_000
 FILTER_BITS = 26
@@ -32,8 +47,9 @@ def canonical(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes without regard to case, each word's kind of slot (0 for none) and each text's first word.
 
     A word with a digit first (after an opening sign) is a number; the word after a
-    number is a unit if listed; a capital inside a sentence starts a name, unless most
-    letters of that sentence or line are capitals.
+    number is a unit if listed; any other word with a capital first is a name, wherever it
+    stands, unless it is a common opener of sentences or most letters of its sentence or
+    line are capitals.
     """
     words = split_words([t.casefold().encode("utf-8", "replace") for t in texts], PUNCTUATION)
     kind = np.zeros(len(words.start), dtype=np.uint64)
@@ -57,8 +73,10 @@ def canonical(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shouted = (2 * capitals > letters)[np.cumsum(opens) - 1]
     after_number = np.append(False, number[:-1])
     after_number[heads] = False
-    kind[upper[lead] & ~shouted & ~opens] = NAME
-    kind[after_number & np.isin(words.hashes, split_words([u.encode() for u in UNITS], PUNCTUATION).hashes)] = UNIT
+    units, openers = (split_words([w.encode() for w in listed], PUNCTUATION).hashes for listed in (UNITS, OPENERS))
+    capital = np.flatnonzero(upper[lead] & ~shouted)
+    kind[capital[~np.isin(words.hashes[capital], openers)]] = NAME
+    kind[after_number & np.isin(words.hashes, units)] = UNIT
     kind[number] = NUMBER
     return words.hashes, kind, words.first
 

@@ -86,6 +86,13 @@ def test_leaks_in_other_case(spark):
     assert leaks(spark, item.upper(), item, item.replace("12", "40"), other) == [0, 1]
 
 
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    item = "Anna has 12 apples. Ben gives her 5 more. Carl takes 3. How many apples are left?"
+    changed = item.replace("Anna", "Dora").replace("Ben", "Emil").replace("Carl", "Finn")
+    other = "Dora has a garden. Emil waters it. Finn sleeps. How many trees are there?"
+    assert leaks(spark, item, changed, f"Some words before it\n{changed} And some after.", changed.replace("12", "30"), other) == [0, 1, 2]
+
+
 def test_search_equals_full_scoring(spark):
     rows = [(i, t) for i, t in corpus(4)]
     bags = {i: Counter((t or "").split()) for i, t in rows if (t or "").split()}
