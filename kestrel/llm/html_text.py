@@ -127,12 +127,21 @@ def measure(nodes: list[Node]) -> Node:
                 node.tags += part.tags + 1
                 node.link_chars += part.link_chars
                 node.link_tags += part.link_tags
-        if node.dropped and node.tag not in DROPPED_TAGS:
+        if node.dropped and (node.tag == "form" or node.tag not in DROPPED_TAGS):
             node.dropped = not (inside_content(node) if node.tag == "header" else holds_article(node))
         if node.tag == "body":
             body = node
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+    form = max((n for n in nodes if n.tag == "form" and n.dropped), key=lambda n: n.chars, default=None)
+    if form and form.chars > max(body.chars, 250) and form.link_chars < 0.3 * form.chars:   # it wraps the page's text
+        form.dropped, node = False, form.parent
+        while node is not None:
+            node.chars += form.chars
+            node.tags += form.tags + 1
+            node.link_chars += form.link_chars
+            node.link_tags += form.link_tags
+            node = node.parent
     share = body.link_chars / max(body.chars, 1)
     for node in nodes:
         node.density = density(node, share)
@@ -141,7 +150,7 @@ def measure(nodes: list[Node]) -> Node:
 
 
 def holds_article(node: Node) -> bool:
-    """Whether an element named like a sidebar or header is in fact a wrapper around the article."""
+    """Whether an element named like a sidebar or header, or a form, is in fact a wrapper around the article."""
     return node.holds or node.titled and node.chars > 250 and node.link_chars < 0.3 * node.chars
 
 

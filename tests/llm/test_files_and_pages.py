@@ -69,6 +69,15 @@ def test_dense_subtree_without_an_article_element():
     assert text.count("\n") == 4 and "link" not in text and "terms" not in text
 
 
+def test_text_of_a_page_inside_one_form():
+    words = "some words " * 40
+    controls = "<select><option>no</option></select><button>no</button><textarea>no</textarea>"
+    for text in (f"<article><p>{words}</p></article>", f"<h1>Title</h1><p>{words}</p>", f"<div><p>{words}</p><p>{words}</p></div>"):
+        got = html_text.main_text(f"<body><form id='aspnetForm'>{controls}<div>{text}</div></form><p>outside</p></body>")
+        assert words.strip() in got and "no" not in got.split()
+    assert html_text.main_text(f"<article><p>{words}</p><form>Your name <input></form></article>") == words.strip()
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
