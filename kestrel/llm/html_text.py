@@ -34,15 +34,19 @@ DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search fo
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu "
                           "breadcrumb breadcrumbs sidebar aside footer header masthead cookie cookies consent gdpr notice notices banner "
                           "popup modal newsletter subscribe comment comments disqus replies related share sharing social widget".split())
+# Names of parts that are never a section of an article, however they read, and words that such names are made with.
+SURE_NAMES = frozenset("ad ads advert adverts comment comments disqus replies".split())
+FILLERS = frozenset("area block box container form list section slot thread wrapper".split())
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "holds", "titled", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "holds", "titled", "headed", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
-        self.holds, self.titled = tag in CONTENT, tag == "h1"
+        self.named, self.holds, self.titled, self.headed = "", tag in CONTENT, tag == "h1", tag in HEADINGS
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
@@ -64,7 +68,10 @@ class TreeBuilder(HTMLParser):
         ended = ENDS.get(tag) or ({"p"} if tag in BLOCKS else None)
         if ended:
             self.end(ended, SCOPES - ended)
-        node = Node(tag, self.open, tag in DROPPED_TAGS or self.is_boilerplate(tag, attrs))
+        named = "" if tag in ("body", "article", "main", "h1") else self.boilerplate_name(tag, attrs)
+        node = Node(tag, self.open, tag in DROPPED_TAGS or bool(named) or self.is_boilerplate(tag, attrs))
+        if named != "sure" and not self.is_boilerplate(tag, attrs):
+            node.named = named
         self.open.parts.append(node)
         if tag in VOID:
             self.closed.append(node)
@@ -105,12 +112,26 @@ class TreeBuilder(HTMLParser):
         if tag in ("body", "article", "main", "h1"):
             return False
         for name, value in attrs:
-            if value and name in ("class", "id") and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())):
-                return True
             if name == "role" and value in DROPPED_ROLES or name in ("hidden",) or name == "aria-hidden" and value == "true":
                 return True
         return tag == "header"
 
+    @staticmethod
+    def boilerplate_name(tag, attrs) -> str:
+        """Where an element has a name of boilerplate: "class" or "id", "sure" if no article section is named so, or ""."""
+        found = ""
+        for name, value in attrs:
+            if not value or name not in ("class", "id") or name == "id" and tag in HEADINGS:
+                continue
+            for one in value.lower().split():
+                words = {w for w in re.split(r"[^a-z0-9]+", one) if w and not w.isdigit()}
+                if DROPPED_NAMES.isdisjoint(words):
+                    continue
+                if not SURE_NAMES.isdisjoint(words) and (name == "class" or words <= SURE_NAMES | FILLERS):
+                    return "sure"
+                found = "class" if "class" in (name, found) else "id"
+        return found
+
 
 def measure(nodes: list[Node]) -> Node:
     """Fill in counts and densities of nodes listed children first; return the body."""
@@ -122,13 +143,15 @@ def measure(nodes: list[Node]) -> Node:
                 continue
             node.holds |= part.holds
             node.titled |= part.titled
+            node.headed |= part.headed
             if not part.dropped:
                 node.chars += part.chars
                 node.tags += part.tags + 1
                 node.link_chars += part.link_chars
                 node.link_tags += part.link_tags
         if node.dropped and (node.tag == "form" or node.tag not in DROPPED_TAGS):
-            node.dropped = not (inside_content(node) if node.tag == "header" else holds_article(node))
+            node.dropped = not (inside_content(node) if node.tag == "header" else
+                                holds_article(node) or node.named and inside_content(node) and reads_as_text(node))
         if node.tag == "body":
             body = node
         if node.tag == "a":
@@ -154,6 +177,14 @@ def holds_article(node: Node) -> bool:
     return node.holds or node.titled and node.chars > 250 and node.link_chars < 0.3 * node.chars
 
 
+def reads_as_text(node: Node) -> bool:
+    """Whether a part of an article that is named like boilerplate is a section of it.
+
+    Its text is mostly outside links, and long and dense or under a heading that gave the id.
+    """
+    return node.link_chars < 0.3 * node.chars and (node.headed and node.named == "id" or node.chars >= max(100, 10 * (node.tags + 1)))
+
+
 def inside_content(node: Node) -> bool:
     while node is not None and node.tag not in CONTENT:
         node = node.parent

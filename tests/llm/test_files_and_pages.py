@@ -78,6 +78,17 @@ def test_text_of_a_page_inside_one_form():
     assert html_text.main_text(f"<article><p>{words}</p><form>Your name <input></form></article>") == words.strip()
 
 
+def test_sections_of_an_article_named_like_boilerplate():
+    words = ("some words " * 20).strip()
+    kept = (f"<section id='related-work'><h2>Related</h2><p>{words}</p></section><h2 id='social-impact'>Impact</h2>"
+            f"<div id='header-files'><h3>Header files</h3><p>One short line.</p></div><div class='notice'><p>{words}</p></div>")
+    links = "<a href='#'>other page</a> " * 20
+    dropped = (f"<div id='related'><h2>Related</h2>{links}</div><div class='share'>Share</div><div class='ad-box'>{words}</div>"
+               f"<section id='comments'><h2>Comments</h2><p>{words}</p></section><div class='newsletter' hidden>{words}</div>")
+    got = html_text.main_text(f"<article><h1>Title</h1>{kept}{dropped}</article>")
+    assert got.split("\n") == ["Title", "Related", words, "Impact", "Header files", "One short line.", words]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
