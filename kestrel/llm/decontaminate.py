@@ -81,35 +81,50 @@ def canonical(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.hashes, kind, words.first
 
 
-def windows(texts: list[str], size: int) -> list[tuple[np.ndarray, ...]]:
-    """For each text: positions, names, hashes and slots of its windows of ``size`` template words, and which are telling.
-
-    A shorter text is one window.  Windows in which most words are slots say too
-    little and are left out.  As capitals may differ between copies, a window with
-    names is given a second time with the names as plain words; its own name, the
-    second array, is the same both times.
+def windows(texts: list[str], size: int, only: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Text numbers, positions, names, hashes and slots of windows of ``size`` template words.
+
+    A shorter text is one window.  As capitals may differ between copies, a window with
+    names is given a second time with the names as plain words; its own name, the third
+    array, is the same both times.  A window in which most words are slots says too
+    little as a template: it is given with its plain words alone, also for numbers and
+    units if most words are such.  With a bitmap, only windows in it are given; without,
+    windows that are mostly slots are given only for texts that have no other.
     """
     hashes, kind, first = canonical(texts)
-    word, value = hashes | np.uint64(1 << 63), hashes | np.uint64(1)
-    slot = np.stack([kind > 0, (kind > 0) & (kind != NAME)])
-    template, values = np.where(slot, kind, word), np.where(slot, value, np.uint64(0))
+    counts = np.diff(first)
+    n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    text = np.repeat(np.arange(len(texts)), n)
+    position = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+    length = np.minimum(counts, size)[text]
+    places = [np.where(k < length, first[text] + position + k, len(kind)) for k in range(size)]
+    kind, word = np.append(kind, np.uint64(0)), np.append(hashes | np.uint64(1 << 63), np.uint64(0))
+
+    def mostly(slot):
+        return 2 * sum(slot[at].astype(np.int64) for at in places) > length
+
+    def folded(template):
+        h = length.astype(np.uint64)
+        for at in places:
+            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + template[at]
+        return h
+
+    slots = kind > 0, (kind > 0) & (kind != NAME), np.zeros(len(kind), dtype=bool)
+    telling, form = ~mostly(slots[0]), np.where(mostly(slots[1]), 2, 1)
+    full, unnamed, plain = (folded(np.where(s, kind, word)) for s in slots)
+    plain = np.where(form == 1, unnamed, plain)
+    name = np.where(telling, full, plain)
+    keep = telling | (np.bincount(text, telling, len(texts)) == 0)[text] if only is None else np.ones(len(text), dtype=bool)
     out = []
-    for a, b in zip(first[:-1], first[1:]):
-        n = min(size, b - a)
-        if n == 0:
-            none = np.zeros(0, np.uint64)
-            out.append((np.zeros(0, np.int64), none, none, np.zeros((0, size), np.uint64), np.zeros(0, bool)))
-            continue
-        t, v, s = (np.lib.stride_tricks.sliding_window_view(x[:, a:b], n, axis=1) for x in (template, values, slot))
-        h = np.full(t.shape[:2], n, dtype=np.uint64)
-        for k in range(n):
-            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + t[:, :, k]
-        few = 2 * s.sum(axis=2) <= n
-        telling = few[0]
-        given = few & np.stack([telling, ~telling | (h[0] != h[1])])
-        form, at = np.nonzero(given)
-        out.append((at, np.where(telling, h[0], h[1])[at], h[form, at], v[form, at], telling[at]))
-    return out
+    for h, given, of in ((full, telling, np.zeros(len(text), np.int64)), (plain, ~telling | (plain != full), form)):
+        at = np.flatnonzero(keep & given)
+        if only is not None:
+            bit = h[at] >> np.uint64(64 - FILTER_BITS)
+            at = at[only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0]
+        words = np.stack([p[at] for p in places], axis=1)
+        values = np.where(np.stack(slots)[of[at][:, None], words], word[words] | np.uint64(1), np.uint64(0))
+        out.append((text[at], position[at], name[at], h[at], values))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def window_filter(hashes: DataFrame) -> np.ndarray:
@@ -134,18 +149,10 @@ def template_windows(table: DataFrame, key: str, size: int, only: np.ndarray | N
         for frame in batches:
             texts = frame["text"].fillna("").tolist()
             for group in by_size(range(len(texts)), lambda i: len(texts[i]), CHUNK):
-                parts = []
-                for i, (at, names, hashes, slots, telling) in zip(group, windows([texts[i] for i in group], size)):
-                    if only is None:
-                        hit = np.flatnonzero(telling)
-                    else:
-                        bit = hashes >> np.uint64(64 - FILTER_BITS)
-                        hit = np.flatnonzero(only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    if len(hit):
-                        parts.append(pd.DataFrame({key: frame[key].iloc[i], "position": at[hit], "window": names[hit].view(np.int64),
-                                                   "template": hashes[hit].view(np.int64), "slots": list(slots[hit].view(np.int64))}))
-                if parts:
-                    yield pd.concat(parts)
+                text, position, name, template, slots = windows([texts[i] for i in group], size, only)
+                if len(text):
+                    yield pd.DataFrame({key: frame[key].to_numpy()[group][text], "position": position, "window": name.view(np.int64),
+                                        "template": template.view(np.int64), "slots": list(slots.view(np.int64))})
 
     return table.where(F.col(key).isNotNull()).select(key, "text").mapInPandas(cut, f"{key} long, {WINDOW}")
 
@@ -155,8 +162,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share:
 
     Matches that lie at the same distance in both texts belong to one occurrence.
     Within it, a slot value of the item must always meet the same value of the
-    document; windows of values that do not are left out.  Rows with a null id, and
-    items without a telling window, match nothing.
+    document; windows of values that do not are left out.  An item whose windows are
+    all mostly slots is found by its plain words.  Rows with a null id match nothing.
     """
     items = written(template_windows(benchmark, "item_id", size).dropDuplicates(["item_id", "position", "template"]), "benchmark")
     wanted = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))

@@ -93,6 +93,12 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert leaks(spark, item, changed, f"Some words before it\n{changed} And some after.", changed.replace("12", "30"), other) == [0, 1, 2]
 
 
+def test_leaks_of_items_that_are_mostly_slots(spark):
+    other = "some words around it"
+    for item in ("3 7 12 18 25 33 42 52", "Anna Berg, Carl Dorn, Emil Falk, Gerd Hahn"):
+        assert leaks(spark, item, f"{other} {item} {other}", item.upper(), "4 8 13 19 26 34 43 53", "Ida Jung, Karl Lang, Max Nolte, Otto Pohl") == [0, 1]
+
+
 def test_search_equals_full_scoring(spark):
     rows = [(i, t) for i, t in corpus(4)]
     bags = {i: Counter((t or "").split()) for i, t in rows if (t or "").split()}
