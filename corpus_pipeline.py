@@ -16,8 +16,11 @@ END_OF_TEXT = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text no language model accepts."""
-    identified = language.identify_languages(docs, language.train(docs))
+    """Drop documents whose text no language model accepts; without any labelled text all pass."""
+    models = language.train(docs)
+    if models is None:
+        return docs
+    identified = language.identify_languages(docs, models)
     return identified.where("language.accepted").select(*docs.columns)
 
 

@@ -202,7 +202,7 @@ def estimate(counts: pd.DataFrame) -> CharacterModels:
 
 
 def training_sample(labelled: DataFrame, texts_per_language: int, max_languages: int) -> DataFrame:
-    """At most ``texts_per_language`` whole texts of each language, chosen by a hash of their id.
+    """At most ``texts_per_language`` texts of each language, chosen by a hash of their id.
 
     A cheap count first tells what share of each language is needed, so only
     about as many texts as wanted are shuffled.
@@ -246,15 +246,18 @@ def train(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20
           max_languages: int = 64) -> CharacterModels | None:
     """Fit and calibrate models on the labelled rows of ``docs`` (doc_id, text, lang).
 
-    Uses at most ``texts_per_language`` whole texts of each language, of at most
-    ``longest_text`` characters, so the model's size has a bound; four in five give
+    Uses at most ``texts_per_language`` texts of each language, and of a longer one
+    ``longest_text`` characters from its first letter on, so the model's size has a bound
+    and every labelled language gets a model; four in five texts give
     the counts, the others the limits.  A text is rejected beyond three times the
     largest surprise seen in calibration (8 spreads at least), so mixed texts pass.  None without any
     labelled text that has a letter.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
-                          & (F.length("text") <= longest_text) & F.col("text").rlike(r"\p{L}"))
-    sample = training_sample(labelled.select("doc_id", "lang", "text"), texts_per_language, max_languages)
+                          & F.col("text").rlike(r"\p{L}"))
+    beginning = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, longest_text)
+    text = F.when(F.length("text") <= longest_text, F.col("text")).otherwise(beginning).alias("text")
+    sample = training_sample(labelled.select("doc_id", "lang", text), texts_per_language, max_languages)
     sample = sample.persist()
     counts = (sample.where("rank % 5 != 0").select("lang", "text").mapInPandas(count_grams, "lang string, gram string, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

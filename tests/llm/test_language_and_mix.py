@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import language, mixing, urls
 
 SYLLABLES = {"aa": ["ba", "do", "ki", "lu"], "bb": ["xen", "tri", "vox", "que"]}
@@ -34,6 +35,14 @@ def test_language_without_training_rows(spark):
     assert (row.language.lang_pred, row.language.accepted) == ("und", False)
 
 
+def test_language_with_long_texts_only(spark):
+    rows = [(i, made_up_text("aa", i), "aa") for i in range(60)] + [(100 + i, "1 " * 15_000 + made_up_text("bb", i, 5_000), "bb") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train(docs).languages == ["aa", "bb"]
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").where("lang = 'bb'").count() == 12
+    assert corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == len(rows)
+
+
 def water_fill(sizes, weights, volume, most):
     """Targets by sharing the excess again and again."""
     names = sorted((s for s in sizes if s is not None)) + ([None] if None in sizes else [])
