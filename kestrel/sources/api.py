@@ -173,7 +173,7 @@ def fetch_pages(spark, requests: DataFrame, fetch_page: Callable[[str, str, int]
     ``fetch_page(country, query, page) -> (status, body)`` is the caller's
     HTTP client.  Pages of one request are fetched in order and stop at the
     first empty or failed page; retryable statuses are retried.  Requests are
-    spread over tasks, so countries fetch in parallel.  Output rows follow
+    spread over tasks, so those of one country fetch in parallel too.  Output rows follow
     the api_pages layout, one per attempt.
     """
     schema = ("fetch_id bigint, run_id bigint, country string, query string, page int, "
@@ -199,7 +199,8 @@ def fetch_pages(spark, requests: DataFrame, fetch_page: Callable[[str, str, int]
                         break
             yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return requests.repartition("country").mapInPandas(run, schema)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))   # given outright, or so few rows would be merged into one task
+    return requests.repartition(tasks, "run_id").mapInPandas(run, schema)
 
 
 def _has_results(body: str | None) -> bool:

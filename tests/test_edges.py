@@ -18,6 +18,13 @@ from kestrel.session import warehouse_dir
 from kestrel.sources.bronze import read_bronze_json
 
 
+def test_requests_of_one_country_are_fetched_by_several_tasks(spark):
+    requests = spark.createDataFrame([(i, "de", "data") for i in range(40)], "run_id long, country string, query string")
+    pages = api.fetch_pages(spark, requests, lambda country, query, page: (200, "{}"))
+    assert pages.select("run_id", F.spark_partition_id().alias("task")).distinct().select("task").distinct().count() > 1
+    assert pages.count() == 40
+
+
 def test_fetch_pages_retries_and_stops(spark):
     calls = []
 
