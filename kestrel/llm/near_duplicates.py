@@ -6,10 +6,9 @@ signatures that differ in at most 21 slots have a chunk with at most one differe
 each chunk is indexed once for every slot left out (6 keys), and all such pairs share
 a key.  At a similarity of 0.8 a pair shares none with probability 8e-6.
 
-A shorter signature, 4 bits of 64 slots, is compared before anything else of a pair: at a
-similarity of 0.8 its distance exceeds 64 bits with probability below 1e-6.  Next comes a
-parity sketch: every shingle flips one of 1024 bits, so the sketches of two sets never
-differ in more bits than the sets do in shingles, and no similar pair is lost.
+A parity sketch is compared before whole sets: every shingle flips one of 1024 bits, so the
+sketches of two sets never differ in more bits than the sets do in shingles, and no similar
+pair is lost.
 
 Texts with equal shingle sets are one node.  Within a key every text is first compared
 with one centre; only texts of different components are compared with each other after
@@ -33,8 +32,7 @@ from kestrel.sources.tables import read_table
 
 CHUNKS, SLOTS = 11, 6
 CHUNK_BYTES = 1_000_000
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits array<long>"
-MOST_BITS = 64
+SKETCH = "doc_id string, n_shingles long, set_a long, set_b long, keys array<long>, bits array<long>"
 PARITY_BITS = 1024
 
 
@@ -67,12 +65,6 @@ def index_keys(signature: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
-def short_signature(signature: np.ndarray) -> np.ndarray:
-    """4 bits of each of the first 64 slots, in 4 integers."""
-    nibbles = (signature[:, :64] & np.uint64(15)).reshape(-1, 4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-    return np.bitwise_or.reduce(nibbles, axis=2)
-
-
 def parity_sketch(sets: list[np.ndarray]) -> np.ndarray:
     """For each set, which of PARITY_BITS bits its shingles flip an odd number of times, in 16 integers."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -81,16 +73,11 @@ def parity_sketch(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(odd.reshape(len(sets), PARITY_BITS), axis=1).view(np.uint64)
 
 
-def differing(a: str, b: str, first: int, end: int) -> Column:
-    """Bits in which the integers ``first`` to ``end`` of two arrays differ."""
-    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(first, end)])
-
-
 def may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether the sketches of rows ``a`` and ``b`` (n_shingles, bits) allow a similarity of ``percent`` / 100."""
-    n, m, x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), f"{a}.bits", f"{b}.bits"
-    return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing(x, y, 0, 4) <= MOST_BITS)
-            & ((100 + percent) * differing(x, y, 4, 4 + PARITY_BITS // 64) <= (100 - percent) * (n + m)))
+    n, m, x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), F.col(f"{a}.bits"), F.col(f"{b}.bits")
+    differing = reduce(add, [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_BITS // 64)])
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -105,14 +92,14 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                     out[name] = np.array([mix(s + np.uint64(salt)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 filled = [s for s in sets if len(s)]
                 signature = signatures(filled) if filled else np.zeros((0, CHUNKS * SLOTS), dtype=np.uint64)
-                parity = parity_sketch(filled) if filled else np.zeros((0, PARITY_BITS // 64), dtype=np.uint64)
-                bits = np.concatenate([short_signature(signature), parity], axis=1)
+                bits = parity_sketch(filled) if filled else np.zeros((0, PARITY_BITS // 64), dtype=np.uint64)
                 for name, values in (("keys", index_keys(signature)), ("bits", bits)):
                     rows = iter(values.view(np.int64))
                     out[name] = [next(rows) if len(s) else [] for s in sets]
                 yield out
 
-    return docs.select("doc_id", "text").mapInPandas(run, SKETCH)
+    rows = docs.select(F.col("doc_id").cast("string"), "text")   # pandas would round long numbers beside a null
+    return rows.mapInPandas(run, SKETCH).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -130,7 +117,8 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
 def similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets have a similarity of at least ``percent`` / 100."""
     pairs = written(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, so that Spark knows how few they are and need not shuffle all texts.
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
     sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a"))
