@@ -32,8 +32,8 @@ RESULT = "lang_pred string, score double, entropy double, n_letters long, accept
 
 def letter_codes() -> np.ndarray:
     """For every code point: its lower-case letter, or BREAK where it is no letter."""
-    state = process_state()
-    if not hasattr(state, "letters"):
+    state = process_state("languages")
+    if "letters" not in state:
         table = np.full(0x110000, BREAK, dtype=np.uint32)
         for c in range(0x110000):
             s = chr(c)
@@ -41,8 +41,8 @@ def letter_codes() -> np.ndarray:
                 low = s.lower()
                 table[c] = ord(low) if len(low) == 1 else c
         table[0] = BEFORE
-        state.letters = table
-    return state.letters
+        state["letters"] = table
+    return state["letters"]
 
 
 def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +185,7 @@ def estimate(counts: pd.DataFrame) -> CharacterModels:
         sides = []
         for hashes, value, unseen in ((key, (table["n"] - by_ctx["d"]) / totals["n"], 0.0), (ctx, totals["d"] / totals["n"], 1.0)):
             keys, row = np.unique(hashes, return_inverse=True)
-            weights = np.full((len(keys), len(languages)), unseen)
+            weights = np.full((len(keys), len(languages)), unseen, dtype=np.float32)
             weights[row, table["lang"]] = value
             sides.append((SortedHashes(keys), weights))
         grams[k - 1], contexts[k - 1] = sides
@@ -201,22 +201,16 @@ def estimate(counts: pd.DataFrame) -> CharacterModels:
     return models
 
 
-def training_sample(labelled: DataFrame, texts_per_language: int, max_languages: int) -> DataFrame:
+def training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """At most ``texts_per_language`` texts of each language, chosen by a hash of their id.
 
     A cheap count first tells what share of each language is needed, so only
     about as many texts as wanted are shuffled.
     """
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n"))
-              .orderBy("lang").limit(max_languages + 1).collect()}
-    if not counts:
-        return labelled.select("lang", "text", F.lit(0).alias("rank")).limit(0)
-    if len(counts) > max_languages:
-        raise ValueError(f"more than {max_languages} languages; raise max_languages if they are real")
+    counts = labelled.groupBy("lang").agg((1.5 * texts_per_language / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.5 * texts_per_language / n))])
     order = Window.partitionBy("lang").orderBy("_draw", "doc_id", F.xxhash64("text"))
-    return (labelled.withColumn("_draw", draw).where(F.col("_draw") <= share[F.col("lang")])
+    return (labelled.withColumn("_draw", draw).join(counts, "lang").where(F.col("_draw") <= F.col("_share"))
             .select("lang", "text", "_draw", "doc_id").withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= texts_per_language).select("lang", "text", "rank"))
 
@@ -242,8 +236,7 @@ def identify_texts(models: CharacterModels):
     return identify
 
 
-def train(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20_000,
-          max_languages: int = 64) -> CharacterModels | None:
+def train(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20_000) -> CharacterModels | None:
     """Fit and calibrate models on the labelled rows of ``docs`` (doc_id, text, lang).
 
     Uses at most ``texts_per_language`` texts of each language, and of a longer one
@@ -257,7 +250,7 @@ def train(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20
                           & F.col("text").rlike(r"\p{L}"))
     beginning = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, longest_text)
     text = F.when(F.length("text") <= longest_text, F.col("text")).otherwise(beginning).alias("text")
-    sample = training_sample(labelled.select("doc_id", "lang", text), texts_per_language, max_languages)
+    sample = training_sample(labelled.select("doc_id", "lang", text), texts_per_language)
     sample = sample.persist()
     counts = (sample.where("rank % 5 != 0").select("lang", "text").mapInPandas(count_grams, "lang string, gram string, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())

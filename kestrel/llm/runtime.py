@@ -15,13 +15,13 @@ from kestrel.session import ensure_checkpoint_dir
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name, as a URI, under the folder that all executors share.
 
-    The folder is the one ``spark.checkpoint.dir`` names; every call gives
-    another name, so runs never meet each other's files.
+    It lies in the session's checkpoint folder, whose file system Spark has resolved;
+    every call gives another name, so runs never meet each other's files.
     """
     ensure_checkpoint_dir(spark)
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if "://" not in base and not base.startswith("file:"):
-        base = "file://" + base
+    base = spark.sparkContext.getCheckpointDir()
+    if base.startswith("file:/") and not base.startswith("file://"):
+        base = "file://" + base.removeprefix("file:")
     return f"{base.rstrip('/')}/kestrel-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -61,9 +61,15 @@ def task_for_each(df: DataFrame, *keys: str, most: int = 20_000) -> DataFrame:
     return df.repartitionByRange(max(1, min(df.count(), most)), *keys)
 
 
-def process_state() -> types.ModuleType:
-    """Attributes set here live as long as the Python worker, across its tasks."""
-    return sys.modules.setdefault("_kestrel_process_state", types.ModuleType("_kestrel_process_state"))
+def process_state(purpose: str) -> dict:
+    """What a Python worker keeps from task to task for ``purpose``.
+
+    A worker serves one purpose at a time: what it kept for another is freed.
+    """
+    state = sys.modules.setdefault("_kestrel_process_state", types.ModuleType("_kestrel_process_state"))
+    if getattr(state, "purpose", None) != purpose:
+        state.purpose, state.kept = purpose, {}
+    return state.kept
 
 
 def by_size(items: Iterable, size, most: int) -> Iterator[list]:

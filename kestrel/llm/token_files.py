@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -120,94 +120,64 @@ class TokenFile:
         return pd.DataFrame({"doc_id": ids, "first": starts, "end": np.append(starts[1:], self.n_tokens)})
 
 
-class WordTokenizer:
-    """Encodes texts by their words with a byte-level BPE tokenizer, each different word once.
+class CachingTokenizer:
+    """Encodes texts with a byte-level BPE tokenizer, each different piece of text once.
 
-    Such a tokenizer never joins a space that stands before a word with what comes
-    before the space, so a text may be cut there.  Where white space follows white
-    space the cut could matter, and the whole text is encoded.  Known words are kept in
-    the worker process, at most ``most_words`` of them.
+    Such a tokenizer first cuts a text into runs of letters, digits, other signs or white
+    space and encodes each for itself.  ``pieces`` cuts in the same way where all Unicode
+    versions agree on what is a letter; texts with other characters are encoded whole.
+    Known pieces are kept in two generations of about ``most_pieces``; one that is met
+    again moves to the younger, and the older is forgotten when that is full.
     """
 
-    odd = re.compile(r" (?:(?<=\s )|(?<=^ ))(?=\s|$)")
-    plain = re.compile(r"\S+")
+    pieces = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    # Latin, Greek, Cyrillic, general punctuation, currencies, kana, Chinese and Hangul.
+    others = regex.compile(r"[^\x00-\u036F\u03A3-\u0527\u2000-\u2064\u20A0-\u20AC\u3000-\u3096\u30A0-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3]")
 
-    def __init__(self, file: str, most_words: int = 300_000):
+    def __init__(self, file: str, most_pieces: int = 200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True   # their strings in a text are ordinary text
-        self.most_words = most_words
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.uint32)       # ids of all known words, one after another
-        self.first = np.zeros(0, dtype=np.int64)
-        self.length = np.zeros(0, dtype=np.int64)
+        self.line_end = int(self.encode_whole("\n")[0])
+        self.most_pieces = most_pieces
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        """Make the ids of all ``pieces`` known."""
+        if len(self.young) > self.most_pieces:
+            self.young, self.old = {}, self.young
+        missing = pieces.difference(self.young)
+        again = missing.intersection(self.old)
+        self.young.update((piece, self.old[piece]) for piece in again)
+        spaces = [piece for piece in missing - again if piece.isspace()]
+        self.young.update((piece, self.encode_whole(piece).tobytes()) for piece in spaces)
+        # Line ends never join with what stands beside them, so many pieces are encoded at once.
+        for group in by_size(missing.difference(again, spaces), len, 50_000):
+            ids = self.encode_whole("".join(f"{piece}\n" for piece in group))
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(group, (4 * np.flatnonzero(ids == self.line_end)).tolist(), strict=True):
+                self.young[piece] = data[start:end]
+                start = end + 4
 
     def encode_whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words; those without inner white space go together, a line each."""
-        simple = [w for w in words if self.plain.fullmatch(w)] if len(self.line_end) == 1 else []
-        alone = list(set(words).difference(simple))
-        known, pieces, first, length = [], [self.ids], [self.first], [self.length]
-        at = len(self.ids)
-        for group in by_size(simple, len, 100_000):
-            ids = self.encode_whole("".join(f" {w}\n" for w in group) + "x")
-            ends = np.flatnonzero(ids == self.line_end[0])
-            if len(ends) != len(group):
-                alone += group
-                continue
-            starts = np.append(0, ends[:-1] + 1)
-            known += group
-            pieces.append(ids)
-            first.append(starts + at)
-            length.append(ends - starts)
-            at += len(ids)
-        for w in alone:
-            ids = self.encode_whole(" " + w)
-            known.append(w)
-            pieces.append(ids)
-            first.append([at])
-            length.append([len(ids)])
-            at += len(ids)
-        self.number.update(zip(known, range(len(self.number), len(self.number) + len(known))))
-        self.ids, self.first, self.length = (np.concatenate(x) for x in (pieces, first, length))
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.number) > self.most_words:
-            self.forget()
-        split = [None if self.odd.search(t) else t.split(" ") for t in texts]
-        words = [w for s in split if s for w in s[1:]]
-        new = set(words).difference(self.number)
-        if new:
-            self.learn(sorted(new))
-        numbers = np.fromiter(map(self.number.__getitem__, words), dtype=np.int64, count=len(words))
-        n = self.length[numbers]
-        ends = np.cumsum(n)
-        ids = self.ids[np.arange(n.sum()) + np.repeat(self.first[numbers] - ends + n, n)]
-        ends = np.append(0, ends)
-        out, at = [], 0
-        for text, s in zip(texts, split):
-            if s is None:
-                out.append(self.encode_whole(text))
-                continue
-            after = at + len(s) - 1
-            out.append(np.concatenate([self.encode_whole(s[0]), ids[ends[at]:ends[after]]]))
-            at = after
-        return out
+        """Ids of each text."""
+        cut = [None if self.others.search(t) else self.pieces.findall(t) for t in texts]
+        self.learn(set().union(*(pieces for pieces in cut if pieces)))
+        return [self.encode_whole(text) if pieces is None else np.frombuffer(b"".join(map(self.young.__getitem__, pieces)), dtype=np.uint32)
+                for text, pieces in zip(texts, cut)]
 
 
-def tokenizer_of_process(file: str) -> WordTokenizer:
-    state = process_state()
-    if getattr(state, "tokenizer_file", None) != file:
-        state.tokenizer, state.tokenizer_file = WordTokenizer(file), file
-    return state.tokenizer
+def tokenizer_of_process(file: str) -> CachingTokenizer:
+    known = process_state("tokenizer")
+    if file not in known:
+        known[file] = CachingTokenizer(file)
+    return known[file]
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, tokens_per_file: int = 1_000_000) -> DataFrame:
@@ -234,11 +204,11 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
 
         size = 0
         for frame in batches:
-            rows = zip(frame["doc_id"].astype("Int64"), frame["text"].fillna(""))
+            rows = zip(frame["doc_id"], frame["text"].fillna(""))
             for group in by_size(rows, lambda r: len(r[1]), 500_000):
                 for (name, _), tokens in zip(group, tokenizer.encode([text for _, text in group])):
                     ids.append(np.append(tokens, np.uint32(end_id)))
-                    names.append(None if name is pd.NA else int(name))
+                    names.append(None if name is None else int(name))
                     size += len(ids[-1])
                     if size >= tokens_per_file:
                         yield finish()
@@ -248,6 +218,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
 
     spark = docs.sparkSession
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = ordered.select(F.col("doc_id").cast("string"), "text")   # pandas would round long numbers beside a null
     ordered.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 

@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0, 1, ... n - 1 modulo 2 ** 64, kept for the process."""
-    known = process_state().__dict__.setdefault("powers", {})
+    known = process_state("words")
     if len(known.get(base, ())) < n:
         out = np.full(max(n, 1 << 20), base, dtype=np.uint64)
         out[0] = 1
@@ -52,7 +52,7 @@ class Words:
 
 
 def split_words(texts: list[bytes], ignored: bytes = b"") -> Words:
-    """Find and hash the words of ``texts``; ``ignored`` bytes count for nothing in a hash."""
+    """Find and hash the words of ``texts``; a hash is the same with and without ``ignored`` bytes."""
     buffer = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     white = np.zeros(256, dtype=bool)
     white[list(WHITE)] = True
@@ -61,9 +61,15 @@ def split_words(texts: list[bytes], ignored: bytes = b"") -> Words:
     start, end = edge[0::2], edge[1::2]
     values = mix(np.arange(1, 257, dtype=np.uint64))
     values[list(WHITE + ignored)] = 0
-    sums = np.zeros(len(buffer) + 1, dtype=np.uint64)
-    np.cumsum(values[buffer] * powers(BASE, len(buffer) + 1)[:-1], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * powers(BASE_INVERSE, len(buffer) + 1)[start])
+    sums, terms = np.zeros(len(buffer) + 1, dtype=np.uint64), values[buffer]
+    power, inverse = (powers(base, len(buffer) + 1) for base in (BASE, BASE_INVERSE))
+    if ignored:   # only the other bytes take a place
+        place = np.cumsum(terms != 0) - (terms != 0)
+        np.cumsum(terms * power[place], out=sums[1:])
+        hashes = mix((sums[end] - sums[start]) * inverse[place[start]])
+    else:
+        np.cumsum(terms * power[:-1], out=sums[1:])
+        hashes = mix((sums[end] - sums[start]) * inverse[start])
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return Words(buffer, start, end, hashes, np.searchsorted(start, bounds))
 
