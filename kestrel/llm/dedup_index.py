@@ -23,7 +23,7 @@ from kestrel.sources.tables import read_table
 LENGTH, SEED = 100, 20
 REACH = LENGTH - SEED          # strings around an anchor start up to so many bytes before it
 WIDTHS = (REACH + 1, 9, 1)     # strings in a context, from anchors down to single strings
-UNIT = "doc_id long, at int, core long, context long"
+UNIT = "row long, at int, core long, context long"
 PIECE, MARGIN = 4_000_000, 2 * LENGTH
 
 
@@ -88,21 +88,21 @@ def find_anchors(group: list[tuple], lengths: list[int]) -> pd.DataFrame:
 
 
 def anchor_contexts(docs: DataFrame) -> DataFrame:
-    """The widest contexts (UNIT) of ``docs`` (doc_id, data)."""
+    """The widest contexts (UNIT) of ``docs`` (row, data)."""
     def run(batches):
         for frame in batches:
             texts = frame["data"].tolist()
             lengths = [len(t) for t in texts]
             for group in by_size(pieces(texts), lambda p: len(p[4]), PIECE):
                 found = find_anchors(group, lengths)
-                found.insert(0, "doc_id", frame["doc_id"].to_numpy()[found.pop("text")])
+                found.insert(0, "row", frame["row"].to_numpy()[found.pop("text")])
                 yield found
 
     return docs.mapInPandas(run, UNIT)
 
 
 def narrower_contexts(docs: DataFrame, wide: int, width: int) -> DataFrame:
-    """Contexts (UNIT) of ``width`` strings that divide those of ``wide`` at ``places`` of ``docs`` (doc_id, data, places)."""
+    """Contexts (UNIT) of ``width`` strings that divide those of ``wide`` at ``places`` of ``docs`` (row, data, places)."""
     def of_text(text: bytes, places) -> list[tuple]:
         at = np.unique(np.asarray(places, dtype=np.int64)[:, None] + np.arange(0, wide, width))
         at = at[(at + width > 0) & (at + LENGTH <= len(text))]
@@ -116,31 +116,31 @@ def narrower_contexts(docs: DataFrame, wide: int, width: int) -> DataFrame:
 
     def run(batches):
         for frame in batches:
-            rows = zip(frame["doc_id"], frame["data"], frame["places"])
+            rows = zip(frame["row"], frame["data"], frame["places"])
             for group in by_size(rows, lambda r: len(r[1]), PIECE):
-                found = [(doc_id, *part) for doc_id, text, places in group for part in of_text(text, places)]
+                found = [(row, *part) for row, text, places in group for part in of_text(text, places)]
                 at, core, context = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
-                yield pd.DataFrame({"doc_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]), "at": at,
+                yield pd.DataFrame({"row": np.repeat([f[0] for f in found], [len(f[1]) for f in found]), "at": at,
                                     "core": core.view(np.int64), "context": context.view(np.int64)})
 
     return docs.mapInPandas(run, UNIT)
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, low, high): byte ranges of ``docs`` (doc_id, data) made of earlier strings."""
+    """(row, low, high): byte ranges of ``docs`` (row, data) made of earlier strings."""
     units, ranges = written(anchor_contexts(docs), "contexts"), None
     for width, narrower in zip(WIDTHS, (*WIDTHS[1:], None)):
         cores = (units.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("least"), F.max("context").alias("most"))
                  .where("n > 1").select("core", (F.col("least") != F.col("most")).alias("split")))
         shared = written(units.join(cores, "core").drop("core"), "shared")
-        runs = shared.groupBy("context").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-        members = shared.join(runs, "context").withColumn("later", F.struct("doc_id", "at") != F.col("first"))
-        members = written(members.where("later or split").select("doc_id", "at", "later"), "runs")
-        found = members.where("later").select("doc_id", F.greatest("at", F.lit(0)).alias("low"), (F.col("at") + (width - 1 + LENGTH)).alias("high"))
+        runs = shared.groupBy("context").agg(F.min(F.struct("row", "at")).alias("first"))
+        members = shared.join(runs, "context").withColumn("later", F.struct("row", "at") != F.col("first"))
+        members = written(members.where("later or split").select("row", "at", "later"), "runs")
+        found = members.where("later").select("row", F.greatest("at", F.lit(0)).alias("low"), (F.col("at") + (width - 1 + LENGTH)).alias("high"))
         ranges = found if ranges is None else ranges.union(found)
         if narrower:
-            places = members.where("not later").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-            units = written(narrower_contexts(docs.join(places, "doc_id").select("doc_id", "data", "places"), width, narrower), "contexts")
+            places = members.where("not later").groupBy("row").agg(F.collect_list("at").alias("places"))
+            units = written(narrower_contexts(docs.join(places, "row").select("row", "data", "places"), width, narrower), "contexts")
     return ranges
 
 
@@ -160,7 +160,22 @@ def cut_ranges(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(text), len(text) - len(kept), spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.mapInPandas(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("string"))   # pandas would round long numbers beside a null
+    return (rows.mapInPandas(run, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary")
+            .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
+
+
+def in_order(data: DataFrame) -> DataFrame:
+    """``data`` (doc_id, data) with ``row``, a different number for each row, ascending with doc_id.
+
+    It is the doc_id itself where that will do.  Otherwise rows are sorted, null ids first and
+    rows of one id by their texts' hashes, and written down with their numbers.
+    """
+    unusable = data.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unusable.isEmpty():
+        return data.withColumn("row", F.col("doc_id").cast("long"))
+    order = [F.col("doc_id"), F.xxhash64("data")]
+    return written(data.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()), "documents")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -168,11 +183,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of LENGTH bytes over it also starts earlier: in a smaller
     doc_id, or earlier in the same document.  Strings never cross documents and are
-    judged on the input.  Null texts are empty.  Doc_ids must be unique and not null.
+    judged on the input.  Null texts are empty.  Rows with a null id come before all
+    others; rows that share an id are documents of their own, in the order of a text hash.
     """
-    data = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
-    ranges = repeated_ranges(data).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
-    return cut_ranges(data.join(ranges, "doc_id", "left").select("doc_id", "data", "ranges"))
+    data = in_order(docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")))
+    ranges = repeated_ranges(data.select("row", "data")).groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    return cut_ranges(data.join(ranges, "row", "left").select("doc_id", "data", "ranges"))
 
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:

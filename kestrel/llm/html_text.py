@@ -39,13 +39,15 @@ SURE_NAMES = frozenset("ad ads advert adverts comment comments disqus replies".s
 FILLERS = frozenset("area block box container form list section slot thread wrapper".split())
 CONTENT = frozenset(("article", "main"))
 HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("h1 p blockquote pre".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "named", "holds", "titled", "headed", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "only_named", "holds", "titled", "headed", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
+        self.only_named = False
         self.named, self.holds, self.titled, self.headed = "", tag in CONTENT, tag == "h1", tag in HEADINGS
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -71,7 +73,8 @@ class TreeBuilder(HTMLParser):
         named = "" if tag in ("body", "article", "main", "h1") else self.boilerplate_name(tag, attrs)
         node = Node(tag, self.open, tag in DROPPED_TAGS or bool(named) or self.is_boilerplate(tag, attrs))
         if named != "sure" and not self.is_boilerplate(tag, attrs):
-            node.named = named
+            node.named = named.removesuffix(" only")
+            node.only_named = named.endswith(" only")
         self.open.parts.append(node)
         if tag in VOID:
             self.closed.append(node)
@@ -118,8 +121,11 @@ class TreeBuilder(HTMLParser):
 
     @staticmethod
     def boilerplate_name(tag, attrs) -> str:
-        """Where an element has a name of boilerplate: "class" or "id", "sure" if no article section is named so, or ""."""
-        found = ""
+        """Where an element has a name of boilerplate: "class" or "id", "sure" if no article section is named so, or "".
+
+        "only" follows if a name says nothing else, as ``sidebar`` does but ``has-sidebar`` does not.
+        """
+        found, only = "", False
         for name, value in attrs:
             if not value or name not in ("class", "id") or name == "id" and tag in HEADINGS:
                 continue
@@ -130,7 +136,8 @@ class TreeBuilder(HTMLParser):
                 if not SURE_NAMES.isdisjoint(words) and (name == "class" or words <= SURE_NAMES | FILLERS):
                     return "sure"
                 found = "class" if "class" in (name, found) else "id"
-        return found
+                only |= words <= DROPPED_NAMES | FILLERS
+        return found + " only" * only
 
 
 def measure(nodes: list[Node]) -> Node:
@@ -156,15 +163,15 @@ def measure(nodes: list[Node]) -> Node:
             body = node
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
-    form = max((n for n in nodes if n.tag == "form" and n.dropped), key=lambda n: n.chars, default=None)
-    if form and form.chars > max(body.chars, 250) and form.link_chars < 0.3 * form.chars:   # it wraps the page's text
-        form.dropped, node = False, form.parent
-        while node is not None:
-            node.chars += form.chars
-            node.tags += form.tags + 1
-            node.link_chars += form.link_chars
-            node.link_tags += form.link_tags
-            node = node.parent
+    for wrapper in nodes:   # inner ones first
+        if wrapper.dropped and wraps_page(wrapper, body):
+            wrapper.dropped, node = False, wrapper
+            while node.parent is not None and not node.dropped:
+                node = node.parent
+                node.chars += wrapper.chars
+                node.tags += wrapper.tags + 1
+                node.link_chars += wrapper.link_chars
+                node.link_tags += wrapper.link_tags
     share = body.link_chars / max(body.chars, 1)
     for node in nodes:
         node.density = density(node, share)
@@ -177,6 +184,16 @@ def holds_article(node: Node) -> bool:
     return node.holds or node.titled and node.chars > 250 and node.link_chars < 0.3 * node.chars
 
 
+def wraps_page(node: Node, body: Node) -> bool:
+    """Whether a form, or an element with a boilerplate word in its name, holds most of the page's text.
+
+    One whose name says nothing else must hold nearly all of it.
+    """
+    least = 10 * body.chars + 250 if node.only_named else max(body.chars, 250 if node.tag == "form" else 0)
+    return ((node.tag == "form" or bool(node.named) and node.tag not in DROPPED_TAGS)
+            and node.chars > least and node.link_chars < 0.3 * node.chars and not inside_content(node))
+
+
 def reads_as_text(node: Node) -> bool:
     """Whether a part of an article that is named like boilerplate is a section of it.
 
@@ -202,8 +219,8 @@ def density(node: Node, body_share: float) -> float:
     return chars / tags * (math.log(ratio) / base if base > 1e-9 else 1.0)
 
 
-def main_parts(nodes: list[Node]) -> list[Node]:
-    """The subtrees that hold the main text, in page order."""
+def main_parts(nodes: list[Node]) -> list[Node | str]:
+    """The subtrees and loose texts that make up the main text, in page order."""
     body = measure(nodes)
     hidden = set()
     for node in reversed(nodes):   # parents first
@@ -212,26 +229,43 @@ def main_parts(nodes: list[Node]) -> list[Node]:
     shown = [n for n in nodes if n not in hidden]
     if not shown:
         return []
-    best = max(shown, key=lambda n: n.density_sum)
+    best = max(shown, key=lambda n: (n.density_sum, n.chars))
     path = [best]
     while path[-1].parent is not None and path[-1] is not body:
         path.append(path[-1].parent)
     whole = [n for n in path if n.tag in CONTENT]
     if whole:   # a marked article is the text as a whole
-        return [next((n for n in whole if n.tag == "article"), whole[0])]
-    if best is body or len(path) < 2:
-        return [best]
-    threshold, found, left = min(n.density for n in path[:-1]), [], [body]
+        chosen = next((n for n in whole if n.tag == "article"), whole[0])
+        least = min(n.density for n in path[:path.index(chosen) + 1])
+        others = {n for n in chosen.parent.parts if not isinstance(n, str) and n.tag == "article" == chosen.tag and not n.dropped
+                  and n.density >= least and n.link_chars < 0.3 * n.chars}
+        return [n for n in chosen.parent.parts if n is chosen or n in others]
+    articles = [n for n in shown if n.tag == "article" and n.parent is best and n.link_chars < 0.3 * n.chars]
+    if articles:   # several side by side
+        return [n for n in best.parts if n in articles]
+    threshold, found, left = min((n.density for n in path[:-1]), default=body.density), [], [body]
     while left:
         node = left.pop()
         if node is not body and node.density >= threshold and (node in path or node.tag in BLOCKS):
             found.append(node)
         else:
             left += [p for p in reversed(node.parts) if not isinstance(p, str) and not p.dropped]
-    return found or [best]
+    return with_neighbours(found) if found else [best]
+
+
+def with_neighbours(found: list[Node]) -> list[Node | str]:
+    """``found`` with the loose texts and plain paragraphs that stand beside them, in page order."""
+    out, seen = [], set()
+    for node in found:
+        if node.parent in seen:
+            continue
+        seen.add(node.parent)
+        out += [p for p in node.parent.parts if isinstance(p, str) or p in found or not p.dropped and (
+            p.tag not in BLOCKS or p.tag in PARAGRAPHS) and p.link_chars < 0.3 * max(p.chars, 1)]
+    return out
 
 
-def block_text(parts: list[Node]) -> str:
+def block_text(parts: list[Node | str]) -> str:
     """Text of the subtrees: a line for each block, white space within it made one space."""
     blocks, line, left = [], [], [p for p in reversed(parts)]
     while left:

@@ -68,8 +68,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), volume:
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as its plan says, with the columns of ``docs``."""
-    plan = mixing_plan(docs, **options).where("copies > 0")
-    return plan.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))   # whatever else its columns are called
+    plan = mixing_plan(rows, **options).where("copies > 0")
+    return plan.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

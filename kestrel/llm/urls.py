@@ -60,25 +60,24 @@ def path_templates(paths: DataFrame, min_share: float = 0.05) -> DataFrame:
         "branch": F.array_join(F.slice("parts", 1, F.greatest(F.size("parts") - 2, F.lit(1))), "/")}).drop("parts")
 
 
-def judge_templates(templates: DataFrame, prior_weight: float = 4.0, significance: float = 1.96) -> DataFrame:
+def judge_templates(templates: DataFrame, prior_share: float = 0.25, prior_weight: float = 4.0, significance: float = 1.96) -> DataFrame:
     """Smoothed share of urls labelled bad, ``bad_share``, for every (host, template).
 
-    ``templates`` counts urls ``n`` and bad ones ``n_bad``; a url without a label is
-    no evidence against its template.  A template keeps its own counts only if they
-    differ significantly from its branch; otherwise the branches are merged.  Shares
-    are smoothed towards the same template's share on all hosts of the site (the
-    last two labels of the host), and those towards the overall share.
+    ``templates`` counts labelled urls, ``n_labelled``, and the bad ones of them, ``n_bad``.
+    A template with labels keeps its own counts only if they differ significantly from its
+    branch; otherwise the branches are merged.  Shares are smoothed towards the same template's
+    share on all hosts of the site (the last two labels of the host), and those towards
+    ``prior_share``, so a template about which nothing is known is good.
     """
-    n, n_bad = F.sum("n"), F.sum("n_bad")
+    n, n_bad = F.sum("n_labelled"), F.sum("n_bad")
     site = F.substring_index("host", ".", -2)
     own = templates.groupBy("host", "branch", "template").agg(n.alias("n"), n_bad.alias("n_bad")).withColumn("site", site)
-    branch = own.groupBy("host", "branch").agg(n.alias("branch_n"), n_bad.alias("branch_bad"))
-    overall = own.agg((n_bad / F.greatest(n, F.lit(1))).alias("base"))
-    on_site = own.groupBy("site", "template").agg(n.alias("site_n"), n_bad.alias("site_bad")).join(F.broadcast(overall)).select(
-        "site", "template", ((F.col("site_bad") + prior_weight * F.col("base")) / (F.col("site_n") + prior_weight)).alias("prior"))
+    branch = own.groupBy("host", "branch").agg(F.sum("n").alias("branch_n"), F.sum("n_bad").alias("branch_bad"))
+    on_site = own.groupBy("site", "template").agg(((F.sum("n_bad") + prior_weight * prior_share) / (F.sum("n") + prior_weight)).alias("prior"))
     expected = (F.col("branch_bad") + 1) / (F.col("branch_n") + 2)
-    differs = F.abs(F.col("n_bad") / F.col("n") - expected) > significance * F.sqrt(expected * (1 - expected) / F.col("n"))
-    bad, of = (F.when(differs, F.col(a)).otherwise(F.col(b)) for a, b in (("n_bad", "branch_bad"), ("n", "branch_n")))
+    n = F.col("n")
+    differs = F.abs(F.col("n_bad") - expected * n) > significance * F.sqrt(expected * (1 - expected) * n)
+    bad, of = (F.when(differs | (n == 0), F.col(a)).otherwise(F.col(b)) for a, b in (("n_bad", "branch_bad"), ("n", "branch_n")))
     return own.join(branch, ["host", "branch"]).join(on_site, ["site", "template"]).select(
         "host", "template", ((bad + prior_weight * F.col("prior")) / (of + prior_weight)).alias("bad_share"))
 
@@ -86,8 +85,8 @@ def judge_templates(templates: DataFrame, prior_weight: float = 4.0, significanc
 def filter_urls(pages: DataFrame, rules=RULES, threshold: float = 0.5, **options) -> DataFrame:
     """``pages`` (with ``url``) plus host, path, rule, template, bad_share and verdict.
 
-    Urls that a block rule covers are the labelled bad ones.  A url without a rule is
-    blocked when more than ``threshold`` of its template's urls are bad, after smoothing.
+    Urls that a rule covers are the labelled ones: bad if it is a block rule.  A url without
+    a rule is blocked when more than ``threshold`` of its template's urls are bad, after smoothing.
     Null urls have empty host and path, and are judged like any other.  Columns of
     ``pages`` with one of the new names are replaced.
     """
@@ -96,7 +95,8 @@ def filter_urls(pages: DataFrame, rules=RULES, threshold: float = 0.5, **options
     named = pages.withColumns({"host": host, "path": path})
     named = named.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("rule").isin([rule for verdict, rule in rules if verdict == "block"]), F.lit(False))
-    paths = named.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(blocked.cast("long")).alias("n_bad"))
+    paths = named.groupBy("host", "path").agg(F.count("*").alias("n"), F.count("rule").alias("n_labelled"),
+                                              F.sum(blocked.cast("long")).alias("n_bad"))
     templates = path_templates(paths)
     known = templates.select("host", "path", "template").join(judge_templates(templates, **options), ["host", "template"])
     verdict = F.when(blocked | (F.col("rule").isNull() & (F.col("bad_share") > threshold)), "block").otherwise("allow")

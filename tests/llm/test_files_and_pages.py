@@ -89,6 +89,25 @@ def test_sections_of_an_article_named_like_boilerplate():
     assert got.split("\n") == ["Title", "Related", words, "Impact", "Header files", "One short line.", words]
 
 
+WORDS = ("some words " * 60).strip()
+LINKS = "<ul>" + "<li><a href='#'>a link</a></li>" * 20 + "</ul>"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<body>{LINKS}<div class='story-with-sidebar'><p>{WORDS}</p></div></body>", WORDS),
+    (f"<body><div id='menu-recipes'><p>short text</p></div></body>", "short text"),
+    (f"<body class='has-sidebar'><div class='has-sidebar'><div id='menu-recipes'><p>{WORDS}</p><p>{WORDS}</p></div></div>{LINKS}</body>", f"{WORDS}\n{WORDS}"),
+    (f"<body><div><p>{WORDS}</p></div><div class='sidebar'><p>{WORDS}</p><p>{WORDS}</p></div></body>", WORDS),
+    ("First line<br>Second line", "First line Second line"),
+    ("just text", "just text"),
+    (f"<body><article><p>One {WORDS}</p></article><article><p>Two {WORDS}</p></article><article><a href='#'>teaser</a></article></body>",
+     f"One {WORDS}\nTwo {WORDS}"),
+    (f"<body>Loose text<div><p>{WORDS}</p><p>{WORDS}</p></div><p>The end.</p></body>", f"Loose text\n{WORDS}\n{WORDS}\nThe end."),
+])
+def test_text_without_a_marked_article(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")

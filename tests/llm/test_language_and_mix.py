@@ -74,6 +74,17 @@ def test_mix_targets_and_copies(spark):
     assert again.columns == docs.columns and again.count() == sum(r.copies for r in plan)
 
 
+def test_mix_keeps_columns_with_names_of_its_own(spark):
+    docs = spark.createDataFrame([(i, "a", "w " * 5, "mine", 7.5, None) for i in range(20)],
+                                 "doc_id long, source string, text string, size string, target double, copies string")
+    assert {tuple(r)[3:] for r in mixing.mix_sources(docs).collect()} == {("mine", 7.5, None)}
+
+
+def test_many_languages(spark):
+    rows = [(i, f"{chr(0x4E00 + i % 80)}a " * 50, f"l{i % 80}") for i in range(160)]
+    assert len(language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages) == 80
+
+
 def test_url_parts_rules_and_templates(spark):
     named = {"https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
              "http://blog.example.com/en/1": ("blog.example.com", "/en/1", "example.com/en/", "block"),

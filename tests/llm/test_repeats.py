@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 from kestrel.llm import decontaminate, dedup_index, near_duplicates, search
+from kestrel.llm.words import split_words
 
 
 def words(rng, n):
@@ -46,6 +47,26 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_ids_come_back_as_given(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(2 ** 60 + 1, passage), (None, passage), (2 ** 60 + 2, "other words altogether"), (None, None), (5, "five " + passage), (5, "x " * 20 + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = sorted((i for i, _ in rows), key=str)
+    groups = near_duplicates.group_near_duplicates(docs, size=4).collect()
+    assert sorted((r.doc_id for r in groups), key=str) == ids
+    assert {r.doc_id: r.component_id for r in groups if r.doc_id} == {2 ** 60 + 1: 5, 2 ** 60 + 2: 2 ** 60 + 2, 5: 5}
+    cut = dedup_index.remove_repeats(docs).collect()
+    assert sorted((r.doc_id for r in cut), key=str) == ids
+    kept = {(r.doc_id, r.n_bytes): r.n_removed for r in cut}
+    n = len(passage)
+    assert kept == {(None, n): 0, (None, 0): 0, (2 ** 60 + 1, n): n, (2 ** 60 + 2, 22): 0, (5, n + 5): n, (5, n + 40): n}
+
+
+def test_signs_around_words_count_for_nothing():
+    found = split_words([b'(foo "foo" foo, f.oo -foo', b"foo"], b'()",.').hashes
+    assert found[0] == found[1] == found[2] == found[3] == found[5] != found[4]
+
+
 def test_repeated_bytes(spark):
     rows = [(i, t) for i, t in corpus(2)] + [(500, "é" * 120 + "tail"), (501, "é" * 49 + "x"), (502, "é" * 60)]
     seen, want = set(), {}
