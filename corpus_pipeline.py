@@ -7,6 +7,7 @@ Parquet and read back as the next stage's ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm import decontaminate, language, mixing, near_duplicates, token_files
 from kestrel.llm.runtime import shared_folder
@@ -20,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = language.train(docs)
     if models is None:
         return docs
-    identified = language.identify_languages(docs, models)
-    return identified.where("language.accepted").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))   # whatever else its columns are called
+    return language.identify_languages(rows, models).where("language.accepted").select("row.*")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
