@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.config import PAYLOAD_FIELDS
+from kestrel.config import API_SOURCE, PAYLOAD_FIELDS
 from kestrel.plans.storage import as_dates
 from kestrel.session import warehouse_dir
 from kestrel.sources import api, tables
+from kestrel.sources.bronze import only_dates
+from kestrel.sources.folders import clear_stale_folders
 
 INGEST_COLUMNS = (*PAYLOAD_FIELDS, "_country", "_source", "_ingested_at", "source_key")
 
 
+LANDING_KEYS = ("_source", "_country", "batch_date")
+
+
 def paged_source(spark: SparkSession, root: str) -> DataFrame:
     """Pages that count, with their result counts."""
     return api.paged_source(tables.api_pages(spark, root)).select(*api.PAGE_COLUMNS)
@@ -30,7 +35,8 @@ def ingest_rows(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 def run_ingest(pages: DataFrame, warehouse: str, dates=None, counts: dict | None = None) -> DataFrame:
     """Land the run dates' kept results as Bronze JSON, one folder set per
-    source, country and date, replacing those folders on a rerun.
+    source, country and date, replacing those folders on a rerun.  Folders of
+    these dates that no longer have rows are emptied.
 
     The files keep every field of the API result (the flat business fields
     replace the nested ones); returned rows carry the Bronze fields only.
@@ -51,7 +57,9 @@ def run_ingest(pages: DataFrame, warehouse: str, dates=None, counts: dict | None
                                  for i, d in enumerate(run_dates)])
     (out.hint("rebalance", "_source", "_country", "batch_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_source", "_country", "batch_date").text(f"{warehouse}/bronze"))
+     .partitionBy(*LANDING_KEYS).text(f"{warehouse}/bronze"))
+    landed = pages.sparkSession.read.schema("_source string, _country string, batch_date date").json(f"{warehouse}/bronze")
+    clear_stale_folders(only_dates(landed.where(F.col("_source") == API_SOURCE), run_dates or None), out, f"{warehouse}/bronze", LANDING_KEYS)
     if counts is not None and run_dates:
         try:
             got = obs.get
@@ -85,6 +93,11 @@ def ingestion_summary(spark: SparkSession, root: str, dates=None) -> DataFrame:
     return api.ingestion_summary(landed, run_dates)
 
 
+def search_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl the recorded answers of the search API, every run for itself."""
+    return api.replay_crawl(tables.api_pages(spark, root))
+
+
 def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return api.page_fetch_health(tables.api_pages(spark, root))
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.config import SILVER_COLUMNS
 from kestrel.operators import clean
@@ -20,11 +21,14 @@ from kestrel.session import warehouse_dir
 from kestrel.sources import tables
 from kestrel.sources.queue import reingest_pending
 from kestrel.sources.bronze import bronze_scan as scan_bronze
-from kestrel.sources.bronze import only_dates
+from kestrel.sources.bronze import landed_bronze, only_dates
 
 QUARANTINE_COLUMNS = ("source_key", "id", "country", "title", "description", "salary_max",
                       "rejection_reason", "quarantined_at")
 QUARANTINE_TABLE = ("batch_date", *QUARANTINE_COLUMNS)
+SILVER_SCHEMA = T.StructType([T.StructField(c, {
+    "batch_date": T.DateType(), "salary_min": T.DoubleType(), "salary_max": T.DoubleType(), "ingested_at": T.TimestampType(),
+    "processed_at": T.TimestampType(), "is_remote": T.BooleanType()}.get(c, T.StringType())) for c in SILVER_COLUMNS])
 
 
 class EmptyBatchError(RuntimeError):
@@ -72,8 +76,11 @@ def _tagged(spark, root, dates=None, clock=None) -> DataFrame:
 
 
 def validate_split(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
-    """Rejected rows of the run dates with their first failing reason."""
-    return clean.quarantined(_tagged(spark, root, dates, clock), clock).select(*QUARANTINE_COLUMNS)
+    """Rejected rows of the run dates with their first failing reason, as written to the quarantine."""
+    rejected = clean.quarantined(_tagged(spark, root, dates, clock), clock).select(*QUARANTINE_TABLE)
+    path, dates = silver_paths(warehouse_dir(spark, root))[1], chosen_dates(dates, tables.bronze(spark, root))
+    replace_dates(rejected, path, dates)
+    return read_dates(spark, path, rejected.schema, dates).select(*QUARANTINE_COLUMNS)
 
 
 def silver_rows(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
@@ -188,6 +195,21 @@ def run_silver(bronze: DataFrame, warehouse: str, dates=None, clock=None,
     return out
 
 
+def silver_from_landed(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
+    """Silver of each run date from the Bronze files that its ingest lands, not from a Bronze table.
+
+    The pages' results are landed as JSON first, and only what the files hold is cleaned.
+    Lines that cannot be read are rejected with the rows that lack a title.  Files, Silver
+    and quarantine lie in a folder of their own; every run date is replaced as a whole.
+    """
+    from kestrel.plans.ingest import run_ingest
+    home = f"{warehouse_dir(spark, root)}/from_landed"
+    landed = run_ingest(tables.api_pages(spark, root), home, dates)
+    dates = chosen_dates(dates, landed)
+    run = run_silver(landed_bronze(spark, f"{home}/bronze", dates), home, dates, clock, fail_on_empty=False)
+    return run.silver.select(*SILVER_COLUMNS)
+
+
 def silver_with_requeued(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
     """Silver of each run date from Bronze and the pending queue records of that date.
 

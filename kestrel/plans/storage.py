@@ -34,7 +34,9 @@ def read_dates(spark: SparkSession, path: str, schema: T.StructType,
     """Read a date-partitioned table (empty when it does not exist yet)."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if dates is not None:
         df = df.where(F.col(column).isin(*[F.lit(d) for d in dates]))

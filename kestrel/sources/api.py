@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from collections.abc import Callable
+import time
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -74,8 +76,9 @@ def flatten_results(kept: DataFrame) -> DataFrame:
     area = F.try_variant_get(loc, "$.area", "array<string>")
     last_area = F.when(F.size(area) > 0, F.element_at(area, -1))
     idv = field(e, "id")
-    id_text = (F.when(json_type(idv) == "string", F.try_variant_get(idv, "$", "string"))
-               .when(json_type(idv) == "number", F.try_variant_get(idv, "$", "string")))
+    id_type = json_type(idv)
+    id_text = (F.when(id_type.isin("string", "number"), F.try_variant_get(idv, "$", "string"))
+               .when(id_type.isin("boolean", "array", "object"), F.to_json(idv)))
     return el.select(
         "run_id", "country", "fetch_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
         id_text.alias("id"),
@@ -165,16 +168,41 @@ def payload_schema_drift(pages: DataFrame, known=PAYLOAD_FIELDS) -> DataFrame:
     ).withColumn("in_bronze", F.col("field").isin(*known))
 
 
+RETRY_STATUS = (429, 500, 502, 503, 504)
+
+
+def crawl(fetch: Callable[[int], tuple[int, str | None]], max_pages: int = MAX_PAGES, retries: int = 3,
+          wait: Callable[[float], None] = time.sleep, first_wait: float = 1.0) -> Iterator[tuple]:
+    """Ask for pages 1, 2, ... in order; yield (page, attempt, status, body, last) for every request.
+
+    ``fetch(page)`` gives status and body, or raises OSError when the connection fails; the status
+    is then None.  Failed connections and RETRY_STATUS are tried again, up to ``retries`` times,
+    each time after twice the wait.  ``last`` marks a page's final answer.  The crawl ends after the
+    first page whose final answer holds no results.
+    """
+    for page in range(1, max_pages + 1):
+        for attempt in range(1, retries + 2):
+            try:
+                status, body = fetch(page)
+            except OSError:
+                status, body = None, None
+            last = attempt > retries or status is not None and status not in RETRY_STATUS
+            yield page, attempt, status, body, last
+            if last:
+                break
+            wait(first_wait * 2 ** (attempt - 1))
+        if status != 200 or not count_results(body):
+            return
+
+
 def fetch_pages(spark, requests: DataFrame, fetch_page: Callable[[str, str, int], tuple[int, str]],
-                max_pages: int = MAX_PAGES, retries: int = 3,
-                retry_status=(429, 500, 502, 503, 504)) -> DataFrame:
+                max_pages: int = MAX_PAGES, retries: int = 3, wait: Callable[[float], None] = time.sleep) -> DataFrame:
     """Call the search API for each (run_id, country, query) request row.
 
     ``fetch_page(country, query, page) -> (status, body)`` is the caller's
-    HTTP client.  Pages of one request are fetched in order and stop at the
-    first empty or failed page; retryable statuses are retried.  Requests are
+    HTTP client; see ``crawl`` for retries.  Requests are
     spread over tasks, so those of one country fetch in parallel too.  Output rows follow
-    the api_pages layout, one per attempt.
+    the api_pages layout, one per attempt; a failed connection has no status.
     """
     schema = ("fetch_id bigint, run_id bigint, country string, query string, page int, "
               "attempt int, status int, fetched_at timestamp, body string")
@@ -183,30 +211,55 @@ def fetch_pages(spark, requests: DataFrame, fetch_page: Callable[[str, str, int]
         for pdf in batches:
             out = []
             for req in pdf.itertuples(index=False):
-                for page in range(1, max_pages + 1):
-                    status, body = None, None
-                    for attempt in range(1, retries + 2):
-                        try:
-                            status, body = fetch_page(req.country, req.query, page)
-                        except OSError:
-                            status, body = 599, None
-                        out.append((req.run_id * 100 + page * 10 + attempt, req.run_id, req.country,
-                                    req.query, page, attempt, status,
-                                    _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), body))
-                        if status not in retry_status:
-                            break
-                    if status != 200 or not _has_results(body):
-                        break
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+                for page, attempt, status, body, _ in crawl(lambda page: fetch_page(req.country, req.query, page), max_pages, retries, wait):
+                    out.append((req.run_id * 100 + page * 10 + attempt, req.run_id, req.country, req.query, page, attempt, status,
+                                _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), body))
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")]).astype({"status": "Int32"})
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))   # given outright, or so few rows would be merged into one task
     return requests.repartition(tasks, "run_id").mapInPandas(run, schema)
 
 
-def _has_results(body: str | None) -> bool:
+def replay_crawl(pages: DataFrame, max_pages: int = MAX_PAGES, retries: int = 3) -> DataFrame:
+    """What a crawl of each run gets when ``pages`` answers in the place of the search API.
+
+    The k-th request for a page gets the row with attempt k, of several the one with the greatest
+    fetch_id; without such a row the connection fails.  One row per page asked for: requests, the
+    last status, whether the page is kept and its number of results.  Only the answers that a
+    crawl can ask for are gathered, so a run is never more than a few rows.
+    """
+    asked = pages.where(F.col("page").between(1, max_pages) & F.col("attempt").between(1, retries + 1))
+    answers = asked.groupBy("run_id", "page", "attempt").agg(F.max_by(F.struct("status", "body"), "fetch_id").alias("answer"))
+    runs = (pages.select("run_id").distinct().join(
+        answers.groupBy("run_id").agg(F.collect_list(F.struct("page", "attempt", "answer.*")).alias("answers")), "run_id", "left"))
+
+    def run(batches):
+        for frame in batches:
+            out = []
+            for run_id, found in zip(frame["run_id"], frame["answers"]):
+                known = {(a["page"], a["attempt"]): (a["status"], a["body"]) for a in (found if found is not None else ())}
+                requests = Counter()
+
+                def fetch(page):
+                    requests[page] += 1
+                    if (page, requests[page]) not in known:
+                        raise ConnectionError(page)
+                    return known[page, requests[page]]
+
+                for page, attempt, status, body, last in crawl(fetch, max_pages, retries, wait=lambda seconds: None):
+                    if last:
+                        results = count_results(body) if status == 200 else 0
+                        out.append((run_id, page, attempt, status, results > 0, results))
+            yield pd.DataFrame(out, columns=["run_id", "page", "requests", "status", "kept", "results"]).astype({"status": "Int32"})
+
+    return runs.mapInPandas(run, "run_id bigint, page int, requests bigint, status int, kept boolean, results bigint")
+
+
+def count_results(body: str | None) -> int:
+    """Elements of a readable page's results array; 0 for any other body."""
     try:
         parsed = json.loads(body) if body else None
     except ValueError:
-        return False
-    return isinstance(parsed, dict) and isinstance(parsed.get("results"), list) \
-        and len(parsed["results"]) > 0
+        return 0
+    results = parsed.get("results") if isinstance(parsed, dict) else None
+    return len(results) if isinstance(results, list) else 0

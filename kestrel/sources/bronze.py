@@ -38,12 +38,13 @@ def bronze_scan(bronze: DataFrame, dates: Iterable | None = None) -> DataFrame:
     return df.select(*cols, "source_key", F.col("batch_date").cast("date").alias("batch_date"))
 
 
-def read_bronze_json(spark, path: str) -> DataFrame:
-    """Read landed Bronze JSON (arrays or JSON Lines) under the fixed schema.
+def landed_bronze(spark, path: str, dates: Iterable | None = None) -> DataFrame:
+    """Bronze records from the files that ingest landed under ``path``, as ``bronze_scan`` gives them.
 
-    Unknown fields are dropped; a value of the wrong type becomes NULL.  The
-    landing file is kept as ``source_key``.
+    ``landed_file`` names the file a record came from.  A line that is no JSON object of this
+    form is kept in ``unreadable``, with its fields NULL.  Further fields are dropped.
     """
-    df = (spark.read.schema(BRONZE_SCHEMA).option("mode", "PERMISSIVE")
-          .option("multiLine", "false").json(path))
-    return df.withColumn("source_key", F.col("_metadata.file_path"))
+    schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("source_key", T.StringType()),
+                           T.StructField("unreadable", T.StringType()), T.StructField("batch_date", T.DateType())])
+    rows = spark.read.schema(schema).option("columnNameOfCorruptRecord", "unreadable").json(path)
+    return only_dates(rows, dates).select("*", F.col("_metadata.file_path").alias("landed_file"))

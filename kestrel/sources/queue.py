@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.config import BRONZE_DOUBLE_FIELDS, BRONZE_FIELDS
 from kestrel.functions.json import field, json_type, number_or_null, strict_object
 from kestrel.operators.clean import clean_country
+from kestrel.sources.bronze import only_dates
+from kestrel.sources.folders import clear_stale_folders
 
 
 def _body(queue: DataFrame) -> DataFrame:
@@ -64,15 +69,23 @@ def queued_records(queue: DataFrame) -> DataFrame:
                                number_or_null(composite).alias("composite"))
 
 
-def write_envelopes(envelopes: DataFrame, root: str) -> None:
+def write_envelopes(envelopes: DataFrame, root: str, dates: Iterable) -> None:
     """Write envelopes as JSON Lines under <root>/feedback_date=<d>/source=<s>/.
 
-    Only the (date, source) folders present are replaced; within them one
-    object per queue key survives, so a repeated key overwrites.  The body
+    The folders of ``dates`` are replaced, also where no envelope is left; within them one
+    object per queue key survives, of several the greatest as text, so reruns agree.  The body
     keeps every envelope field, the folder columns are copies.
     """
-    latest = envelopes.dropDuplicates(["queue_key"])
-    (latest.withColumn("feedback_date", F.col("_feedback_date"))
-     .withColumn("source", F.coalesce(F.col("_source"), F.lit("unknown")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    body = F.struct(*[c for c in envelopes.columns if c != "queue_key"])
+    latest = (envelopes.groupBy("queue_key").agg(F.max_by(body, F.to_json(body)).alias("body"))
+              .select("queue_key", "body.*").select(*envelopes.columns))
+    rows = (latest.withColumn("feedback_date", F.col("_feedback_date").cast("date"))
+            .withColumn("source", F.coalesce(F.col("_source"), F.lit("unknown"))))
+    try:
+        stored = envelopes.sparkSession.read.schema("feedback_date date, source string").json(root)
+        clear_stale_folders(only_dates(stored, dates, "feedback_date"), rows, root, ("feedback_date", "source"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feedback_date", "source").json(root))

@@ -87,7 +87,7 @@ def merge_silver_batch(batch: DataFrame, batch_id: int, silver_path: str, quaran
     new = clean.keep_newest(clean.valid(tagged)).select(*SILVER_STREAM_COLUMNS)
     stored = read_dates(spark, silver_path, SILVER_STREAM_SCHEMA, dates).select(*SILVER_STREAM_COLUMNS)
     merged = clean.keep_newest(stored.unionByName(new)).select(*SILVER_STREAM_COLUMNS).checkpoint()
-    replace_dates(merged, silver_path, dates, ("batch_date", "country"))
+    replace_dates(merged, silver_path, dates)   # by date alone: a folder name cannot tell a blank country from none
     return dates
 
 

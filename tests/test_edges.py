@@ -15,7 +15,7 @@ from kestrel.operators.embed import HashingEncoder, embed_distinct, embed_postin
 from kestrel.plans import ingest, scoring
 from kestrel.sources import api
 from kestrel.session import warehouse_dir
-from kestrel.sources.bronze import read_bronze_json
+from kestrel.sources.bronze import landed_bronze
 
 
 def test_requests_of_one_country_are_fetched_by_several_tasks(spark):
@@ -38,7 +38,7 @@ def test_fetch_pages_retries_and_stops(spark):
 
     requests = spark.createDataFrame([(1, "us", "data"), (2, "gb", "data")],
                                      "run_id bigint, country string, query string")
-    pages = api.fetch_pages(spark, requests, fetch).collect()
+    pages = api.fetch_pages(spark, requests, fetch, wait=lambda seconds: None).collect()
     us = sorted((r.page, r.attempt, r.status) for r in pages if r.country == "us")
     assert us == [(1, 1, 429), (1, 2, 200), (2, 1, 200), (3, 1, 200)]
     kept = api.paged_source(spark.createDataFrame(pages)).collect()
@@ -54,7 +54,7 @@ def test_landed_bronze_keeps_unknown_fields_and_reads_back(spark, data_dir, fres
     sample = json.loads(landed.first().value)
     assert {"id", "title", "_ingested_at", "source_key"} <= set(sample)
     assert "adref" in sample or "category" in sample or "created" in sample
-    back = read_bronze_json(spark, f"{wh}/bronze")
+    back = landed_bronze(spark, f"{wh}/bronze")
     assert back.count() == rows.count()
     assert set(back.columns) >= {"id", "title", "salary_min", "source_key", "_country"}
     assert back.where(F.col("source_key").isNull()).count() == 0
