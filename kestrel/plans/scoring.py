@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from kestrel.config import CAP_RECORDS, JUDGE_SAMPLE_SIZE, JUDGE_SEED, SIMILARITY_THRESHOLD
 from kestrel.operators import evaluation as ev
-from kestrel.operators import judge, rules, similarity
+from kestrel.operators import judge, rules, similarity, word_encoder
 from kestrel.operators.embed import embed_distinct, embed_postings
 from kestrel.plans.report import report
 from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_dates, run_silver, silver_rows
@@ -359,6 +359,14 @@ def embed_texts(spark: SparkSession, root: str, dates=None, encoder=None) -> Dat
     return embed_distinct(texts, encoder)
 
 
+def learned_encoder(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Learn an encoder from the postings' texts, keep its word weights, and encode each distinct text with it."""
+    texts = embedding_text(spark, root, dates).groupBy("text").agg(F.count("*").alias("postings"))
+    path = f"{warehouse_dir(spark, root)}/word_weights"
+    word_encoder.learn_weights(texts).write.mode("overwrite").parquet(path)
+    return word_encoder.encode(texts, spark.read.parquet(path))
+
+
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 
