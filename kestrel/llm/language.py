@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.runtime import by_size, process_state
+from kestrel.llm.runtime import by_size, process_state, written
 from kestrel.llm.words import BASE, MIX
 from kestrel.sources.tables import read_table
 
@@ -207,7 +207,8 @@ def training_sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     A cheap count first tells what share of each language is needed, so only
     about as many texts as wanted are shuffled.
     """
-    counts = labelled.groupBy("lang").agg((1.5 * texts_per_language / F.count("*")).alias("_share"))
+    # Written first, so that Spark knows how few they are and need not shuffle all texts.
+    counts = written(labelled.groupBy("lang").agg((1.5 * texts_per_language / F.count("*")).alias("_share")), "languages")
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     order = Window.partitionBy("lang").orderBy("_draw", "doc_id", F.xxhash64("text"))
     return (labelled.withColumn("_draw", draw).join(counts, "lang").where(F.col("_draw") <= F.col("_share"))
@@ -241,7 +242,7 @@ def train(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20
 
     Uses at most ``texts_per_language`` texts of each language, and of a longer one
     ``longest_text`` characters from its first letter on, so the model's size has a bound
-    and every labelled language gets a model; four in five texts give
+    per language and every labelled one gets a model; four in five texts give
     the counts, the others the limits.  A text is rejected beyond three times the
     largest surprise seen in calibration (8 spreads at least), so mixed texts pass.  None without any
     labelled text that has a letter.
