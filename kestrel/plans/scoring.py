@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from kestrel.config import CAP_RECORDS, JUDGE_SAMPLE_SIZE, JUDGE_SEED, SIMILARITY_THRESHOLD
 from kestrel.operators import evaluation as ev
-from kestrel.operators import judge, rules, similarity, word_encoder
+from kestrel.operators import judge, judge_estimate, rules, similarity, word_encoder
 from kestrel.operators.embed import embed_distinct, embed_postings
 from kestrel.plans.report import report
 from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_dates, run_silver, silver_rows
@@ -59,15 +59,15 @@ def evaluate_adhoc(spark: SparkSession, root: str) -> DataFrame:
     return rules.evaluate_adhoc(tables.bronze(spark, root))
 
 
-def _eval_path(warehouse: str) -> str:
+def evaluation_path(warehouse: str) -> str:
     return f"{warehouse}/evaluation"
 
 
 def _write_evaluations(rows: DataFrame, warehouse: str, dates, clock) -> DataFrame:
     spark = rows.sparkSession
     stamped = rows.select(*ev.EVAL_COLUMNS, F.lit(clock).cast("timestamp").alias("evaluated_at"))
-    replace_dates(stamped, _eval_path(warehouse), dates)
-    return read_dates(spark, _eval_path(warehouse), stamped.schema, dates)
+    replace_dates(stamped, evaluation_path(warehouse), dates)
+    return read_dates(spark, evaluation_path(warehouse), stamped.schema, dates)
 
 
 def heuristic_job(spark: SparkSession, root: str, dates=None, clock=None) -> DataFrame:
@@ -184,7 +184,7 @@ def similarity_from_silver(spark: SparkSession, root: str, dates=None, encoder=N
 
 def _evaluations_to_update(spark, root, warehouse: str, dates, clock) -> DataFrame:
     """Stored evaluation rows of the run dates; a date that has none gets its rule scores."""
-    stored = read_dates(spark, _eval_path(warehouse), EVAL_SCHEMA, dates).select(*ev.EVAL_COLUMNS)
+    stored = read_dates(spark, evaluation_path(warehouse), EVAL_SCHEMA, dates).select(*ev.EVAL_COLUMNS)
     missing = sorted(set(dates) - set(distinct_dates(stored)))
     if not missing:
         return stored
@@ -260,6 +260,20 @@ def judge_cache_hits(spark: SparkSession, root: str, dates=None) -> DataFrame:
         F.coalesce(F.col("postings") - F.col("recorded"), zero).alias("live"))
 
 
+def judge_estimates(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """The judge's score of every Silver posting where it is known, and an estimate learned from the others' verdicts.
+
+    Verdicts of all dates teach, also with ``dates`` given.  The error on judged postings is reported.
+    """
+    v = judge.current_verdicts(tables.judge_replies(spark, root)).where("status = 'ok'").select(*judge.VERDICT_KEY, "score").alias("v")
+    s = silver_rows(spark, root).alias("s")
+    same = ((F.col("s.batch_date") == F.col("v.batch_date")) & (F.col("s.id") == F.col("v.record_id"))
+            & F.col("s.country").eqNullSafe(F.col("v.country")))
+    estimates = judge_estimate.estimate_scores(s.join(v, same, "left").select("s.*", F.col("v.score").alias("known_score"))).checkpoint()
+    report("judge estimates", judge_estimate.estimate_error(estimates))
+    return only_dates(estimates, as_dates(dates))
+
+
 def attach_verdict(spark: SparkSession, root: str, dates=None,
                    threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Evaluation rows of all three layers: rules, similarity and stored judge verdicts."""
