@@ -75,6 +75,7 @@ RECENT_FEEDBACK = 5
 SKILL_RANKING_K = 10
 TOP_COMPANIES_K = 10
 BROWSE_LIMIT = 100
+BROWSE_DAYS = 4              # newest dates read at first
 FAILURE_RATE_LIMIT = 0.5
 
 # White space removed by a full strip: the characters Python's str.strip() removes.

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.config import (BROWSE_LIMIT, DEFAULT_AS_OF, FRESHNESS_DAYS, SKILL_RANKING_K, SKILLS,
+from kestrel.config import (BROWSE_DAYS, BROWSE_LIMIT, DEFAULT_AS_OF, FRESHNESS_DAYS, SKILL_RANKING_K, SKILLS,
                             TOP_COMPANIES_K)
 from kestrel.operators import gold
 from kestrel.plans.silver import SILVER_CTE_SQL, avg_half_up_sql, run_dates, silver_rows
-from kestrel.plans.storage import as_dates, chosen_dates, read_dates, replace_dates
-from kestrel.session import warehouse_dir
+from kestrel.plans.storage import as_dates, chosen_dates, distinct_dates, read_dates, replace_dates
+from kestrel.session import ensure_checkpoint_dir, warehouse_dir
 from kestrel.sources import tables
 from kestrel.sources.bronze import only_dates
 
@@ -65,15 +65,25 @@ def skill_ranking(spark: SparkSession, root: str, k: int = SKILL_RANKING_K,
 
 def browse_postings(spark: SparkSession, root: str, source: str | None = None,
                     country: str | None = None, limit: int = BROWSE_LIMIT) -> DataFrame:
-    """Silver postings filtered by source and country, newest date first, first ``limit`` rows."""
-    s = silver_rows(spark, root)
-    if source is not None:
-        s = s.where(F.col("_source") == source)
-    if country is not None:
-        s = s.where(F.col("country") == country.upper())
-    return (s.drop("processed_at")
-            .orderBy(F.desc("batch_date"), F.asc_nulls_first("id"), F.asc_nulls_first("country"))
-            .limit(limit))
+    """Silver postings filtered by source and country, newest date first, first ``limit`` rows.
+
+    Only the newest dates are read and cleaned, four times as many again while they don't fill the limit.
+    """
+    days = distinct_dates(tables.bronze(spark, root))[::-1]
+    ensure_checkpoint_dir(spark)
+    read = BROWSE_DAYS
+    while True:
+        s = silver_rows(spark, root, days[:read])
+        if source is not None:
+            s = s.where(F.col("_source") == source)
+        if country is not None:
+            s = s.where(F.col("country") == country.upper())
+        page = (s.drop("processed_at")
+                .orderBy(F.desc("batch_date"), F.asc_nulls_first("id"), F.asc_nulls_first("country"))
+                .limit(limit).checkpoint())
+        if read >= len(days) or page.count() >= limit:
+            return page
+        read *= 4
 
 
 def freshness_filter(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
