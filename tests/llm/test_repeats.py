@@ -59,7 +59,7 @@ def test_ids_come_back_as_given(spark):
     assert sorted((r.doc_id for r in cut), key=str) == ids
     kept = {(r.doc_id, r.n_bytes): r.n_removed for r in cut}
     n = len(passage)
-    assert kept == {(None, n): 0, (None, 0): 0, (2 ** 60 + 1, n): n, (2 ** 60 + 2, 22): 0, (5, n + 5): n, (5, n + 40): n}
+    assert kept == {(None, n): 0, (None, 0): 0, (2 ** 60 + 1, n): n, (2 ** 60 + 2, 22): 0, (5, n + 5): n, (5, n + 40): n + 1}   # the last also repeats the space before the passage
 
 
 def test_signs_around_words_count_for_nothing():
@@ -138,3 +138,9 @@ def test_search_equals_full_scoring(spark):
         mine = sorted((r for r in got if r.query_id == query), key=lambda r: r["rank"])
         assert [round(r.score, 6) for r in mine] == want
         assert all(abs(score(bag, bags[r.doc_id]) - r.score) < 1e-6 for r in mine)
+
+
+def test_terms_of_the_index_stay_off_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string")
+    search.weighted_terms(search.build_index(docs), docs.withColumnRenamed("doc_id", "query_id"), 2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
