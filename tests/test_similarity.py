@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import similarity as sim
+from kestrel.operators import vector_blocks
 from kestrel.sources import tables
 
 
@@ -155,3 +156,14 @@ def test_cap_keeps_first_keys(spark, data_dir):
     firsts = sim.latest_vectors(raw).groupBy("batch_date").agg(F.min("record_id").alias("m"))
     assert firsts.join(capped, (firsts.batch_date == capped.batch_date)
                        & (firsts.m == capped.record_id), "left_anti").count() == 0
+
+
+def made_up_vectors(spark, days: int, keys: int):
+    """The same few made-up vectors under ``keys`` keys on each of some days."""
+    rows = [(dt.date(2026, 6, d + 1), f"{k:03d}", "US" if k % 3 else None, [1.0, float(k % 2)]) for d in range(days) for k in range(keys)]
+    return spark.createDataFrame(rows, "batch_date date, record_id string, country string, embedding array<float>")
+
+
+def test_blocks_stay_small_however_many_dates(spark):
+    blocks = vector_blocks.store_blocks(made_up_vectors(spark, 12, 20), 20).collect()
+    assert [(b.n, b.total, len(b.files)) for b in blocks] == [(20, 20, 1)] * 12
