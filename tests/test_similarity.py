@@ -167,3 +167,9 @@ def made_up_vectors(spark, days: int, keys: int):
 def test_blocks_stay_small_however_many_dates(spark):
     blocks = vector_blocks.store_blocks(made_up_vectors(spark, 12, 20), 20).collect()
     assert [(b.n, b.total, len(b.files)) for b in blocks] == [(20, 20, 1)] * 12
+
+
+def test_copies_pair_across_blocks(spark):
+    found = vector_blocks.all_pairs(made_up_vectors(spark, 1, 30), 0.92, 4).collect()
+    assert len({(r.record_id_a, r.record_id_b) for r in found}) == len(found) == 2 * 15 * 14 // 2
+    assert all(r.record_id_a < r.record_id_b and r.cosine == 1 for r in found)
