@@ -173,3 +173,10 @@ def test_copies_pair_across_blocks(spark):
     found = vector_blocks.all_pairs(made_up_vectors(spark, 1, 30), 0.92, 4).collect()
     assert len({(r.record_id_a, r.record_id_b) for r in found}) == len(found) == 2 * 15 * 14 // 2
     assert all(r.record_id_a < r.record_id_b and r.cosine == 1 for r in found)
+
+
+def test_candidates_are_dealt_without_their_vectors(spark):
+    members = made_up_vectors(spark, 2, 30).drop("embedding")
+    dealt = sim._block_pairs(members, ["batch_date"], 8)
+    assert "embedding" not in dealt.columns
+    assert dealt.groupBy("_task", "_bi", "_bj").count().count() == 2 * 10   # 4 blocks a date, each with itself and the others
