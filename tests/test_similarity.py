@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import similarity as sim
 from kestrel.operators import vector_blocks
+from kestrel.operators.embed import embed_postings
 from kestrel.sources import tables
 
 
@@ -180,3 +181,9 @@ def test_candidates_are_dealt_without_their_vectors(spark):
     dealt = sim._block_pairs(members, ["batch_date"], 8)
     assert "embedding" not in dealt.columns
     assert dealt.groupBy("_task", "_bi", "_bj").count().count() == 2 * 10   # 4 blocks a date, each with itself and the others
+
+
+def test_vectors_of_texts_stay_off_the_driver(spark, capsys):
+    texts = made_up_vectors(spark, 1, 3).select("batch_date", F.col("record_id").alias("id"), "country", F.lit("a text").alias("text"))
+    embed_postings(texts).explain()
+    assert "Broadcast" not in capsys.readouterr().out
