@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.runtime import by_size, process_state, written
+from kestrel.llm.runtime import by_size, limit_batches, process_state, written
 from kestrel.llm.words import BASE, MIX
 from kestrel.sources.tables import read_table
 
@@ -247,6 +247,7 @@ def train(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20
     largest surprise seen in calibration (8 spreads at least), so mixed texts pass.  None without any
     labelled text that has a letter.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
                           & F.col("text").rlike(r"\p{L}"))
     beginning = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, longest_text)

@@ -25,13 +25,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.runtime import by_size, written
+from kestrel.llm.runtime import by_size, limit_batches, written
 from kestrel.llm.words import mix, shingles, split_words
 from kestrel.operators.graph import connected_components
 from kestrel.sources.tables import read_table
 
 CHUNKS, SLOTS = 11, 6
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 SKETCH = "doc_id string, n_shingles long, set_a long, set_b long, keys array<long>, bits array<long>"
 PARITY_BITS = 1024
 
@@ -134,6 +134,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     smallest doc_id, which alone is kept.  Texts without words are linked with nothing.
     Rows that share an id are one document.  Rows with a null id are kept and unlinked.
     """
+    limit_batches(docs.sparkSession)
     sketches = written(sketch(docs, size), "sketches")
     linked = sketches.where("n_shingles > 0 and doc_id is not null")
     same = ["set_a", "set_b", "n_shingles"]

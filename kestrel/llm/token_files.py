@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.runtime import by_size, open_for_reading, open_for_writing, process_state, shared_folder, task_for_each
+from kestrel.llm.runtime import by_size, limit_batches, open_for_reading, open_for_writing, process_state, shared_folder, task_for_each
 from kestrel.sources.tables import read_table
 
 MAGIC = b"KDAC0001"
@@ -217,6 +217,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
             yield finish()
 
     spark = docs.sparkSession
+    limit_batches(spark)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered = ordered.select(F.col("doc_id").cast("string"), "text")   # pandas would round long numbers beside a null
     ordered.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")

@@ -6,6 +6,9 @@ import math
 import random
 from collections import Counter
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from kestrel.llm import decontaminate, dedup_index, near_duplicates, search
 from kestrel.llm.words import split_words
 
@@ -144,3 +147,17 @@ def test_terms_of_the_index_stay_off_the_driver(spark, capsys):
     docs = spark.createDataFrame([(1, "red fox"), (2, "red hen")], "doc_id long, text string")
     search.weighted_terms(search.build_index(docs), docs.withColumnRenamed("doc_id", "query_id"), 2).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 1000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 4000).alias("text"))
+    groups = near_duplicates.group_near_duplicates(docs)
+    assert groups.where("component_id = 0").count() == 1000
+
+    def sizes(batches):
+        for frame in batches:
+            yield pd.DataFrame({"n": [frame["text"].str.len().sum()]})
+
+    batches = [r.n for r in docs.mapInPandas(sizes, "n long").collect()]
+    assert sum(batches) == 20_000_000 and max(batches) < 5_000_000
