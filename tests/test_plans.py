@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from kestrel.operators.similarity import duplicate_clusters
 from kestrel.plans import feedback, gold, scoring, silver
 
 
@@ -53,3 +54,10 @@ def test_reports_shuffle_no_descriptions(spark, data_dir, query):
     above_shuffle = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange" in line]
     windows = [line for line in lines if "Window" in line or "Sort" in line]
     assert above_shuffle and not any("description#" in line for line in above_shuffle + windows)
+
+
+def test_clusters_of_any_size_stay_off_the_driver(spark):
+    pairs = spark.sql("select date'2026-06-09' batch_date, 'a' record_id_a, 'GB' country_a, 'b' record_id_b, string(null) country_b")
+    clusters = duplicate_clusters(pairs)
+    assert "BroadcastHashJoin" not in plan(clusters)
+    assert [(r.record_id, r.cluster_id, r.size) for r in clusters.orderBy("record_id").collect()] == [("a", "a", 2), ("b", "a", 2)]
