@@ -17,6 +17,8 @@ import json
 import os
 import uuid
 import zlib
+from array import array
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -26,10 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kestrel.llm.runtime import by_size, limit_batches, open_for_reading, open_for_writing, process_state, shared_folder, task_for_each
+from kestrel.llm.words import mix, ranges
 from kestrel.sources.tables import read_table
 
 MAGIC = b"KDAC0001"
 RANK_EVERY = 512
+SIGN, LETTER, DIGIT, WHITE = 1, 2, 3, 4
+# Byte-level vocabularies spell a byte as its own Latin-1 character if that is visible, else as the next from U+0100 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: chr(byte) for byte in VISIBLE} | {byte: chr(0x100 + i) for i, byte in enumerate(sorted({*range(0x100)} - VISIBLE))}
+LETTER_BYTES = {ord(letter): byte for byte, letter in BYTE_LETTERS.items()}
+TOKEN_ID = attrgetter("id")
 MANIFEST = "path string, part int, number int, n_docs long, n_tokens long, before long"
 
 
@@ -124,53 +133,106 @@ class CachingTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, each different piece of text once.
 
     Such a tokenizer first cuts a text into runs of letters, digits, other signs or white
-    space and encodes each for itself.  ``pieces`` cuts in the same way where all Unicode
-    versions agree on what is a letter; texts with other characters are encoded whole.
-    Known pieces are kept in two generations of about ``most_pieces``; one that is met
-    again moves to the younger, and the older is forgotten when that is full.
+    space and encodes each for itself.  ``cut`` does the same for many texts at once, where
+    all Unicode versions agree on what is a letter; texts with other characters are encoded whole.
+    Pieces are known by hash.  The ids of a batch must spell its texts, so a clash of hashes
+    cannot pass.  About ``most_pieces`` are kept; then all are forgotten, and common ones soon learnt again.
     """
 
-    pieces = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    # Latin, Greek, Cyrillic, general punctuation, currencies, kana, Chinese and Hangul.
-    others = regex.compile(r"[^\x00-\u036F\u03A3-\u0527\u2000-\u2064\u20A0-\u20AC\u3000-\u3096\u30A0-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3]")
-
-    def __init__(self, file: str, most_pieces: int = 200_000):
+    def __init__(self, file: str, most_pieces: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True   # their strings in a text are ordinary text
-        self.line_end = int(self.encode_whole("\n")[0])
+        self.model = self.tokenizer.model
+        self.kinds = character_kinds()
         self.most_pieces = most_pieces
-        self.young: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-
-    def learn(self, pieces: set[str]) -> None:
-        """Make the ids of all ``pieces`` known."""
-        if len(self.young) > self.most_pieces:
-            self.young, self.old = {}, self.young
-        missing = pieces.difference(self.young)
-        again = missing.intersection(self.old)
-        self.young.update((piece, self.old[piece]) for piece in again)
-        spaces = [piece for piece in missing - again if piece.isspace()]
-        self.young.update((piece, self.encode_whole(piece).tobytes()) for piece in spaces)
-        # Line ends never join with what stands beside them, so many pieces are encoded at once.
-        for group in by_size(missing.difference(again, spaces), len, 50_000):
-            ids = self.encode_whole("".join(f"{piece}\n" for piece in group))
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(group, (4 * np.flatnonzero(ids == self.line_end)).tolist(), strict=True):
-                self.young[piece] = data[start:end]
-                start = end + 4
+        names = {number: name for name, number in self.tokenizer.get_vocab().items()}
+        spelt = [names.get(number, "").translate(LETTER_BYTES).encode("latin-1", "replace") for number in range(max(names) + 1)]
+        self.spelling, self.spelling_stops = np.frombuffer(b"".join(spelt), dtype=np.uint8), np.cumsum([0, *map(len, spelt)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)   # hashes ascend
+        self.first, self.last = np.zeros((2, 0), dtype=np.int64)                            # of each hash, in ids
+
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Keep the ids of ``pieces`` under their ascending ``hashes``, none of which is known."""
+        # The model takes a letter for each byte; 0xFF is in no UTF-8 text.
+        spelt = b"\xFF".join([piece.encode() for piece in pieces]).decode("latin-1").translate(BYTE_LETTERS).split(BYTE_LETTERS[0xFF])
+        ids, stops = array("I"), [len(self.ids)]
+        for piece in spelt:
+            ids.extend(map(TOKEN_ID, self.model.tokenize(piece)))
+            stops.append(len(self.ids) + len(ids))
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.first, self.last = (np.insert(old, at, new) for old, new in (
+            (self.known, hashes), (self.first, stops[:-1]), (self.last, stops[1:])))
+        self.ids = np.append(self.ids, np.frombuffer(ids, dtype=np.uint32))
 
     def encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
+    def cut(self, codes: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """Where pieces begin in characters of these codes and kinds; each of kind 0 stands alone.
+
+        A space belongs to the word after it, other white space before a word is parted from
+        what precedes it, and an English ending such as 's is a piece if no space or sign precedes it.
+        """
+        begins = np.append(True, kind[1:] != kind[:-1]) | (kind == 0)
+        last = np.flatnonzero((kind[:-1] == WHITE) & (kind[1:] != WHITE) & (kind[1:] != 0))
+        begins[last] = True
+        begins[last + 1] = codes[last] != ord(" ")
+        quote = np.flatnonzero((codes[:-1] == ord("'")) & begins[:-1])
+        one, two = codes[quote + 1], codes[np.minimum(quote + 2, len(codes) - 1)]
+        size = np.isin(one, list(b"stmd")) + 2 * (np.isin(one, list(b"rv")) & (two == ord("e")) | (one == ord("l")) & (two == ord("l")))
+        quote, size = quote[size > 0], size[size > 0]
+        begins[quote + 1] = False
+        begins[quote + 1 + size] = True
+        return np.flatnonzero(begins)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        cut = [None if self.others.search(t) else self.pieces.findall(t) for t in texts]
-        self.learn(set().union(*(pieces for pieces in cut if pieces)))
-        return [self.encode_whole(text) if pieces is None else np.frombuffer(b"".join(map(self.young.__getitem__, pieces)), dtype=np.uint32)
-                for text, pieces in zip(texts, cut)]
+        joined = "\uFFFF".join([*texts, ""])   # a character of kind 0 ends each text
+        codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
+        kind = self.kinds[np.minimum(codes, 0xFFFF)]
+        ends = np.cumsum([len(text) + 1 for text in texts]) - 1
+        others = np.setdiff1d(np.flatnonzero(kind == 0), ends, assume_unique=True)
+        if len(others):
+            apart = set(np.searchsorted(ends, others).tolist())
+            rest = self.encode(["" if i in apart else text for i, text in enumerate(texts)])
+            return [self.encode_whole(text) if i in apart else ids for i, (text, ids) in enumerate(zip(texts, rest))]
+        start = self.cut(codes, kind)
+        size = np.diff(start, append=len(codes))
+        place = np.arange(len(codes), dtype=np.int32) - np.repeat(start.astype(np.int32), size)
+        hashes = np.add.reduceat((codes + np.uint64(1)) * mix(np.arange(1, size.max() + 1, dtype=np.uint64))[place], start)
+        different, at, piece = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) > self.most_pieces:
+            self.forget()
+        new = np.flatnonzero(~np.isin(different, self.known, assume_unique=True))
+        if len(new):
+            self.learn(different[new], [joined[a:a + n] for a, n in zip(start[at[new]].tolist(), size[at[new]].tolist())])
+        where = np.searchsorted(self.known, different)[piece]
+        first, last = self.first[where], self.last[where]
+        parted = np.searchsorted(start, ends)
+        last[parted] = first[parted]   # what ends a text has no ids
+        ids = self.ids[ranges(first, last)]
+        spelt = self.spelling[ranges(self.spelling_stops[ids], self.spelling_stops[ids + 1])]
+        if spelt.tobytes() != "".join(texts).encode():
+            return [self.encode_whole(text) for text in texts]
+        return np.split(ids, np.cumsum(last - first)[parted])[:-1]
+
+
+def character_kinds() -> np.ndarray:
+    """Kind of each character up to U+FFFF; 0 where Unicode versions may differ.
+
+    Others are Latin, Greek, Cyrillic, general punctuation, currencies, kana, Chinese and Hangul.
+    """
+    same = r"[\x00-\u036F\u03A3-\u0527\u2000-\u2064\u20A0-\u20AC\u3000-\u3096\u30A0-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3]"
+    every, kinds = "".join(map(chr, range(0x10000))), np.zeros(0x10000, dtype=np.uint8)
+    for kind, pattern in ((SIGN, ""), (LETTER, r"(?<=\p{L})"), (DIGIT, r"(?<=\p{N})"), (WHITE, r"(?<=\s)")):
+        kinds[[ord(c) for c in regex.findall(same + pattern, every)]] = kind
+    return kinds
 
 
 def tokenizer_of_process(file: str) -> CachingTokenizer:
@@ -205,7 +267,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
         size = 0
         for frame in batches:
             rows = zip(frame["doc_id"], frame["text"].fillna(""))
-            for group in by_size(rows, lambda r: len(r[1]), 500_000):
+            for group in by_size(rows, lambda r: len(r[1]), 1_000_000):
                 for (name, _), tokens in zip(group, tokenizer.encode([text for _, text in group])):
                     ids.append(np.append(tokens, np.uint32(end_id)))
                     names.append(None if name is None else int(name))

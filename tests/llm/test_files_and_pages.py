@@ -42,6 +42,20 @@ def test_token_files_equal_direct_encoding(spark):
     assert [r.doc_id for r in sorted(got, key=lambda r: r.start)] == sorted(i for i, _ in texts)
 
 
+def test_pieces_met_again_are_not_encoded_again(monkeypatch):
+    tokenizer = token_files.CachingTokenizer(token_files.tokenizer_path(), most_pieces=800)
+    learnt, learn = [], tokenizer.learn
+    monkeypatch.setattr(tokenizer, "learn", lambda hashes, pieces: (learnt.append(len(pieces)), learn(hashes, pieces)))
+    # Made-up texts: English endings, mixed white space, and characters that are encoded whole.
+    texts = ["it's  'll we've\n\n x' 's''t\t", "", " \x85\xa0 '", "Ünïcode 中文\n 12 a1", "smile \U0001F600 end", "\uFFFF 's", *(f"word{i:x}" * 2 for i in range(900))]
+    for batch in (texts, texts, [t[::-1] for t in texts], texts):
+        for text, ids in zip(batch, tokenizer.encode(batch), strict=True):
+            assert ids.tolist() == tokenizer.encode_whole(text).tolist()
+    assert len(learnt) == 3   # not for the second batch, but for the last, as the third had filled the table
+    monkeypatch.setattr(token_files, "mix", lambda x: x * 0)   # every piece has the same hash
+    assert [i.tolist() for i in tokenizer.encode(texts[:4])] == [tokenizer.encode_whole(t).tolist() for t in texts[:4]]
+
+
 def test_archive_round_trip_in_small_ranges(spark):
     long = "<p>same</p>" * 20
     rows = [(3, "http://a/\r\n x", long), (1, None, long), (1, "http://a/", long), (2, "u", "short"), (4, "u", "short"), (5, "u", None),
