@@ -38,7 +38,7 @@ OPENERS = ("a about after all also although an and another any are as assume at
            "durante el ella ellas ellos en entre es esta estas este esto estos halla hay la las lo los más no para pero por porque qué quién se "
            "según si sin sobre su sus tras un una unas unos y ya").split()
 NUMBER, NAME, UNIT = 1, 2, 3
-CHUNK = 1_000_000
+CHUNK = 250_000
 FILTER_BITS = 26
 WINDOW = "position long, window long, template long, slots array<long>"
 

@@ -27,6 +27,7 @@ UNKNOWN = "und"
 # Code points that stand for "before the text" and for every run of non-letters.
 BEFORE, BREAK = 1, 32
 CHUNK = 1_000_000
+BATCH = 250_000   # characters of shorter texts that are taken together; it bounds a worker's memory
 RESULT = "lang_pred string, score double, entropy double, n_letters long, accepted boolean"
 
 
@@ -143,7 +144,7 @@ class CharacterModels:
 
     def identify(self, texts: list[str]) -> pd.DataFrame:
         rows, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), dtype=np.int64)
-        for part in by_size(range(len(texts)), lambda i: len(texts[i]), CHUNK):
+        for part in by_size(range(len(texts)), lambda i: len(texts[i]), BATCH):
             if len(texts[part[0]]) > CHUNK:
                 rows[part[0]], counts[part[0]] = self.text_entropy(texts[part[0]])
             else:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -101,3 +103,15 @@ def test_bad_template_spreads_to_its_unlabelled_urls(spark):
     got = urls.filter_urls(spark.createDataFrame(rows, "url string"), rules)
     counts = {(r.template, r.verdict): r["count"] for r in got.where(F.col("rule").isNull()).groupBy("template", "verdict").count().collect()}
     assert counts == {("/x/*", "block"): 5, ("/good/*", "allow"): 40}
+
+
+def test_short_texts_are_scored_in_small_batches():
+    sizes = []
+
+    def entropies(texts):
+        sizes.append(sum(map(len, texts)))
+        return np.zeros((len(texts), 1)), np.ones(len(texts), dtype=np.int64)
+
+    models = SimpleNamespace(languages=["en"], limits=None, entropies=entropies)
+    assert len(language.CharacterModels.identify(models, ["x" * 1000] * 1000)) == 1000
+    assert sum(sizes) == 1_000_000 and max(sizes) <= 250_000
