@@ -5,8 +5,9 @@ SEED-gram at the same distance: its anchor.  An anchor's context, all strings of
 bytes around it, takes the part of a sorted suffix: equal contexts form a run, of which
 only the first text position is kept.  Later members of a run are repeated as a whole.
 Where contexts share their core but differ outside, matches end inside them, and they
-are divided into narrower contexts, down to single strings.  Every step aggregates
-before it shuffles, so a passage shared by many documents is no hot group.
+are divided into narrower contexts, down to single strings.  Contexts are compared
+within each batch of texts before they are shuffled, so that a passage shared by many
+documents sends at most one member for each batch.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kestrel.llm.runtime import by_size, written
 from kestrel.llm.words import BASE, BASE_INVERSE, mix, powers
@@ -23,7 +25,7 @@ from kestrel.sources.tables import read_table
 LENGTH, SEED = 100, 20
 REACH = LENGTH - SEED          # strings around an anchor start up to so many bytes before it
 WIDTHS = (REACH + 1, 9, 1)     # strings in a context, from anchors down to single strings
-UNIT = "row long, at int, core long, context long"
+UNIT = "row long, at int, core long, context long, later boolean"
 PIECE, MARGIN = 4_000_000, 2 * LENGTH
 
 
@@ -64,8 +66,21 @@ def contexts(hashes: Hashes, starts: np.ndarray, low: np.ndarray, high: np.ndarr
     return hashes.of(starts + width - 1, starts + LENGTH), mix(hashes.of(begin, end) + cut.astype(np.uint64))
 
 
-def find_anchors(group: list[tuple], lengths: list[int]) -> pd.DataFrame:
-    """The contexts around the anchors of all strings of the pieces: text, at, core, context."""
+def as_units(row: np.ndarray, at: np.ndarray, core: np.ndarray, context: np.ndarray) -> pd.DataFrame:
+    """UNIT rows; those that repeat a context of an earlier one here are already known as later.
+
+    They need no further comparison and get cores of their own, which spread them over all tasks.
+    """
+    order = np.lexsort((at, row, context))
+    row, at, core, context = row[order], at[order], core[order], context[order]
+    later = np.append(False, (context[1:] == context[:-1]) & ((row[1:] != row[:-1]) | (at[1:] != at[:-1])))[:len(at)]
+    own = mix(mix(row[later].astype(np.uint64)) + at[later].astype(np.uint64))
+    core[later] = context[later] = own
+    return pd.DataFrame({"row": row, "at": at, "core": core.view(np.int64), "context": context.view(np.int64), "later": later})
+
+
+def find_anchors(group: list[tuple], lengths: list[int], rows: np.ndarray) -> pd.DataFrame:
+    """The contexts (UNIT) around the anchors of all strings of the pieces of texts numbered ``rows``."""
     buffer, first = joined(group)
     hashes = Hashes(buffer)
     at = np.arange(len(buffer) - SEED + 1)
@@ -84,7 +99,7 @@ def find_anchors(group: list[tuple], lengths: list[int]) -> pd.DataFrame:
         out.append((np.full(len(anchor), text), np.full(len(anchor), start - offset), anchor - REACH))
     text, shift, starts = (np.concatenate(x) for x in zip(*out))
     core, context = contexts(hashes, starts, shift, shift + np.asarray(lengths)[text], REACH + 1)
-    return pd.DataFrame({"text": text, "at": starts - shift, "core": core.view(np.int64), "context": context.view(np.int64)})
+    return as_units(rows[text], starts - shift, core, context)
 
 
 def anchor_contexts(docs: DataFrame) -> DataFrame:
@@ -94,9 +109,7 @@ def anchor_contexts(docs: DataFrame) -> DataFrame:
             texts = frame["data"].tolist()
             lengths = [len(t) for t in texts]
             for group in by_size(pieces(texts), lambda p: len(p[4]), PIECE):
-                found = find_anchors(group, lengths)
-                found.insert(0, "row", frame["row"].to_numpy()[found.pop("text")])
-                yield found
+                yield find_anchors(group, lengths, frame["row"].to_numpy())
 
     return docs.mapInPandas(run, UNIT)
 
@@ -120,27 +133,33 @@ def narrower_contexts(docs: DataFrame, wide: int, width: int) -> DataFrame:
             for group in by_size(rows, lambda r: len(r[1]), PIECE):
                 found = [(row, *part) for row, text, places in group for part in of_text(text, places)]
                 at, core, context = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
-                yield pd.DataFrame({"row": np.repeat([f[0] for f in found], [len(f[1]) for f in found]), "at": at,
-                                    "core": core.view(np.int64), "context": context.view(np.int64)})
+                yield as_units(np.repeat([f[0] for f in found], [len(f[1]) for f in found]), at, core, context)
 
     return docs.mapInPandas(run, UNIT)
 
 
+def compare(units: DataFrame) -> DataFrame:
+    """(row, at, later): ``units`` that repeat an earlier context, or share their core with another one.
+
+    One shuffle by core serves both questions, since equal contexts have equal cores.
+    """
+    run, core = Window.partitionBy("core", "context").orderBy("row", "at"), Window.partitionBy("core")
+    return (units.repartition("core").sortWithinPartitions("core", "context", "row", "at")
+            .withColumn("later", F.col("later") | (F.rank().over(run) > 1))
+            .withColumn("split", F.min("context").over(core) != F.max("context").over(core))
+            .where("later or split").select("row", "at", "later"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(row, low, high): byte ranges of ``docs`` (row, data) made of earlier strings."""
-    units, ranges = written(anchor_contexts(docs), "contexts"), None
+    units, ranges = anchor_contexts(docs), None
     for width, narrower in zip(WIDTHS, (*WIDTHS[1:], None)):
-        cores = (units.groupBy("core").agg(F.count("*").alias("n"), F.min("context").alias("least"), F.max("context").alias("most"))
-                 .where("n > 1").select("core", (F.col("least") != F.col("most")).alias("split")))
-        shared = written(units.join(cores, "core").drop("core"), "shared")
-        runs = shared.groupBy("context").agg(F.min(F.struct("row", "at")).alias("first"))
-        members = shared.join(runs, "context").withColumn("later", F.struct("row", "at") != F.col("first"))
-        members = written(members.where("later or split").select("row", "at", "later"), "runs")
+        members = written(compare(units), "runs")
         found = members.where("later").select("row", F.greatest("at", F.lit(0)).alias("low"), (F.col("at") + (width - 1 + LENGTH)).alias("high"))
         ranges = found if ranges is None else ranges.union(found)
         if narrower:
             places = members.where("not later").groupBy("row").agg(F.collect_list("at").alias("places"))
-            units = written(narrower_contexts(docs.join(places, "row").select("row", "data", "places"), width, narrower), "contexts")
+            units = narrower_contexts(docs.join(places, "row").select("row", "data", "places"), width, narrower)
     return ranges
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from kestrel.llm import decontaminate, dedup_index, near_duplicates, search
+from kestrel.llm.runtime import written
 from kestrel.llm.words import split_words
 
 
@@ -85,6 +87,30 @@ def test_repeated_bytes(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_contexts_are_shuffled_once(spark, capsys):
+    docs = spark.createDataFrame([(1, b"a" * 300), (2, b"a" * 200)], "row long, data binary").coalesce(1)
+    units = dedup_index.anchor_contexts(docs)
+    dedup_index.compare(units).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1
+    assert units.where("not later").groupBy("context").count().where("count > 1").isEmpty()
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    counts = written(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    for _ in range(50):    # Spark deletes them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before
+    assert counts.count() == 7
+
+
 def test_leaks_with_other_parameters(spark):
     item = "A train with 12 wagons leaves Springfield at 9 and needs 12 minutes for every stop before it reaches the last station on the line."
     changed = item.replace("12", "35").replace("Springfield", "Shelbyville")
